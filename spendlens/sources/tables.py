@@ -66,3 +66,17 @@ class Ledger:
     def rates(self):
         from spendlens.sources.rates import RateBook, load_fx_rates
         return RateBook(load_fx_rates(self.table("rate_snapshots")))
+
+
+def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as ``<folder>/<name>.parquet`` (the folder must be new) and read it back.
+
+    Reading the written files back cuts the lineage, so later steps start from
+    stored data rather than recomputing the plan.
+    """
+    path = table_path(folder, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
