@@ -84,11 +84,32 @@ def _poisson_weight(u: Column, max_k: int = 12) -> Column:
     return expr.otherwise(F.lit(max_k))
 
 
-def bootstrap_stats(train: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
+ROWS_PER_TASK = 2_000_000
+MAX_PARTITIONS = 100_000
+
+
+def expansion_partitions(df: DataFrame, factor: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Partitions for a step that turns each row of ``df`` into ``factor`` rows.
+
+    Adaptive execution sizes partitions by the bytes before the expansion, which
+    would put the whole expanded workload into a few tasks.  This counts the
+    rows once and aims at ``rows_per_task`` expanded rows per task.
+    """
+    rows = df.count()
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return int(min(MAX_PARTITIONS, max(parallelism, -(-rows * factor // rows_per_task))))
+
+
+def bootstrap_stats(train: DataFrame, n_trees: int = N_TREES, seed: int = SEED,
+                    partitions: int | None = None) -> DataFrame:
     """Per (user, tree, feature vector): bootstrap-weighted count, label sum, squared sum, min and max.
 
     Each training row gets a Poisson(1) weight per tree from a hash of (seed, tree, id).
+    With ``partitions`` the rows are first spread by (user, id), so the
+    ``n_trees``-fold expansion runs in that many tasks.
     """
+    if partitions:
+        train = train.repartition(partitions, "user_id", "id")
     rows = train.select("user_id", "id", *FEATURES, "label",
                         F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
     bits = F.xxhash64(F.lit(seed), F.col("tree"), F.col("id")).bitwiseAND(F.lit((1 << 53) - 1))
@@ -215,40 +236,47 @@ def _arrays(stats: pd.DataFrame):
 
 
 def predict_block(stats: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-    """For one user and block of trees: each tree's prediction at each query feature vector."""
+    """For one user and block of trees: per query feature vector, the sum, count, min and max
+    of the trees' predictions (blocks of one user are combined afterwards)."""
+    columns = ["user_id", *FEATURES, "pred_sum", "n_trees", "pred_min", "pred_max"]
     if stats.empty or queries.empty:
-        return pd.DataFrame(columns=["user_id", "tree", *FEATURES, "predicted"])
+        return pd.DataFrame(columns=columns)
     user = stats["user_id"].iloc[0]
     q = queries[FEATURES].drop_duplicates().sort_values(FEATURES).reset_index(drop=True)
     trees, tree_idx, X, sw, swy, ymin, ymax = _arrays(stats)
-    m = len(q)
-    qtree = np.repeat(np.arange(len(trees)), m)
-    Q = np.tile(q.to_numpy(dtype=np.int64), (len(trees), 1))
+    m, t = len(q), len(trees)
+    qtree = np.repeat(np.arange(t), m)
+    Q = np.tile(q.to_numpy(dtype=np.int64), (t, 1))
     _, predicted = grow_forest(tree_idx, X, sw, swy, ymin, ymax, qtree, Q)
-    out = pd.DataFrame({"tree": trees[qtree], "weekday": Q[:, 0], "month": Q[:, 1], "day": Q[:, 2],
-                        "predicted": predicted})
+    per_tree = predicted.reshape(t, m)
+    out = q.copy()
+    out["pred_sum"] = per_tree.sum(axis=0)
+    out["n_trees"] = t
+    out["pred_min"] = per_tree.min(axis=0)
+    out["pred_max"] = per_tree.max(axis=0)
     out.insert(0, "user_id", user)
-    return out
+    return out[columns]
 
 
 def tree_nodes(stats: pd.DataFrame) -> pd.DataFrame:
-    """For one user and block of trees: the fitted nodes (splits and leaves)."""
+    """For one user and block of trees: the fitted nodes, numerically coded.
+
+    ``feature`` is the feature index (-1 for a leaf) and ``left``/``right`` are -1
+    for leaves; ``fit_forests`` turns the codes into names and NULLs.
+    """
     columns = ["user_id", "tree", "node", "feature", "threshold", "left", "right", "value", "weight"]
     if stats.empty:
         return pd.DataFrame(columns=columns)
     trees, tree_idx, X, sw, swy, ymin, ymax = _arrays(stats)
     nodes, _ = grow_forest(tree_idx, X, sw, swy, ymin, ymax)
-    is_split = nodes["feature"] >= 0
     nodes["tree"] = trees[nodes["tree"].to_numpy()]
-    nodes["feature"] = np.where(is_split, np.array(FEATURES, dtype=object)[nodes["feature"].clip(lower=0)], None)
-    for c in ("left", "right"):
-        nodes[c] = nodes[c].where(is_split, None)
     nodes.insert(0, "user_id", stats["user_id"].iloc[0])
     return nodes[columns]
 
 
-PREDICTION_SCHEMA = "user_id string, tree int, weekday int, month int, day int, predicted double"
-NODE_SCHEMA = ("user_id string, tree int, node int, feature string, threshold double, left int, right int, "
+PREDICTION_SCHEMA = ("user_id string, weekday int, month int, day int, pred_sum double, n_trees int, "
+                     "pred_min double, pred_max double")
+NODE_SCHEMA = ("user_id string, tree int, node int, feature int, threshold double, left int, right int, "
                "value double, weight double")
 
 
@@ -276,7 +304,8 @@ def forest_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int
     per_tree = (blocks.groupBy("user_id", "block").cogroup(q.groupBy("user_id", "block"))
                 .applyInPandas(lambda s, qq: predict_block(s.drop(columns=["block"]), qq), PREDICTION_SCHEMA))
     agg = per_tree.groupBy("user_id", *FEATURES).agg(
-        F.avg("predicted").alias("mean"), F.min("predicted").alias("lo"), F.max("predicted").alias("hi"))
+        (F.sum("pred_sum") / F.sum("n_trees")).alias("mean"), F.min("pred_min").alias("lo"),
+        F.max("pred_max").alias("hi"))
     return agg.select("user_id", *FEATURES,
                       F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
                           F.least(F.greatest(F.col("mean"), F.col("lo")), F.col("hi"))).alias("predicted"))
@@ -285,8 +314,15 @@ def forest_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int
 def fit_forests(stats: DataFrame, trees_per_task: int = TREES_PER_TASK) -> DataFrame:
     """The fitted trees as a node table: splits carry feature and threshold, leaves a value."""
     blocks = _blocked(stats, trees_per_task)
-    return blocks.groupBy("user_id", "block").applyInPandas(
+    coded = blocks.groupBy("user_id", "block").applyInPandas(
         lambda s: tree_nodes(s.drop(columns=["block"])), NODE_SCHEMA)
+    split = F.col("feature") >= 0
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    return coded.select("user_id", "tree", "node",
+                        F.when(split, F.element_at(names, F.col("feature") + 1)).alias("feature"),
+                        F.when(split, F.col("threshold")).alias("threshold"),
+                        F.when(split, F.col("left")).alias("left"), F.when(split, F.col("right")).alias("right"),
+                        F.when(~split, F.col("value")).alias("value"), "weight")
 
 
 def future_days(features: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -320,11 +356,24 @@ class Forecast:
         self.split = holdout_split(self.features, seed)
         self.train = self.split.where(~F.col("is_test"))
         self.test = self.split.where(F.col("is_test"))
-        self.stats = bootstrap_stats(self.train, n_trees, seed)
+        self.seed = seed
+        self._stats = None
         self.future = future_days(self.features, horizon)
         self.trees_per_task = trees_per_task
         self.n_trees = n_trees
 
+    @property
+    def stats(self) -> DataFrame:
+        """Bootstrap statistics of the training rows (sized by one count of those rows)."""
+        if self._stats is None:
+            parts = expansion_partitions(self.train, self.n_trees)
+            self._stats = bootstrap_stats(self.train, self.n_trees, self.seed, parts)
+        return self._stats
+
+    @stats.setter
+    def stats(self, value: DataFrame) -> None:
+        self._stats = value
+
     def predictions(self) -> DataFrame:
         queries = self.test.select("user_id", *FEATURES).unionByName(self.future.select("user_id", *FEATURES))
         return forest_predictions(self.stats, queries, self.trees_per_task, self.n_trees)

@@ -55,7 +55,7 @@ def _materialized_forecast(spark: SparkSession, expenses: DataFrame, out: str) -
     f = fc.Forecast(expenses)
     split = write_table(f.split, out, "split")
     f.split, f.train, f.test = split, split.where(~F.col("is_test")), split.where(F.col("is_test"))
-    f.stats = fc.bootstrap_stats(f.train)
+    f.stats = None
     f.future = fc.future_days(split)
     predictions = write_table(f.predictions(), out, "predictions")
     mae = write_table(f.mae(predictions), out, "mae")

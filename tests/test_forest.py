@@ -58,13 +58,14 @@ def test_matches_brute_force(seed):
     stats = _stats(np.tile(X, (trees, 1)), np.tile(y, trees), w.ravel(), np.repeat(np.arange(trees), n))
     q = pd.DataFrame({"weekday": rng.integers(0, 7, 40), "month": rng.integers(1, 13, 40),
                       "day": rng.integers(1, 32, 40)})
-    got = predict_block(stats, q)
-    for t in range(trees):
-        keep = w[t] > 0
-        qq = q.drop_duplicates().sort_values(FEATURES).to_numpy()
-        want = brute_tree(X[keep].astype(float), y[keep], w[t][keep].astype(float), qq.astype(float))
-        mine = got[got.tree == t].sort_values(FEATURES).predicted.to_numpy()
-        np.testing.assert_allclose(mine, want, rtol=1e-9)
+    got = predict_block(stats, q).sort_values(FEATURES)
+    qq = q.drop_duplicates().sort_values(FEATURES).to_numpy()
+    want = np.array([brute_tree(X[w[t] > 0].astype(float), y[w[t] > 0], w[t][w[t] > 0].astype(float),
+                                qq.astype(float)) for t in range(trees)])
+    np.testing.assert_allclose(got.pred_sum.to_numpy(), want.sum(axis=0), rtol=1e-9)
+    np.testing.assert_allclose(got.pred_min.to_numpy(), want.min(axis=0), rtol=1e-9)
+    np.testing.assert_allclose(got.pred_max.to_numpy(), want.max(axis=0), rtol=1e-9)
+    assert (got.n_trees == trees).all()
 
 
 def test_constant_labels_predict_exactly():
