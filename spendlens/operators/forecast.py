@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import iso_date
 from spendlens.operators.ranking import hash_rank
+from spendlens.session import checkpoint_dir
 
 MIN_ROWS = 30
 HOLDOUT_FRACTION = 0.2
@@ -88,15 +89,17 @@ ROWS_PER_TASK = 2_000_000
 MAX_PARTITIONS = 100_000
 
 
-def expansion_partitions(df: DataFrame, factor: int, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """Partitions for a step that turns each row of ``df`` into ``factor`` rows.
+def expansion_partitions(df: DataFrame, factor: int, rows_per_task: int = ROWS_PER_TASK,
+                         min_per_core: int = 1) -> int:
+    """Partitions for a step that turns each row of ``df`` into ``factor`` rows (or work units).
 
     Adaptive execution sizes partitions by the bytes before the expansion, which
     would put the whole expanded workload into a few tasks.  This counts the
-    rows once and aims at ``rows_per_task`` expanded rows per task.
+    rows once and aims at ``rows_per_task`` expanded rows per task, with at least
+    ``min_per_core`` tasks per core.
     """
     rows = df.count()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parallelism = df.sparkSession.sparkContext.defaultParallelism * min_per_core
     return int(min(MAX_PARTITIONS, max(parallelism, -(-rows * factor // rows_per_task))))
 
 
@@ -174,32 +177,42 @@ def grow_forest(tree, X, sw, swy, ymin, ymax, qtree=None, Q=None):
         best_gain = np.full(F_, -np.inf)
         best_f = np.full(F_, -1, dtype=np.int64)
         best_thr = np.full(F_, np.nan)
-        rows = np.arange(F_)
-        for f, D in enumerate(DOMAIN):
-            key = ln * D + Xi[pts, f]
-            cw = np.cumsum(np.bincount(key, sw[pts], F_ * D).reshape(F_, D), axis=1)
-            cs = np.cumsum(np.bincount(key, swy[pts], F_ * D).reshape(F_, D), axis=1)
-            cc = np.bincount(key, None, F_ * D).reshape(F_, D)
-            present = cc > 0
-            cn = np.cumsum(cc, axis=1)
-            valid = present & (cn < cnt[:, None])
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = cs * cs / cw + (S[:, None] - cs) ** 2 / (W[:, None] - cw)
-            gain = np.where(valid, gain, -np.inf)
-            # Gains within a relative 1e-9 of the best count as ties; the lowest threshold wins.
-            gmax = gain.max(axis=1)
-            tol = TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(gmax), gmax, 0.0)), 1.0)
-            pos = np.argmax(gain >= (gmax - tol)[:, None], axis=1)
-            g = gain[rows, pos]
-            # The next present value after pos gives the midpoint threshold.
-            idx = np.where(present, np.arange(D)[None, :], D)
-            nxt = np.minimum.accumulate(idx[:, ::-1], axis=1)[:, ::-1]
-            nxt_pos = nxt[rows, np.minimum(pos + 1, D - 1)]
-            better = g > best_gain + TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(best_gain),
-                                                                              best_gain, 0.0)), 1.0)
-            best_gain = np.where(better, g, best_gain)
-            best_f = np.where(better, f, best_f)
-            best_thr = np.where(better, (pos + nxt_pos) / 2.0, best_thr)
+        # Only nodes with differing labels and more than one point look for a split.
+        cand = np.nonzero((lo != hi) & (cnt > 1))[0]
+        if len(cand):
+            cloc = np.full(F_, -1, dtype=np.int64)
+            cloc[cand] = np.arange(len(cand))
+            keep = cloc[ln] >= 0
+            cp, cl = pts[keep], cloc[ln[keep]]
+            C = len(cand)
+            Wc, Sc, nc = W[cand], S[cand], cnt[cand]
+            rows = np.arange(C)
+            cg = np.full(C, -np.inf)
+            cf = np.full(C, -1, dtype=np.int64)
+            ct = np.full(C, np.nan)
+            for f, D in enumerate(DOMAIN):
+                key = cl * D + Xi[cp, f]
+                cw = np.cumsum(np.bincount(key, sw[cp], C * D).reshape(C, D), axis=1)
+                cs = np.cumsum(np.bincount(key, swy[cp], C * D).reshape(C, D), axis=1)
+                cc = np.bincount(key, None, C * D).reshape(C, D)
+                present = cc > 0
+                valid = present & (np.cumsum(cc, axis=1) < nc[:, None])
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    gain = cs * cs / cw + (Sc[:, None] - cs) ** 2 / (Wc[:, None] - cw)
+                gain = np.where(valid, gain, -np.inf)
+                # Gains within a relative 1e-9 of the best count as ties; the lowest threshold wins.
+                gmax = gain.max(axis=1)
+                tol = TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(gmax), gmax, 0.0)), 1.0)
+                pos = np.argmax(gain >= (gmax - tol)[:, None], axis=1)
+                g = gain[rows, pos]
+                # The next present value after pos gives the midpoint threshold.
+                after = present & (np.arange(D)[None, :] > pos[:, None])
+                nxt_pos = np.argmax(after, axis=1)
+                better = g > cg + TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(cg), cg, 0.0)), 1.0)
+                cg = np.where(better, g, cg)
+                cf = np.where(better, f, cf)
+                ct = np.where(better, (pos + nxt_pos) / 2.0, ct)
+            best_gain[cand], best_f[cand], best_thr[cand] = cg, cf, ct
         splits = (lo != hi) & (best_f >= 0) & np.isfinite(best_gain)
         weight[frontier] = W
         leaf_nodes = frontier[~splits]
@@ -274,6 +287,102 @@ def tree_nodes(stats: pd.DataFrame) -> pd.DataFrame:
     return nodes[columns]
 
 
+# --- Small users: bootstrap and fit from raw rows in one task --------------------
+
+RAW_ROWS_LIMIT = 5_000
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX2 = np.uint64(0x94D049BB133111EB)
+
+
+def _poisson_cdf(max_k: int = 12) -> np.ndarray:
+    cdf, term, out = 0.0, math.exp(-1.0), []
+    for k in range(max_k):
+        cdf += term
+        term /= k + 1
+        out.append(cdf)
+    return np.array(out)
+
+
+_CDF = _poisson_cdf()
+
+
+def poisson_weights(row_hash: np.ndarray, n_trees: int) -> np.ndarray:
+    """(n_trees, n) Poisson(1) weights from each row's 64-bit hash, mixed per tree (splitmix64)."""
+    x = row_hash.astype(np.int64).view(np.uint64)
+    t = np.arange(1, n_trees + 1, dtype=np.uint64)[:, None]
+    with np.errstate(over="ignore"):
+        z = x[None, :] + t * _GOLDEN
+        z = (z ^ (z >> np.uint64(30))) * _MIX1
+        z = (z ^ (z >> np.uint64(27))) * _MIX2
+        z = z ^ (z >> np.uint64(31))
+    u = (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+    return np.searchsorted(_CDF, u, side="right")
+
+
+def stats_from_rows(rows: pd.DataFrame, n_trees: int):
+    """Bootstrap statistics per (tree, feature vector) from one user's raw training rows."""
+    rows = rows.sort_values("h", kind="stable")
+    w = poisson_weights(rows["h"].to_numpy(), n_trees)
+    y = rows["label"].to_numpy(dtype=float)
+    X = rows[FEATURES].to_numpy(dtype=np.int64)
+    code = X[:, 0] * 416 + X[:, 1] * 32 + X[:, 2]
+    tt, rr = np.nonzero(w)
+    key = tt.astype(np.int64) * 4096 + code[rr]
+    uniq, inv = np.unique(key, return_inverse=True)
+    ww = w[tt, rr].astype(float)
+    sw = np.bincount(inv, ww)
+    swy = np.bincount(inv, ww * y[rr])
+    ymin = np.full(len(uniq), np.inf)
+    ymax = np.full(len(uniq), -np.inf)
+    np.minimum.at(ymin, inv, y[rr])
+    np.maximum.at(ymax, inv, y[rr])
+    c = uniq % 4096
+    Xu = np.column_stack([c // 416, (c % 416) // 32, c % 32])
+    trees, tree_idx = np.unique(uniq // 4096, return_inverse=True)
+    return trees, tree_idx, Xu, sw, swy, ymin, ymax
+
+
+def _predict_arrays(user, arrays, queries: pd.DataFrame) -> pd.DataFrame:
+    trees, tree_idx, X, sw, swy, ymin, ymax = arrays
+    q = queries[FEATURES].drop_duplicates().sort_values(FEATURES).reset_index(drop=True)
+    m, t = len(q), len(trees)
+    qtree = np.repeat(np.arange(t), m)
+    Q = np.tile(q.to_numpy(dtype=np.int64), (t, 1))
+    _, predicted = grow_forest(tree_idx, X, sw, swy, ymin, ymax, qtree, Q)
+    per_tree = predicted.reshape(t, m)
+    out = q.copy()
+    out["pred_sum"] = per_tree.sum(axis=0)
+    out["n_trees"] = t
+    out["pred_min"] = per_tree.min(axis=0)
+    out["pred_max"] = per_tree.max(axis=0)
+    out.insert(0, "user_id", user)
+    return out
+
+
+def predict_raw(rows: pd.DataFrame, queries: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
+    """For one small user: bootstrap, fit ``n_trees`` trees and score the query feature vectors."""
+    columns = ["user_id", *FEATURES, "pred_sum", "n_trees", "pred_min", "pred_max"]
+    if rows.empty or queries.empty:
+        return pd.DataFrame(columns=columns)
+    arrays = stats_from_rows(rows, n_trees)
+    if len(arrays[1]) == 0:
+        return pd.DataFrame(columns=columns)
+    return _predict_arrays(rows["user_id"].iloc[0], arrays, queries)[columns]
+
+
+def nodes_raw(rows: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
+    """For one small user: the fitted nodes, numerically coded (see ``tree_nodes``)."""
+    columns = ["user_id", "tree", "node", "feature", "threshold", "left", "right", "value", "weight"]
+    if rows.empty:
+        return pd.DataFrame(columns=columns)
+    trees, tree_idx, X, sw, swy, ymin, ymax = stats_from_rows(rows, n_trees)
+    nodes, _ = grow_forest(tree_idx, X, sw, swy, ymin, ymax)
+    nodes["tree"] = trees[nodes["tree"].to_numpy()]
+    nodes.insert(0, "user_id", rows["user_id"].iloc[0])
+    return nodes[columns]
+
+
 PREDICTION_SCHEMA = ("user_id string, weekday int, month int, day int, pred_sum double, n_trees int, "
                      "pred_min double, pred_max double")
 NODE_SCHEMA = ("user_id string, tree int, node int, feature int, threshold double, left int, right int, "
@@ -289,21 +398,36 @@ def _blocked(stats: DataFrame, trees_per_task: int) -> DataFrame:
     return _fresh(stats.withColumn("block", (F.col("tree") / trees_per_task).cast("int")))
 
 
-def forest_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int = TREES_PER_TASK,
-                       n_trees: int = N_TREES) -> DataFrame:
-    """Forest prediction per (user, feature vector) of ``queries``: the mean over trees.
-
-    Trees are fitted in blocks of ``trees_per_task`` per task, so a user's forest
-    is spread over several tasks.  When every tree agrees the common value is kept
-    exactly.
-    """
+def block_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int = TREES_PER_TASK,
+                      n_trees: int = N_TREES) -> DataFrame:
+    """Per (user, query feature vector, block of trees): sum, count, min and max of tree predictions,
+    fitted from Spark-side bootstrap statistics (the path for large accounts)."""
     blocks = _blocked(stats, trees_per_task)
     n_blocks = -(-n_trees // trees_per_task)
     q = _fresh(queries.select("user_id", *FEATURES).distinct().withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    per_tree = (blocks.groupBy("user_id", "block").cogroup(q.groupBy("user_id", "block"))
-                .applyInPandas(lambda s, qq: predict_block(s.drop(columns=["block"]), qq), PREDICTION_SCHEMA))
-    agg = per_tree.groupBy("user_id", *FEATURES).agg(
+    return (blocks.groupBy("user_id", "block").cogroup(q.groupBy("user_id", "block"))
+            .applyInPandas(lambda s, qq: predict_block(s.drop(columns=["block"]), qq), PREDICTION_SCHEMA))
+
+
+def raw_predictions(rows: DataFrame, queries: DataFrame, n_trees: int = N_TREES,
+                    partitions: int | None = None) -> DataFrame:
+    """Per (user, query feature vector): tree prediction aggregates, fitted from raw rows per user.
+
+    With ``partitions`` both sides are hash-partitioned by user into that many
+    tasks, which the co-grouping then reuses without another shuffle.
+    """
+    r = _fresh(rows.select("user_id", "h", *FEATURES, "label"))
+    q = _fresh(queries.select("user_id", *FEATURES).distinct())
+    if partitions:
+        r, q = r.repartition(partitions, "user_id"), q.repartition(partitions, "user_id")
+    return r.groupBy("user_id").cogroup(q.groupBy("user_id")).applyInPandas(
+        lambda rr, qq: predict_raw(rr, qq, n_trees), PREDICTION_SCHEMA)
+
+
+def combine_trees(partials: DataFrame) -> DataFrame:
+    """Forest prediction: the mean over trees; when every tree agrees the common value is kept exactly."""
+    agg = partials.groupBy("user_id", *FEATURES).agg(
         (F.sum("pred_sum") / F.sum("n_trees")).alias("mean"), F.min("pred_min").alias("lo"),
         F.max("pred_max").alias("hi"))
     return agg.select("user_id", *FEATURES,
@@ -311,11 +435,13 @@ def forest_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int
                           F.least(F.greatest(F.col("mean"), F.col("lo")), F.col("hi"))).alias("predicted"))
 
 
-def fit_forests(stats: DataFrame, trees_per_task: int = TREES_PER_TASK) -> DataFrame:
-    """The fitted trees as a node table: splits carry feature and threshold, leaves a value."""
-    blocks = _blocked(stats, trees_per_task)
-    coded = blocks.groupBy("user_id", "block").applyInPandas(
-        lambda s: tree_nodes(s.drop(columns=["block"])), NODE_SCHEMA)
+def forest_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int = TREES_PER_TASK,
+                       n_trees: int = N_TREES) -> DataFrame:
+    """Forest prediction per (user, feature vector) of ``queries`` from bootstrap statistics."""
+    return combine_trees(block_predictions(stats, queries, trees_per_task, n_trees))
+
+
+def _decode_nodes(coded: DataFrame) -> DataFrame:
     split = F.col("feature") >= 0
     names = F.array(*[F.lit(f) for f in FEATURES])
     return coded.select("user_id", "tree", "node",
@@ -325,6 +451,19 @@ def fit_forests(stats: DataFrame, trees_per_task: int = TREES_PER_TASK) -> DataF
                         F.when(~split, F.col("value")).alias("value"), "weight")
 
 
+def fit_forests(stats: DataFrame, trees_per_task: int = TREES_PER_TASK) -> DataFrame:
+    """The fitted trees as a node table: splits carry feature and threshold, leaves a value."""
+    blocks = _blocked(stats, trees_per_task)
+    return _decode_nodes(blocks.groupBy("user_id", "block").applyInPandas(
+        lambda s: tree_nodes(s.drop(columns=["block"])), NODE_SCHEMA))
+
+
+def fit_forests_raw(rows: DataFrame, n_trees: int = N_TREES) -> DataFrame:
+    """Node table of forests fitted from raw rows per (small) user."""
+    return _decode_nodes(rows.select("user_id", "h", *FEATURES, "label").groupBy("user_id").applyInPandas(
+        lambda rr: nodes_raw(rr, n_trees), NODE_SCHEMA))
+
+
 def future_days(features: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per user: each date from the last usable date + 1 to + ``horizon`` with its calendar features."""
     last = features.groupBy("user_id").agg(F.max("date").alias("last_date"))
@@ -351,32 +490,49 @@ class Forecast:
     """All forecast tables for one expenses table, sharing the split and the fitted forests."""
 
     def __init__(self, expenses: DataFrame, seed: int = SEED, n_trees: int = N_TREES,
-                 min_rows: int = MIN_ROWS, horizon: int = HORIZON_DAYS, trees_per_task: int = TREES_PER_TASK):
+                 min_rows: int = MIN_ROWS, horizon: int = HORIZON_DAYS, trees_per_task: int = TREES_PER_TASK,
+                 raw_rows_limit: int = RAW_ROWS_LIMIT):
         self.features = calendar_features(expenses, min_rows)
-        self.split = holdout_split(self.features, seed)
+        # Written once to the shared checkpoint folder: every later step (size checks,
+        # both forest paths, scoring) reads the split instead of recomputing it.
+        checkpoint_dir(expenses.sparkSession)
+        self.split = holdout_split(self.features, seed).checkpoint()
         self.train = self.split.where(~F.col("is_test"))
         self.test = self.split.where(F.col("is_test"))
         self.seed = seed
-        self._stats = None
-        self.future = future_days(self.features, horizon)
+        self.future = future_days(self.split, horizon)
         self.trees_per_task = trees_per_task
         self.n_trees = n_trees
+        self.raw_rows_limit = raw_rows_limit
 
-    @property
-    def stats(self) -> DataFrame:
-        """Bootstrap statistics of the training rows (sized by one count of those rows)."""
-        if self._stats is None:
-            parts = expansion_partitions(self.train, self.n_trees)
-            self._stats = bootstrap_stats(self.train, self.n_trees, self.seed, parts)
-        return self._stats
+    def _paths(self) -> tuple[DataFrame, DataFrame]:
+        """Training rows of small users (with row hash ``h``) and of large accounts."""
+        sizes = self.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+        small = sizes.where(F.col("n") <= self.raw_rows_limit).select("user_id")
+        rows = self.train.withColumn("h", F.xxhash64(F.lit(self.seed), F.col("id")))
+        return rows.join(small, "user_id", "left_semi"), rows.join(small, "user_id", "left_anti")
 
-    @stats.setter
-    def stats(self, value: DataFrame) -> None:
-        self._stats = value
+    def large_stats(self, large_rows: DataFrame) -> DataFrame:
+        parts = expansion_partitions(large_rows, self.n_trees)
+        return bootstrap_stats(large_rows, self.n_trees, self.seed, parts)
 
     def predictions(self) -> DataFrame:
+        """Forest prediction for every test row and forecast day feature vector of each user."""
         queries = self.test.select("user_id", *FEATURES).unionByName(self.future.select("user_id", *FEATURES))
-        return forest_predictions(self.stats, queries, self.trees_per_task, self.n_trees)
+        small_rows, large_rows = self._paths()
+        small_users = small_rows.select("user_id").distinct()
+        q_small = queries.join(small_users, "user_id", "left_semi")
+        q_large = queries.join(small_users, "user_id", "left_anti")
+        fit_parts = expansion_partitions(small_rows, self.n_trees, min_per_core=2)
+        partials = raw_predictions(small_rows, q_small, self.n_trees, fit_parts).unionByName(
+            block_predictions(self.large_stats(large_rows), q_large, self.trees_per_task, self.n_trees))
+        return combine_trees(partials)
+
+    def forests(self) -> DataFrame:
+        """Every eligible user's fitted forest as a node table."""
+        small_rows, large_rows = self._paths()
+        return fit_forests_raw(small_rows, self.n_trees).unionByName(
+            fit_forests(self.large_stats(large_rows), self.trees_per_task))
 
     def mae(self, predictions: DataFrame) -> DataFrame:
         scored = self.test.join(predictions, ["user_id", *FEATURES])

@@ -31,8 +31,7 @@ def holdout_split(spark: SparkSession, folder: str, seed: int = fc.SEED) -> Data
 
 def fit_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each eligible user's fitted forest as a node table (splits and leaves per tree)."""
-    f = fc.Forecast(Ledger(spark, folder).expenses)
-    return fc.fit_forests(f.stats, f.trees_per_task)
+    return fc.Forecast(Ledger(spark, folder).expenses).forests()
 
 
 def forecast_mae(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +52,7 @@ def forecast_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def _materialized_forecast(spark: SparkSession, expenses: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Run the forecast once, writing the split and predictions; returns (mae, next days, anomalies)."""
     f = fc.Forecast(expenses)
-    split = write_table(f.split, out, "split")
-    f.split, f.train, f.test = split, split.where(~F.col("is_test")), split.where(F.col("is_test"))
-    f.stats = None
-    f.future = fc.future_days(split)
+    write_table(f.split.select("id", "user_id", "is_test"), out, "split")
     predictions = write_table(f.predictions(), out, "predictions")
     mae = write_table(f.mae(predictions), out, "mae")
     days = f.next_days(predictions)

@@ -48,8 +48,9 @@ def test_split_sizes_are_exact_and_stable(spark):
     assert {r.id for r in alone.collect()} <= ids
 
 
-def test_constant_labels_give_exact_predictions_and_zero_error(spark):
-    f = fc.Forecast(_expenses(spark, _rows("k", 60)))
+@pytest.mark.parametrize("raw_rows_limit", [fc.RAW_ROWS_LIMIT, 0])
+def test_constant_labels_give_exact_predictions_and_zero_error(spark, raw_rows_limit):
+    f = fc.Forecast(_expenses(spark, _rows("k", 60)), raw_rows_limit=raw_rows_limit)
     p = f.predictions()
     assert f.mae(p).collect()[0].mae == 0.0
     days = f.next_days(p).toPandas()
@@ -58,10 +59,11 @@ def test_constant_labels_give_exact_predictions_and_zero_error(spark):
     assert fc.anomalies(f.next_days(p)).where("is_anomaly").count() == 0
 
 
-def test_weekend_pattern_beats_the_training_mean(spark):
+@pytest.mark.parametrize("raw_rows_limit", [fc.RAW_ROWS_LIMIT, 0])
+def test_weekend_pattern_beats_the_training_mean(spark, raw_rows_limit):
     rows = _rows("w", 364, amount=lambda i: 100.0 if (dt.date(2024, 1, 1) + dt.timedelta(days=i)).weekday() >= 5
                  else 10.0)
-    f = fc.Forecast(_expenses(spark, rows))
+    f = fc.Forecast(_expenses(spark, rows), raw_rows_limit=raw_rows_limit)
     mae = f.mae(f.predictions()).collect()[0].mae
     split = f.split.toPandas().merge(pd.DataFrame(rows, columns=["id", "u", "d", "amount", "c", "x", "y", "z"]),
                                      on="id")
@@ -70,9 +72,10 @@ def test_weekend_pattern_beats_the_training_mean(spark):
     assert mae < baseline
 
 
-def test_predictions_stay_within_training_labels(spark, sf0001):
+@pytest.mark.parametrize("raw_rows_limit", [fc.RAW_ROWS_LIMIT, 40])
+def test_predictions_stay_within_training_labels(spark, sf0001, raw_rows_limit):
     from spendlens.sources.tables import Ledger
-    f = fc.Forecast(Ledger(spark, sf0001).expenses)
+    f = fc.Forecast(Ledger(spark, sf0001).expenses, raw_rows_limit=raw_rows_limit)
     days = f.next_days(f.predictions())
     bounds = f.train.groupBy("user_id").agg({"label": "min"}).withColumnRenamed("min(label)", "lo").join(
         f.train.groupBy("user_id").agg({"label": "max"}).withColumnRenamed("max(label)", "hi"), "user_id")

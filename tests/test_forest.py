@@ -75,3 +75,32 @@ def test_constant_labels_predict_exactly():
                               stats.ymin.to_numpy(), stats.ymax.to_numpy(), np.zeros(2, dtype=int),
                               np.array([[6, 12, 31], [0, 1, 1]]))
     assert list(pred) == [0.1, 0.1] and len(nodes) == 1
+
+
+def test_poisson_weights_look_like_poisson_one():
+    from spendlens.operators.forecast import poisson_weights
+    rng = np.random.default_rng(3)
+    w = poisson_weights(rng.integers(-2**63, 2**63 - 1, 20000, dtype=np.int64), 50)
+    assert abs(w.mean() - 1.0) < 0.01 and abs(w.var() - 1.0) < 0.02
+    assert abs((w == 0).mean() - np.exp(-1)) < 0.01
+    again = poisson_weights(rng.integers(0, 10, 5, dtype=np.int64), 3)
+    assert again.shape == (3, 5)
+
+
+def test_raw_rows_path_equals_statistics_path():
+    from spendlens.operators.forecast import poisson_weights, predict_raw
+    rng = np.random.default_rng(11)
+    n, trees = 80, 7
+    rows = pd.DataFrame({"user_id": "u", "h": rng.integers(-2**63, 2**63 - 1, n, dtype=np.int64),
+                         "weekday": rng.integers(0, 7, n), "month": rng.integers(1, 13, n),
+                         "day": rng.integers(1, 32, n), "label": np.round(rng.gamma(2.0, 15.0, n), 2)})
+    q = pd.DataFrame({"weekday": rng.integers(0, 7, 30), "month": rng.integers(1, 13, 30),
+                      "day": rng.integers(1, 32, 30)})
+    rows = rows.sort_values("h", kind="stable").reset_index(drop=True)
+    w = poisson_weights(rows.h.to_numpy(), trees)
+    X = rows[FEATURES].to_numpy()
+    stats = _stats(np.tile(X, (trees, 1)), np.tile(rows.label.to_numpy(), trees), w.ravel(),
+                   np.repeat(np.arange(trees), n))
+    a = predict_raw(rows.sample(frac=1, random_state=1), q, trees).sort_values(FEATURES).reset_index(drop=True)
+    b = predict_block(stats, q).sort_values(FEATURES).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9)
