@@ -38,6 +38,8 @@ SEED = 42
 HORIZON_DAYS = 30
 TREES_PER_TASK = 100
 FEATURES = ["weekday", "month", "day"]
+# Grouping key of the single ledger-wide forest.
+LEDGER_KEY = "*"
 
 
 def usable_rows(expenses: DataFrame) -> DataFrame:
@@ -534,6 +536,24 @@ class Forecast:
         return fit_forests_raw(small_rows, self.n_trees).unionByName(
             fit_forests(self.large_stats(large_rows), self.trees_per_task))
 
+    def ledger_predictions(self) -> DataFrame:
+        """Predictions of one forest fitted over every eligible user's training rows.
+
+        All rows pool into one key, so the bootstrap statistics are at most
+        ``n_trees`` x 2,604 rows however large the ledger; the fit is one bounded task.
+        """
+        pooled = self.train.withColumn("user_id", F.lit(LEDGER_KEY))
+        stats = bootstrap_stats(pooled, self.n_trees, self.seed, expansion_partitions(pooled, self.n_trees))
+        queries = self.test.select(*FEATURES).distinct().withColumn("user_id", F.lit(LEDGER_KEY))
+        forest = forest_predictions(stats, queries, self.n_trees, self.n_trees)
+        return forest.drop("user_id")
+
+    def ledger_mae(self) -> DataFrame:
+        """Each eligible user's held-out error under the single ledger-wide forest."""
+        scored = self.test.join(F.broadcast(self.ledger_predictions()), FEATURES)
+        return scored.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_test"),
+                                             F.avg(F.abs(F.col("label") - F.col("predicted"))).alias("mae"))
+
     def mae(self, predictions: DataFrame) -> DataFrame:
         scored = self.test.join(predictions, ["user_id", *FEATURES])
         return scored.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_test"),

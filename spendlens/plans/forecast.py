@@ -88,18 +88,24 @@ def insights_job(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return write_table(insights, out, "insights")
 
 
-def forecast_ledger_model(spark: SparkSession, folder: str, num_trees: int = fc.N_TREES,
+def forecast_ledger_model(spark: SparkSession, folder: str, engine: str = "aggregated", num_trees: int = fc.N_TREES,
                           max_depth: int = 30, seed: int = fc.SEED) -> DataFrame:
-    """One distributed MLlib forest over all eligible users' training rows, for very large ledgers.
+    """One forest over all eligible users' training rows, for ledgers too large for per-user models.
 
-    Same features, split and forest settings as the per-user model, but a single
-    model; returns each eligible user's held-out error under it.
+    Returns each eligible user's held-out error under that single model.  The
+    default engine fits from bootstrap statistics per feature vector (one
+    aggregation pass, one bounded fitting task).  ``engine="mllib"`` fits MLlib's
+    distributed ``RandomForestRegressor`` with the same settings instead.
     """
+    f = fc.Forecast(Ledger(spark, folder).expenses, seed=seed, n_trees=num_trees)
+    if engine == "aggregated":
+        return f.ledger_mae()
+    if engine != "mllib":
+        raise ValueError("engine must be 'aggregated' or 'mllib'")
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
-    split = fc.holdout_split(fc.calendar_features(Ledger(spark, folder).expenses), seed)
-    assembled = VectorAssembler(inputCols=fc.FEATURES, outputCol="features").transform(split)
+    assembled = VectorAssembler(inputCols=fc.FEATURES, outputCol="features").transform(f.split)
     model = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
                                   maxDepth=max_depth, featureSubsetStrategy="all", seed=seed,
                                   maxBins=32, maxMemoryInMB=1024, cacheNodeIds=True

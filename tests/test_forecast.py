@@ -90,3 +90,12 @@ def test_anomaly_flags(spark):
     df = spark.createDataFrame(rows, "user_id string, date date, predicted double")
     flagged = {(r.user_id, r.date.day) for r in fc.anomalies(df).where("is_anomaly").collect()}
     assert flagged == {("u", 8)}
+
+
+def test_ledger_model_laws(spark):
+    rows = _rows("a", 40) + _rows("b", 50, amount=lambda i: 25.0)
+    f = fc.Forecast(_expenses(spark, rows))
+    got = {r.user_id: (r.n_test, r.mae) for r in f.ledger_mae().collect()}
+    assert got == {"a": (8, 0.0), "b": (10, 0.0)}
+    mixed = fc.Forecast(_expenses(spark, _rows("c", 60, amount=lambda i: float(i % 7)))).ledger_mae().collect()
+    assert len(mixed) == 1 and 0.0 <= mixed[0].mae <= 6.0
