@@ -14,18 +14,41 @@ def csv_field(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("")).when(c.rlike('[,"\r\n]'), quoted).otherwise(c)
 
 
-def expenses_csv(expenses: DataFrame) -> DataFrame:
-    """``(user_id, n_rows, csv)``: per user the CSV text of their expenses, in ascending id order.
+def csv_lines(expenses: DataFrame) -> DataFrame:
+    """``(user_id, id, line)``: one CSV line per expense, without its line feed.
 
-    Amounts are written with exactly two decimals, rounded half up; every line
-    ends with a line feed.  One user's file is one value.
+    Amounts are written with exactly two decimals, rounded half up.
     """
     # A NULL argument would print as "nu" under %.2f, so NULL is handled first.
     amount = F.when(F.col("amount").isNull(), F.lit("")).otherwise(F.format_string("%.2f", F.col("amount")))
     fields = [csv_field(F.col("id")), csv_field(F.col("user_id")), csv_field(F.col("date")), amount,
               csv_field(F.col("category")), csv_field(F.col("description")), csv_field(F.col("currency")),
               csv_field(F.col("tags"))]
-    lines = expenses.select("user_id", "id", F.concat(F.concat_ws(",", *fields), F.lit("\n")).alias("line"))
+    return expenses.select("user_id", "id", F.concat_ws(",", *fields).alias("line"))
+
+
+def write_csv_files(expenses: DataFrame, path: str) -> None:
+    """Write one CSV file per user under ``path/user_id=<id>/``, header first, lines by id.
+
+    Lines are sorted within one task per user and streamed to the file, so no
+    single value ever holds a whole account's export.
+    """
+    lines = csv_lines(expenses).where(F.col("user_id").isNotNull()).select(
+        "user_id", F.lit(1).alias("k"), "id", F.col("line").alias("value"))
+    headers = lines.select("user_id").distinct().select(
+        "user_id", F.lit(0).alias("k"), F.lit(None).cast("string").alias("id"), F.lit(CSV_HEADER).alias("value"))
+    (headers.unionByName(lines).repartition("user_id").sortWithinPartitions("user_id", "k", "id")
+     .select("user_id", "value").write.mode("errorifexists").partitionBy("user_id").text(path))
+
+
+def expenses_csv(expenses: DataFrame) -> DataFrame:
+    """``(user_id, n_rows, csv)``: per user the CSV text of their expenses, in ascending id order.
+
+    Amounts are written with exactly two decimals, rounded half up; every line
+    ends with a line feed.  The text of one user is one value; ``write_csv_files``
+    writes the same files without building it.
+    """
+    lines = csv_lines(expenses).withColumn("line", F.concat("line", F.lit("\n")))
     grouped = lines.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "line"))), lambda x: x["line"]), "")

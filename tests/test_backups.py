@@ -115,3 +115,17 @@ def test_appending_restored_rows_is_idempotent(spark, sf001):
 def test_csv_export_matches_reference_sql(spark, sf001):
     from tests.compare import assert_same, duck
     assert_same(backups.csv_export(spark, sf001), duck(sf001), backups.CSV_EXPORT_SQL, ["user_id"])
+
+
+def test_csv_files_equal_the_returned_text(spark, odd, tmp_path):
+    import glob
+    import os
+
+    out = str(tmp_path / "csv")
+    result = backups.csv_export(spark, odd, out=out).toPandas().set_index("user_id")
+    files = glob.glob(os.path.join(out, "files", "user_id=*", "*.txt"))
+    assert len(files) == len(result)
+    for path in files:
+        user = os.path.basename(os.path.dirname(path))[len("user_id="):]
+        with open(path, encoding="utf-8", newline="") as fh:
+            assert fh.read() == result.loc[user, "csv"]
