@@ -273,20 +273,44 @@ def predict_block(stats: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     return out[columns]
 
 
-def tree_nodes(stats: pd.DataFrame) -> pd.DataFrame:
-    """For one user and block of trees: the fitted nodes, numerically coded.
+NODE_ARRAYS = ["feature", "threshold", "left", "right", "value", "weight"]
+
+
+def _tree_arrays(user, trees: np.ndarray, nodes: pd.DataFrame) -> pd.DataFrame:
+    """One row per tree with its nodes as parallel lists (node i of a tree at index i).
 
-    ``feature`` is the feature index (-1 for a leaf) and ``left``/``right`` are -1
-    for leaves; ``fit_forests`` turns the codes into names and NULLs.
+    ``feature`` is the feature index (-1 for a leaf) and ``left``/``right`` are
+    the child positions (-1 for a leaf); ``fit_forests`` decodes them.
     """
-    columns = ["user_id", "tree", "node", "feature", "threshold", "left", "right", "value", "weight"]
+    order = np.lexsort((nodes["node"].to_numpy(), nodes["tree"].to_numpy()))
+    tree = nodes["tree"].to_numpy()[order]
+    node = nodes["node"].to_numpy()[order]
+    starts = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]])
+    local = np.arange(len(node)) - np.repeat(starts, np.diff(np.r_[starts, len(node)]))
+    position = np.full(int(node.max()) + 1, -1, dtype=np.int64)
+    position[node] = local
+
+    def child(col: str) -> np.ndarray:
+        c = nodes[col].to_numpy()[order]
+        return np.where(c >= 0, position[np.clip(c, 0, None)], -1)
+
+    cut = starts[1:]
+    out = {"user_id": user, "tree": trees[tree[starts]].astype(np.int64)}
+    for name, values in (("feature", nodes["feature"].to_numpy()[order]),
+                         ("threshold", nodes["threshold"].to_numpy()[order]),
+                         ("left", child("left")), ("right", child("right")),
+                         ("value", nodes["value"].to_numpy()[order]), ("weight", nodes["weight"].to_numpy()[order])):
+        out[name] = np.split(values, cut)
+    return pd.DataFrame(out)[["user_id", "tree", *NODE_ARRAYS]]
+
+
+def tree_nodes(stats: pd.DataFrame) -> pd.DataFrame:
+    """For one user and block of trees: each fitted tree as node lists."""
     if stats.empty:
-        return pd.DataFrame(columns=columns)
+        return pd.DataFrame(columns=["user_id", "tree", *NODE_ARRAYS])
     trees, tree_idx, X, sw, swy, ymin, ymax = _arrays(stats)
     nodes, _ = grow_forest(tree_idx, X, sw, swy, ymin, ymax)
-    nodes["tree"] = trees[nodes["tree"].to_numpy()]
-    nodes.insert(0, "user_id", stats["user_id"].iloc[0])
-    return nodes[columns]
+    return _tree_arrays(stats["user_id"].iloc[0], trees, nodes)
 
 
 # --- Small users: bootstrap and fit from raw rows in one task --------------------
@@ -374,21 +398,18 @@ def predict_raw(rows: pd.DataFrame, queries: pd.DataFrame, n_trees: int = N_TREE
 
 
 def nodes_raw(rows: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
-    """For one small user: the fitted nodes, numerically coded (see ``tree_nodes``)."""
-    columns = ["user_id", "tree", "node", "feature", "threshold", "left", "right", "value", "weight"]
+    """For one small user: each fitted tree as node lists (see ``tree_nodes``)."""
     if rows.empty:
-        return pd.DataFrame(columns=columns)
+        return pd.DataFrame(columns=["user_id", "tree", *NODE_ARRAYS])
     trees, tree_idx, X, sw, swy, ymin, ymax = stats_from_rows(rows, n_trees)
     nodes, _ = grow_forest(tree_idx, X, sw, swy, ymin, ymax)
-    nodes["tree"] = trees[nodes["tree"].to_numpy()]
-    nodes.insert(0, "user_id", rows["user_id"].iloc[0])
-    return nodes[columns]
+    return _tree_arrays(rows["user_id"].iloc[0], trees, nodes)
 
 
 PREDICTION_SCHEMA = ("user_id string, weekday int, month int, day int, pred_sum double, n_trees int, "
                      "pred_min double, pred_max double")
-NODE_SCHEMA = ("user_id string, tree int, node int, feature int, threshold double, left int, right int, "
-               "value double, weight double")
+NODE_SCHEMA = ("user_id string, tree int, feature array<int>, threshold array<double>, left array<int>, "
+               "right array<int>, value array<double>, weight array<double>")
 
 
 def _fresh(df: DataFrame) -> DataFrame:
@@ -444,13 +465,22 @@ def forest_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int
 
 
 def _decode_nodes(coded: DataFrame) -> DataFrame:
-    split = F.col("feature") >= 0
+    """Readable node lists: feature names (NULL at leaves), thresholds and children only at splits,
+    values only at leaves."""
     names = F.array(*[F.lit(f) for f in FEATURES])
-    return coded.select("user_id", "tree", "node",
-                        F.when(split, F.element_at(names, F.col("feature") + 1)).alias("feature"),
-                        F.when(split, F.col("threshold")).alias("threshold"),
-                        F.when(split, F.col("left")).alias("left"), F.when(split, F.col("right")).alias("right"),
-                        F.when(~split, F.col("value")).alias("value"), "weight")
+
+    def at_splits(col: str, null_type: str):
+        return F.transform(F.arrays_zip(F.col("feature").alias("f"), F.col(col).alias("x")),
+                           lambda z: F.when(z["f"] >= 0, z["x"]).otherwise(F.lit(None).cast(null_type)))
+
+    return coded.select(
+        "user_id", "tree", F.size("feature").alias("n_nodes"),
+        F.transform("feature", lambda f: F.when(f >= 0, F.element_at(names, f + 1))).alias("feature"),
+        at_splits("threshold", "double").alias("threshold"), at_splits("left", "int").alias("left"),
+        at_splits("right", "int").alias("right"),
+        F.transform(F.arrays_zip(F.col("feature").alias("f"), F.col("value").alias("x")),
+                    lambda z: F.when(z["f"] < 0, z["x"])).alias("value"),
+        "weight")
 
 
 def fit_forests(stats: DataFrame, trees_per_task: int = TREES_PER_TASK) -> DataFrame:
@@ -460,10 +490,12 @@ def fit_forests(stats: DataFrame, trees_per_task: int = TREES_PER_TASK) -> DataF
         lambda s: tree_nodes(s.drop(columns=["block"])), NODE_SCHEMA))
 
 
-def fit_forests_raw(rows: DataFrame, n_trees: int = N_TREES) -> DataFrame:
-    """Node table of forests fitted from raw rows per (small) user."""
-    return _decode_nodes(rows.select("user_id", "h", *FEATURES, "label").groupBy("user_id").applyInPandas(
-        lambda rr: nodes_raw(rr, n_trees), NODE_SCHEMA))
+def fit_forests_raw(rows: DataFrame, n_trees: int = N_TREES, partitions: int | None = None) -> DataFrame:
+    """Forests fitted from raw rows per (small) user, spread over ``partitions`` tasks."""
+    r = rows.select("user_id", "h", *FEATURES, "label")
+    if partitions:
+        r = r.repartition(partitions, "user_id")
+    return _decode_nodes(r.groupBy("user_id").applyInPandas(lambda rr: nodes_raw(rr, n_trees), NODE_SCHEMA))
 
 
 def future_days(features: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -533,7 +565,8 @@ class Forecast:
     def forests(self) -> DataFrame:
         """Every eligible user's fitted forest as a node table."""
         small_rows, large_rows = self._paths()
-        return fit_forests_raw(small_rows, self.n_trees).unionByName(
+        fit_parts = expansion_partitions(small_rows, self.n_trees, min_per_core=2)
+        return fit_forests_raw(small_rows, self.n_trees, fit_parts).unionByName(
             fit_forests(self.large_stats(large_rows), self.trees_per_task))
 
     def ledger_predictions(self) -> DataFrame:

@@ -99,3 +99,23 @@ def test_ledger_model_laws(spark):
     assert got == {"a": (8, 0.0), "b": (10, 0.0)}
     mixed = fc.Forecast(_expenses(spark, _rows("c", 60, amount=lambda i: float(i % 7)))).ledger_mae().collect()
     assert len(mixed) == 1 and 0.0 <= mixed[0].mae <= 6.0
+
+
+@pytest.mark.parametrize("raw_rows_limit", [fc.RAW_ROWS_LIMIT, 0])
+def test_node_arrays_reproduce_the_forest_predictions(spark, raw_rows_limit):
+    rows = _rows("m", 90, amount=lambda i: float((i * 37) % 11) + (50.0 if i % 7 in (5, 6) else 0.0))
+    f = fc.Forecast(_expenses(spark, rows), n_trees=12, raw_rows_limit=raw_rows_limit)
+    forests = f.forests().collect()
+    assert sorted(r.tree for r in forests) == list(range(12))
+    preds = {(r.weekday, r.month, r.day): r.predicted for r in f.predictions().collect()}
+
+    def walk(tree, point):
+        i = 0
+        while tree.feature[i] is not None:
+            x = point[fc.FEATURES.index(tree.feature[i])]
+            i = tree.left[i] if x <= tree.threshold[i] else tree.right[i]
+        return tree.value[i]
+
+    for point, want in preds.items():
+        got = sum(walk(t, point) for t in forests) / len(forests)
+        assert got == pytest.approx(want, rel=1e-12, abs=1e-9)
