@@ -20,10 +20,11 @@ def tag_words(tags: Column | str, stop_words: Iterable[str]) -> Column:
     tags = F.col(tags) if isinstance(tags, str) else tags
     raw = F.regexp_extract_all(F.lower(F.coalesce(tags, F.lit(""))), F.lit(WORD_PATTERN), 0)
     stripped = F.transform(raw, lambda w: F.regexp_replace(w, "'s$", ""))
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words else None
+    stops = sorted(set(stop_words))
 
     def keep(w: Column) -> Column:
         ok = (F.length(w) > 0) & ~w.rlike(r"^\p{N}+$")
-        return ok & ~F.array_contains(stops, w) if stops is not None else ok
+        # A long IN list of literals is evaluated as a hash-set lookup.
+        return ok & ~w.isin(stops) if stops else ok
 
     return F.filter(stripped, keep)
