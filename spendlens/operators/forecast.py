@@ -73,7 +73,8 @@ def holdout_split(features: DataFrame, seed: int = SEED, fraction: float = HOLDO
     or other users' rows.
     """
     ranked = hash_rank(features, "user_id", F.xxhash64(F.lit(seed), F.col("id")), "id")
-    n_test = F.ceil(F.col("group_size") * F.lit(fraction) - F.lit(1e-9))
+    # Exact decimal arithmetic: ceil(0.2 * 35) must be 7, not 8 as binary floating point gives.
+    n_test = F.ceil(F.col("group_size").cast("decimal(20,0)") * F.lit(str(fraction)).cast("decimal(12,9)"))
     return ranked.withColumn("is_test", F.col("rank") <= n_test).drop("rank", "group_size")
 
 

@@ -119,3 +119,10 @@ def test_node_arrays_reproduce_the_forest_predictions(spark, raw_rows_limit):
     for point, want in preds.items():
         got = sum(walk(t, point) for t in forests) / len(forests)
         assert got == pytest.approx(want, rel=1e-12, abs=1e-9)
+
+
+def test_holdout_size_is_exact_for_multiples_of_five(spark):
+    e = _expenses(spark, _rows("p", 35) + _rows("q", 100) + _rows("r", 36))
+    sizes = {r.user_id: r["count"] for r in fc.holdout_split(fc.calendar_features(e)).where("is_test")
+             .groupBy("user_id").count().collect()}
+    assert sizes == {"p": 7, "q": 20, "r": 8}
