@@ -75,7 +75,7 @@ def restore_table(accepted: DataFrame, table: str) -> DataFrame:
     aggs = []
     for display, col in fields.items():
         hit = F.col("column") == display
-        aggs.append(F.first(F.when(hit, F.struct("t", "s", "d")), ignorenulls=True).alias(col))
+        aggs.append(F.max(F.when(hit, F.struct("t", "s", "d"))).alias(col))
     rows = cells.groupBy("file_name", "idx").agg(*aggs).where(F.col("id").isNotNull())
     out = [F.col("file_name"), F.col("idx").try_cast("bigint").alias("row_index")]
     for col in fields.values():

@@ -34,18 +34,21 @@ def apply_edit_state(expenses: DataFrame, state: DataFrame) -> DataFrame:
                                        for c in EDIT_VALUES]).select(EXPENSE_COLUMNS)
 
 
-def stream_edit_apply(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_edit_apply(spark: SparkSession, folder: str, out: str | None = None, trigger: str | None = None):
     """Keep the per-expense edit state current from the edit stream; return the merged expenses table.
 
     The state is written as a changelog per micro-batch and merged with the
     stored expenses on read, so each batch writes only the expenses it touched.
+    With ``trigger`` the query keeps running and its handle is returned.
     """
     use_rocksdb_state(spark)
     led = Ledger(spark, folder)
     out = out or run_dir(spark, "stream_edit_apply")
     sink = BatchSink(spark, f"{out}/edit_state")
-    run_available(edit_state(read_stream(spark, folder, "expense_edits")), f"{out}/_checkpoint", sink.write,
-                  output_mode="update")
+    query = run_available(edit_state(read_stream(spark, folder, "expense_edits")), f"{out}/_checkpoint",
+                          sink.write, output_mode="update", trigger=trigger)
+    if query is not None:
+        return [query]
     schema = ("expense_id string, latest struct<date: string, amount: double, category: string, "
               "description: string, currency: string, tags: string>, deleted boolean")
     return apply_edit_state(led.expenses, latest_per_key(sink.read(schema), ["expense_id"]))
