@@ -21,3 +21,9 @@ def recurring_listing(recurring: DataFrame) -> DataFrame:
         "id", "user_id", "amount", "category", "description", "frequency",
         iso_date("start_date").alias("start_date"), iso_date("end_date").alias("end_date"),
         F.coalesce(F.col("frequency").isin(FREQUENCIES), F.lit(False)).alias("valid_frequency"))
+
+
+def goal_listing(goals: DataFrame) -> DataFrame:
+    """Every financial goal as stored, with its target date typed (NULL unless a real yyyy-MM-dd date)."""
+    return goals.select("id", "user_id", "name", "target_amount", "current_amount",
+                        iso_date("target_date").alias("target_date"))

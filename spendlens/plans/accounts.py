@@ -21,6 +21,11 @@ def recurring_listing(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.recurring_listing(Ledger(spark, folder).recurring_expenses)
 
 
+def goal_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's savings goals with typed target dates, the read behind the goals page."""
+    return accounts.goal_listing(Ledger(spark, folder).financial_goals)
+
+
 def category_catalog(spark: SparkSession, folder: str) -> DataFrame:
     led = Ledger(spark, folder)
     return categories.category_catalog(led.users, led.custom_categories)
@@ -57,6 +62,10 @@ RECURRING_LISTING_SQL = f"""SELECT id, user_id, amount, category, description, f
   coalesce(frequency IN ('Daily', 'Weekly', 'Bi-weekly', 'Monthly', 'Quarterly', 'Yearly'), false) AS valid_frequency
 FROM recurring_expenses"""
 
+GOAL_LISTING_SQL = f"""SELECT id, user_id, name, target_amount, current_amount,
+  {_ISO.format(c="target_date")} AS target_date
+FROM financial_goals"""
+
 _BUILTIN_VALUES = ", ".join(f"({i}, '{name}')" for i, name in enumerate(BUILTIN_CATEGORIES, 1))
 
 CATEGORY_CATALOG_SQL = f"""SELECT u.id AS user_id, CAST(b.position AS INTEGER) AS position, b.name

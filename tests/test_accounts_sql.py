@@ -8,6 +8,7 @@ from tests.compare import assert_same, duck
 CASES = [
     (accounts, "lookup_users", ["id"]),
     (accounts, "recurring_listing", ["id"]),
+    (accounts, "goal_listing", ["id"]),
     (accounts, "category_catalog", ["user_id", "position"]),
     (accounts, "custom_category_list", ["user_id"]),
     (accounts, "goal_progress", ["id"]),
