@@ -188,33 +188,39 @@ def grow_forest(tree, X, sw, swy, ymin, ymax, qtree=None, Q=None):
             keep = cloc[ln] >= 0
             cp, cl = pts[keep], cloc[ln[keep]]
             C = len(cand)
-            Wc, Sc, nc = W[cand], S[cand], cnt[cand]
-            rows = np.arange(C)
+            Wc, Sc = W[cand], S[cand]
             cg = np.full(C, -np.inf)
             cf = np.full(C, -1, dtype=np.int64)
             ct = np.full(C, np.nan)
-            for f, D in enumerate(DOMAIN):
-                key = cl * D + Xi[cp, f]
-                cw = np.cumsum(np.bincount(key, sw[cp], C * D).reshape(C, D), axis=1)
-                cs = np.cumsum(np.bincount(key, swy[cp], C * D).reshape(C, D), axis=1)
-                cc = np.bincount(key, None, C * D).reshape(C, D)
-                present = cc > 0
-                valid = present & (np.cumsum(cc, axis=1) < nc[:, None])
+            wp, sp = sw[cp], swy[cp]
+            P = len(cp)
+            positions = np.arange(P)
+            for f in range(len(DOMAIN)):
+                xf = Xi[cp, f]
+                order = np.argsort(cl * 32 + xf)
+                node_s, x_s = cl[order], xf[order]
+                starts = np.flatnonzero(np.r_[True, node_s[1:] != node_s[:-1]])
+                counts = np.diff(np.r_[starts, P])
+                cw, cs = np.cumsum(wp[order]), np.cumsum(sp[order])
+                lw = cw - np.repeat(np.r_[0.0, cw][starts], counts)
+                ls = cs - np.repeat(np.r_[0.0, cs][starts], counts)
+                Wn, Sn = Wc[node_s], Sc[node_s]
+                # A split after a point is valid when the next point of the node has a larger value.
+                valid = np.r_[(node_s[1:] == node_s[:-1]) & (x_s[1:] != x_s[:-1]), False]
                 with np.errstate(divide="ignore", invalid="ignore"):
-                    gain = cs * cs / cw + (Sc[:, None] - cs) ** 2 / (Wc[:, None] - cw)
-                gain = np.where(valid, gain, -np.inf)
-                # Gains within a relative 1e-9 of the best count as ties; the lowest threshold wins.
-                gmax = gain.max(axis=1)
+                    gain = np.where(valid, ls * ls / lw + (Sn - ls) ** 2 / (Wn - lw), -np.inf)
+                # Gains within a relative 1e-9 of the node's best count as ties; the lowest threshold wins.
+                gmax = np.maximum.reduceat(gain, starts)
                 tol = TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(gmax), gmax, 0.0)), 1.0)
-                pos = np.argmax(gain >= (gmax - tol)[:, None], axis=1)
-                g = gain[rows, pos]
-                # The next present value after pos gives the midpoint threshold.
-                after = present & (np.arange(D)[None, :] > pos[:, None])
-                nxt_pos = np.argmax(after, axis=1)
-                better = g > cg + TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(cg), cg, 0.0)), 1.0)
-                cg = np.where(better, g, cg)
-                cf = np.where(better, f, cf)
-                ct = np.where(better, (pos + nxt_pos) / 2.0, ct)
+                ok = gain >= np.repeat(gmax - tol, counts)
+                first = np.minimum.reduceat(np.where(ok, positions, P - 1), starts)
+                g = gain[first]
+                cut = (x_s[first] + x_s[np.minimum(first + 1, P - 1)]) / 2.0
+                nodes_here = node_s[starts]
+                prev = cg[nodes_here]
+                better = g > prev + TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(prev), prev, 0.0)), 1.0)
+                upd = nodes_here[better]
+                cg[upd], cf[upd], ct[upd] = g[better], f, cut[better]
             best_gain[cand], best_f[cand], best_thr[cand] = cg, cf, ct
         splits = (lo != hi) & (best_f >= 0) & np.isfinite(best_gain)
         weight[frontier] = W
