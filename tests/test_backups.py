@@ -5,6 +5,7 @@ import io
 import json
 
 import pandas as pd
+import pytest
 
 from spendlens.plans import backups
 from spendlens.sources.backups import export_backups, restore_backups
@@ -129,3 +130,21 @@ def test_csv_files_equal_the_returned_text(spark, odd, tmp_path):
         user = os.path.basename(os.path.dirname(path))[len("user_id="):]
         with open(path, encoding="utf-8", newline="") as fh:
             assert fh.read() == result.loc[user, "csv"]
+
+
+@pytest.mark.parametrize("job,table", [("append_expenses", "expenses"), ("append_recurring", "recurring_expenses"),
+                                       ("append_goals", "financial_goals")])
+def test_rerunning_on_the_written_table_adds_nothing(spark, sf001, tmp_path, job, table):
+    import os
+
+    first_out = str(tmp_path / "first")
+    first = getattr(backups, job)(spark, sf001, out=first_out)
+    again_in = tmp_path / "again_in"
+    again_in.mkdir()
+    for name in os.listdir(sf001):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(sf001, name), again_in / name)
+    os.symlink(os.path.join(first_out, f"{table}.parquet"), again_in / f"{table}.parquet")
+    second = getattr(backups, job)(spark, str(again_in), out=str(tmp_path / "second"))
+    assert second.count() == first.count()
+    assert first.select("id").distinct().count() == first.count()
