@@ -206,3 +206,42 @@ def test_spend_by_ignores_rows_without_rates_or_users(spark, ledger):
     ], EXPENSES)
     got = spend_by(rows, users, book).collect()
     assert [(r.user_id, r.n_expenses, r.total) for r in got] == [("u1", 1, -5.0)]
+
+
+def test_rates_join_path_matches_the_inlined_map(spark, ledger, sf001):
+    from spendlens.sources.rates import load_fx_rates
+    from spendlens.sources.tables import Ledger
+    from spendlens.operators.validation import validate_expenses
+
+    def ordered(rows):
+        return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    led = Ledger(spark, sf001)
+    joined = RateBook(load_fx_rates(led.rate_snapshots), inline_limit=0)
+    assert joined.inline is None
+    inline = led.rates
+    a = ordered(spend_by(led.expenses, led.users, inline, keys={"category": F.col("category")}).collect())
+    b = ordered(spend_by(led.expenses, led.users, joined, keys={"category": F.col("category")}).collect())
+    assert len(a) == len(b) and all(x[:4] == y[:4] and x.total == pytest.approx(y.total) for x, y in zip(a, b))
+    c = ordered(convert_expenses(led.expenses, led.users, inline).select("id", "amount_converted").collect())
+    d = ordered(convert_expenses(led.expenses, led.users, joined).select("id", "amount_converted").collect())
+    assert c == d
+    v1 = ordered(validate_expenses(led.expenses, led.users, led.custom_categories, inline).collect())
+    v2 = ordered(validate_expenses(led.expenses, led.users, led.custom_categories, joined).collect())
+    assert v1 == v2
+
+
+def test_default_rates_are_used_with_a_warning(spark):
+    from spendlens.sources.rates import load_fx_rates
+    # Made-up rate snapshots for the test: one cut off, one error document.
+    snaps = spark.createDataFrame([(dt.datetime(2024, 1, 1), '{"rates": {"USD": 1, "EUR": 0.8'),
+                                   (dt.datetime(2024, 1, 2), '{"error": "quota"}')],
+                                  "fetched_at timestamp, payload string")
+    with pytest.warns(RuntimeWarning):
+        book = RateBook(load_fx_rates(snaps))
+    assert book.inline == {"USD": 1.0, "EUR": 0.85, "GBP": 0.75, "JPY": 110.0}
+    # A later snapshot missing a currency still wins over an earlier complete one.
+    snaps2 = spark.createDataFrame([(dt.datetime(2024, 1, 1), '{"rates": {"USD": 1, "EUR": 0.8, "GBP": 0.7}}'),
+                                    (dt.datetime(2024, 1, 2), '{"rates": {"USD": 1, "EUR": 0.9, "X": "bad"}}')],
+                                   "fetched_at timestamp, payload string")
+    assert RateBook(load_fx_rates(snaps2)).inline == {"USD": 1.0, "EUR": 0.9}
