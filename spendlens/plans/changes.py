@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import schemas
-from spendlens.functions.columns import to_money
+from spendlens.functions.columns import iso_date, to_money
 from spendlens.operators import changes, validation
 from spendlens.plans.fx_sql import FX_RATES_SQL
 from spendlens.session import run_dir
@@ -106,7 +106,6 @@ def ledger_ingest(spark: SparkSession, folder: str, out: str | None = None) -> D
                 .unionByName(quarantine(goals, "financial_goals")), out, "quarantine")
     write_table(users.select("id", "username", to_money("budget").alias("budget"), "currency"), out, "users")
     write_table(custom, out, "custom_categories")
-    from spendlens.functions.columns import iso_date
     write_table(recurring.where(F.size("reasons") == 0).select(
         "id", "user_id", to_money("amount").alias("amount"), "category", "description", "frequency",
         iso_date("start_date").alias("start_date"), iso_date("end_date").alias("end_date")), out,

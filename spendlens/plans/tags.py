@@ -25,8 +25,8 @@ def tag_frequencies_approx(spark: SparkSession, folder: str, stop_words=STOP_WOR
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) with default parameters.
 
-_STOPS = ", ".join("'" + w.replace("'", "''") + "'" for w in sorted(STOP_WORDS))
-_WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_']*".replace("'", "''")
+STOP_WORDS_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in sorted(STOP_WORDS))
+WORD_SQL = r"[\p{L}\p{N}_][\p{L}\p{N}_']*".replace("'", "''")
 # Unicode white space, as Java's (?U)\s defines it.
 _SPACE = r"\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
@@ -36,10 +36,10 @@ FROM dated WHERE d IS NOT NULL GROUP BY 1"""
 
 _WORDS_CTE = f"""
 w AS (SELECT user_id, d, regexp_replace(x, '''s$', '') AS word
-      FROM dated, unnest(regexp_extract_all(lower(tags), '{_WORD}')) AS t(x)
+      FROM dated, unnest(regexp_extract_all(lower(tags), '{WORD_SQL}')) AS t(x)
       WHERE tags IS NOT NULL),
 f AS (SELECT * FROM w WHERE length(word) > 0 AND NOT regexp_full_match(word, '\\p{{N}}+')
-      AND word NOT IN ({_STOPS}))"""
+      AND word NOT IN ({STOP_WORDS_SQL}))"""
 
 TAG_FREQUENCIES_SQL = f"""WITH {DATED_SQL},{_WORDS_CTE},
 c AS (SELECT user_id, word, count(*) AS n FROM f WHERE d IS NOT NULL GROUP BY 1, 2),

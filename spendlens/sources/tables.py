@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlens import schemas
+from spendlens.sources.rates import RateBook, load_fx_rates
 
 LEDGER_TABLES = ("users", "expenses", "recurring_expenses", "custom_categories", "financial_goals")
 
@@ -63,8 +64,8 @@ class Ledger:
         raise AttributeError(name)
 
     @cached_property
-    def rates(self):
-        from spendlens.sources.rates import RateBook, load_fx_rates
+    def rates(self) -> RateBook:
+        """The current exchange rates of this folder's snapshots (read once per ledger)."""
         return RateBook(load_fx_rates(self.table("rate_snapshots")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators.changes import EDIT_VALUES, EXPENSE_COLUMNS
+from spendlens.plans.changes import EXPENSE_EDIT_MERGE_SQL
 from spendlens.session import run_dir
 from spendlens.sources.tables import Ledger
 from spendlens.streaming.io import BatchSink, latest_per_key, read_stream, run_available, use_rocksdb_state
@@ -54,10 +55,5 @@ def stream_edit_apply(spark: SparkSession, folder: str, out: str | None = None,
     return apply_edit_state(led.expenses, latest_per_key(sink.read(schema), ["expense_id"]))
 
 
-def _edit_apply_sql() -> str:
-    from spendlens.plans.changes import EXPENSE_EDIT_MERGE_SQL
-    return EXPENSE_EDIT_MERGE_SQL
-
-
 # Reference SQL (DuckDB): the final table equals the batch merge of all edits.
-STREAM_EDIT_APPLY_SQL = _edit_apply_sql()
+STREAM_EDIT_APPLY_SQL = EXPENSE_EDIT_MERGE_SQL
