@@ -56,14 +56,7 @@ def expenses_csv(expenses: DataFrame) -> DataFrame:
     return grouped.select("user_id", "n_rows", F.concat(F.lit(CSV_HEADER + "\n"), F.col("body")).alias("csv"))
 
 
-def write_per_user(df: DataFrame, column: str, path: str, ends_with_newline: bool = False) -> None:
-    """Write ``df[column]`` as one text file per user under ``path/user_id=<id>/``.
-
-    The text writer ends each value with a line feed; a value that already ends
-    with one (a CSV file) loses it first so the file is written exactly.
-    """
-    value = F.col(column)
-    if ends_with_newline:
-        value = F.expr(f"substring({column}, 1, length({column}) - 1)")
-    (df.select("user_id", value.alias("value")).where(F.col("user_id").isNotNull())
+def write_per_user(df: DataFrame, column: str, path: str) -> None:
+    """Write ``df[column]`` as one text file per user under ``path/user_id=<id>/``."""
+    (df.select("user_id", F.col(column).alias("value")).where(F.col("user_id").isNotNull())
      .write.mode("errorifexists").partitionBy("user_id").text(path))
