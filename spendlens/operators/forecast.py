@@ -92,20 +92,25 @@ ROWS_PER_TASK = 2_000_000
 MAX_PARTITIONS = 100_000
 
 
-def expansion_partitions(df: DataFrame, factor: int, rows_per_task: int = ROWS_PER_TASK,
-                         min_per_core: int = 1) -> int:
-    """Partitions for a step that turns each row of ``df`` into ``factor`` rows (or work units).
+def partitions_for(spark, rows: int, factor: int, rows_per_task: int = ROWS_PER_TASK,
+                   min_per_core: int = 1) -> int:
+    """Partitions for a step that turns ``rows`` rows into ``factor`` rows (or work units) each.
 
     Adaptive execution sizes partitions by the bytes before the expansion, which
-    would put the whole expanded workload into a few tasks.  This counts the
-    rows once and aims at ``rows_per_task`` expanded rows per task, with at least
-    ``min_per_core`` tasks per core.
+    would put the whole expanded workload into a few tasks.  This aims at
+    ``rows_per_task`` expanded rows per task, with at least ``min_per_core``
+    tasks per core.
     """
-    rows = df.count()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism * min_per_core
+    parallelism = spark.sparkContext.defaultParallelism * min_per_core
     return int(min(MAX_PARTITIONS, max(parallelism, -(-rows * factor // rows_per_task))))
 
 
+def expansion_partitions(df: DataFrame, factor: int, rows_per_task: int = ROWS_PER_TASK,
+                         min_per_core: int = 1) -> int:
+    """``partitions_for`` after counting the rows of ``df`` once."""
+    return partitions_for(df.sparkSession, df.count(), factor, rows_per_task, min_per_core)
+
+
 def bootstrap_stats(train: DataFrame, n_trees: int = N_TREES, seed: int = SEED,
                     partitions: int | None = None) -> DataFrame:
     """Per (user, tree, feature vector): bootstrap-weighted count, label sum, squared sum, min and max.
@@ -547,14 +552,22 @@ class Forecast:
         self.raw_rows_limit = raw_rows_limit
 
     def _paths(self) -> tuple[DataFrame, DataFrame]:
-        """Training rows of small users (with row hash ``h``) and of large accounts."""
+        """Training rows of small users (with row hash ``h``) and of large accounts.
+
+        Also records the row total of each path (one small aggregation over the
+        per-user sizes) to size the tasks of both paths.
+        """
         sizes = self.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-        small = sizes.where(F.col("n") <= self.raw_rows_limit).select("user_id")
+        is_small = F.col("n") <= self.raw_rows_limit
+        totals = sizes.agg(F.sum(F.when(is_small, F.col("n"))).alias("small"),
+                           F.sum(F.when(~is_small, F.col("n"))).alias("large")).first()
+        self.small_rows_total, self.large_rows_total = totals.small or 0, totals.large or 0
+        small = sizes.where(is_small).select("user_id")
         rows = self.train.withColumn("h", F.xxhash64(F.lit(self.seed), F.col("id")))
         return rows.join(small, "user_id", "left_semi"), rows.join(small, "user_id", "left_anti")
 
     def large_stats(self, large_rows: DataFrame) -> DataFrame:
-        parts = expansion_partitions(large_rows, self.n_trees)
+        parts = partitions_for(large_rows.sparkSession, self.large_rows_total, self.n_trees)
         return bootstrap_stats(large_rows, self.n_trees, self.seed, parts)
 
     def predictions(self) -> DataFrame:
@@ -564,7 +577,7 @@ class Forecast:
         small_users = small_rows.select("user_id").distinct()
         q_small = queries.join(small_users, "user_id", "left_semi")
         q_large = queries.join(small_users, "user_id", "left_anti")
-        fit_parts = expansion_partitions(small_rows, self.n_trees, min_per_core=2)
+        fit_parts = partitions_for(small_rows.sparkSession, self.small_rows_total, self.n_trees, min_per_core=2)
         partials = raw_predictions(small_rows, q_small, self.n_trees, fit_parts).unionByName(
             block_predictions(self.large_stats(large_rows), q_large, self.trees_per_task, self.n_trees))
         return combine_trees(partials)
@@ -572,7 +585,7 @@ class Forecast:
     def forests(self) -> DataFrame:
         """Every eligible user's fitted forest as a node table."""
         small_rows, large_rows = self._paths()
-        fit_parts = expansion_partitions(small_rows, self.n_trees, min_per_core=2)
+        fit_parts = partitions_for(small_rows.sparkSession, self.small_rows_total, self.n_trees, min_per_core=2)
         return fit_forests_raw(small_rows, self.n_trees, fit_parts).unionByName(
             fit_forests(self.large_stats(large_rows), self.trees_per_task))
 
