@@ -21,9 +21,11 @@ a few thousand rows per tree, however many expenses one account has.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ from spendlens.functions.columns import iso_date
 from spendlens.operators.ranking import hash_rank
 from spendlens.session import checkpoint_dir
 
+# The grouped pandas functions below run on executors; shipping this module's code with
+# them by value means executors need numpy and pandas, but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MIN_ROWS = 30
 HOLDOUT_FRACTION = 0.2
 N_TREES = 100
