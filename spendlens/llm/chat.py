@@ -1,9 +1,9 @@
 """Reply trees turned into chat training texts.
 
 Messages answer one another, so a discussion is a tree. Every path from an opening message to a
-message without replies is one possible conversation. The paths are found by joining the messages
-to the ends of the paths known so far, once for each level of the tree; only message ids travel
-through these joins. The best-scored paths of a tree are then written out with turn markers, along
+message without replies is one possible conversation. Self-joins of the messages find these paths:
+first the stretches without branches, then their continuations after each branching. Only message ids
+travel through these joins. The best-scored paths of a tree are then written out with turn markers, along
 with the spans that count for the training loss. All steps are DataFrame expressions.
 
 Template: ``<|im_start|>role``, line feed, text, ``<|im_end|>``, line feed. A text may hold such
@@ -63,39 +63,66 @@ def chains(turns: DataFrame) -> DataFrame:
     )
 
 
+def _at(key: str) -> Column:
+    """Joins on a tree (which may be null) and one of its messages, named t and m on the other side."""
+    return F.col("tree").eqNullSafe(F.col("t")) & (F.col(key) == F.col("m"))
+
+
+def threads(messages: DataFrame) -> DataFrame:
+    """Cuts reply trees into threads, runs of messages in which each is the only answer to the one before.
+
+    messages: tree, message, parent, score. Returns tree, path (the thread's message ids), parent (the
+    message it answers, null if it opens a tree), score (sum), answered. Every message points to the one it
+    answers, then to where that one points, and so on; each join doubles the distance, so a thread of n
+    messages takes log2(n) joins. Messages that only answer one another in a circle are left out.
+    """
+    counts = messages.where("parent IS NOT NULL").groupBy(F.col("tree").alias("t"), F.col("parent").alias("m")).count()
+    nodes = messages.join(counts, _at("message"), "left").select(
+        "tree", "message", "parent", "score", F.coalesce("count", F.lit(0)).alias("answers")).checkpoint()
+    above = nodes.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("answers").alias("siblings"))
+    follows = F.coalesce(F.col("siblings") == 1, F.lit(False))
+    nodes = nodes.join(above, _at("parent"), "left").select(
+        "tree", "message", F.col("m").alias("parent"), "score", "answers",
+        F.when(follows, F.col("m")).otherwise(F.col("message")).alias("head"),
+        follows.cast("long").alias("steps"), (~follows).alias("done"),
+    ).checkpoint()
+    left, before = nodes.where("NOT done").count(), -1
+    while left and left != before:
+        ahead = nodes.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("head").alias("next"),
+                             F.col("steps").alias("more"), F.col("done").alias("last"))
+        moved = nodes.where("NOT done").join(ahead, _at("head")).select(
+            "tree", "message", "parent", "score", "answers", F.col("next").alias("head"),
+            (F.col("steps") + F.col("more")).alias("steps"), F.col("last").alias("done"))
+        nodes = nodes.where("done").union(moved).checkpoint()
+        before, left = left, nodes.where("NOT done").count()
+    return nodes.where("done").groupBy("tree", "head").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("steps", "message"))), lambda x: x.message).alias("path"),
+        F.min_by("parent", "steps").alias("parent"),
+        F.sum("score").alias("score"),
+        (F.max_by("answers", "steps") > 0).alias("answered"),
+    ).drop("head")
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """All root-to-leaf paths of reply trees: tree, path (message ids), score (mean of its messages).
 
-    messages: tree, message, parent, score. A message whose parent is null or missing opens a tree.
-    Messages that only answer one another in a circle have no opening message and are on no path.
-    A null score counts as 0. Copies of a message (same tree and id) must have been merged.
+    messages: tree, message, parent, score. A message whose parent is null or missing opens a tree. A
+    null score counts as 0. Copies of a message (same tree and id) must have been merged.
     """
     checkpoint_dir(messages.sparkSession)
-    nodes = messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
-    above = nodes.select(F.col("tree").alias("t"), F.col("message").alias("m"))
-    replied = nodes.select(F.col("tree").alias("t"), F.col("parent").alias("m")).distinct()
-    same = lambda key: F.col("tree").eqNullSafe(F.col("t")) & (F.col(key) == F.col("m"))
-    nodes = nodes.join(replied.withColumn("inner", F.lit(True)), same("message"), "left").select(
-        "tree", "message", "parent", "score", F.col("inner").isNull().alias("leaf")
-    ).checkpoint()
-
-    replies = nodes.where("parent IS NOT NULL").select(
-        F.col("tree").alias("t"), F.col("parent").alias("m"), F.col("message").alias("next"),
-        F.col("score").alias("more"), F.col("leaf").alias("last"),
-    )
-    paths = nodes.join(above, same("parent"), "left_anti").select(
-        "tree", F.col("message").alias("end"), F.array("message").alias("path"), "score", "leaf"
-    ).checkpoint()
+    parts = threads(messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))).checkpoint()
+    answers = parts.where("parent IS NOT NULL").select(
+        F.col("tree").alias("t"), F.col("parent").alias("m"), F.col("path").alias("next"),
+        F.col("score").alias("more"), F.col("answered").alias("open"))
+    paths = parts.where("parent IS NULL").drop("parent")
     found = [paths]
-    while not paths.where("NOT leaf").isEmpty():
-        paths = paths.where("NOT leaf").join(replies, same("end")).select(
-            "tree", F.col("next").alias("end"), F.concat("path", F.array("next")).alias("path"),
-            (F.col("score") + F.col("more")).alias("score"), F.col("last").alias("leaf"),
-        ).checkpoint()
+    while not paths.where("answered").isEmpty():
+        paths = paths.where("answered").withColumn("end", F.element_at("path", -1)).join(answers, _at("end")).select(
+            "tree", F.concat("path", "next").alias("path"), (F.col("score") + F.col("more")).alias("score"),
+            F.col("open").alias("answered")).checkpoint()
         found.append(paths)
-    return reduce(DataFrame.unionByName, found).where("leaf").select(
-        "tree", "path", (F.col("score") / F.size("path")).alias("score")
-    )
+    return reduce(DataFrame.unionByName, found).where("NOT answered").select(
+        "tree", "path", (F.col("score") / F.size("path")).alias("score"))
 
 
 def formatted_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -117,7 +144,7 @@ def formatted_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
                           F.posexplode("path").alias("step", "m"))
     marked = F.concat(F.lit(START), _role_out(F.coalesce("role", F.lit(""))), F.lit("\n"))
     body = escape(F.coalesce("text", F.lit("")))
-    turns = steps.join(merged, F.col("tree").eqNullSafe(F.col("t")) & (F.col("message") == F.col("m"))).groupBy(
+    turns = steps.join(merged, _at("message")).groupBy(
         "tree", "branch"
     ).agg(
         F.first("mean").alias("score"),
