@@ -6,8 +6,7 @@ tree, a line recurs if all its tokens but the variable ones are the same in enou
 keeps to what most lines of the leaf have in common, so that names and other words can vary too.
 
 The first line of each template stays, by doc_id and place; nothing that the corpus says only once is
-lost. Only hashes and line numbers travel, except for lines in leaves whose lines differ. All steps are
-DataFrame expressions.
+lost. Only hashes and line numbers travel, not the lines. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,14 +20,15 @@ FIELD = "<*>"
 LEADING = 3
 #: Documents in which a template must stand to be dropped.
 RECURRING = 3
-#: Share of a line's tokens that must be those of its leaf's template.
-SIMILAR = 0.8
+#: Stretches that a line is cut into, and the share of them that must be as in most lines of its leaf.
+STRETCHES, SIMILAR = 8, 0.75
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (number from 0), tokens (their number), template (variable fields masked), leaf.
+    """doc_id, line (number from 0), and hashes of its leaf, its template, and up to eight stretches of it.
 
-    Blank lines are left out. Where most tokens are variable, the line stands for itself.
+    Variable fields are masked in templates. Where most tokens are variable, the line stands for itself.
+    Blank lines are left out.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.withColumn("text", F.trim("text")).where("text != ''")
@@ -37,9 +37,16 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     count = lambda text, part: F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))
     tokens = count(F.col("masked"), " ") + 1
     fixed = 2 * count(F.col("masked"), FIELD) / len(FIELD) <= tokens
-    return lines.select(
-        "doc_id", "line", tokens.alias("tokens"), F.when(fixed, F.col("masked")).otherwise(F.col("text")).alias("template")
-    ).withColumn("leaf", F.xxhash64("tokens", F.substring_index("template", " ", LEADING)))
+    template = F.when(fixed, F.col("masked")).otherwise(F.col("text"))
+    lines = lines.select("doc_id", "line", tokens.alias("tokens"), template.alias("template"))
+    border = lambda i, n: (i * n / F.least(n, F.lit(STRETCHES))).cast("int")
+    stretch = lambda words, i: F.slice(words, border(i, F.size(words)) + 1, border(i + 1, F.size(words)) - border(i, F.size(words)))
+    # As the variable of a lambda, the template is split once and not again for every stretch.
+    stretches = F.transform(F.array(F.split("template", " ")), lambda words: F.transform(
+        F.sequence(F.lit(0), F.least(F.size(words), F.lit(STRETCHES)) - 1), lambda i: F.hash(stretch(words, i))))
+    leaf = F.xxhash64("tokens", F.substring_index("template", " ", LEADING))
+    return lines.select("doc_id", "line", leaf.alias("leaf"), F.xxhash64("template").alias("template"),
+                        stretches[0].alias("stretches"))
 
 
 def _later(lines: DataFrame, key: str, recurring: int) -> DataFrame:
@@ -49,19 +56,17 @@ def _later(lines: DataFrame, key: str, recurring: int) -> DataFrame:
     return lines.join(first.where(F.col("n") >= recurring), key).where(place > F.col("first")).select("doc_id", "line")
 
 
-def _similar(docs: DataFrame, lines: DataFrame, recurring: int) -> DataFrame:
-    """Lines (doc_id, line, leaf) that keep to the most common tokens of a leaf with differing lines."""
-    mixed = lines.groupBy("leaf").agg(
-        F.count_distinct("doc_id").alias("n"), F.min("template").alias("a"), F.max("template").alias("b")
-    ).where((F.col("n") >= recurring) & (F.col("a") != F.col("b"))).select("leaf")
-    own = parsed_lines(docs).join(mixed, "leaf")
-    kinds = own.groupBy("leaf", "template").agg(F.count("*").alias("n"))
-    words = kinds.select("leaf", "n", F.xxhash64("template").alias("kind"), F.posexplode(F.split("template", " ")).alias("at", "word"))
-    common = words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n")).groupBy("leaf", "at").agg(
-        F.max_by("word", F.struct("n", "word")).alias("common"))
-    alike = words.join(common, ["leaf", "at"]).groupBy("leaf", "kind").agg(
-        F.avg((F.col("word") == F.col("common")).cast("int")).alias("share"))
-    return lines.join(alike.where(F.col("share") >= SIMILAR).select("leaf", F.col("kind").alias("template")), ["leaf", "template"])
+def _similar(lines: DataFrame, recurring: int) -> DataFrame:
+    """Rarer lines (doc_id, line, leaf) that have most stretches in common with the other lines of their leaf."""
+    kinds = lines.groupBy("leaf", "template").agg(F.first("stretches").alias("stretches"), F.count("*").alias("n"))
+    mixed = kinds.groupBy("leaf").agg(F.count("*").alias("kinds"), F.sum("n").alias("lines"))
+    mixed = mixed.where((F.col("kinds") > 1) & (F.col("lines") >= recurring)).select("leaf")
+    parts = kinds.join(mixed, "leaf").select("leaf", "template", "n", F.posexplode("stretches").alias("at", "part"))
+    common = parts.groupBy("leaf", "at", "part").agg(F.sum("n").alias("n")).groupBy("leaf", "at").agg(
+        F.max_by("part", F.struct("n", "part")).alias("common"))
+    alike = parts.where(F.col("n") < recurring).join(common, ["leaf", "at"]).groupBy("leaf", "template").agg(
+        F.avg((F.col("part") == F.col("common")).cast("int")).alias("share"))
+    return lines.join(alike.where(F.col("share") >= SIMILAR).select("leaf", "template"), ["leaf", "template"])
 
 
 def _without(text: Column, dropped: Column) -> Column:
@@ -82,9 +87,8 @@ def without_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> Data
     Null and blank texts stay as they are, as do documents without doc_id. Rows that repeat a doc_id
     count as one document.
     """
-    lines = stored(parsed_lines(docs.where("doc_id IS NOT NULL")).select(
-        "doc_id", "line", "leaf", F.xxhash64("template").alias("template")), "lines")
-    later = _later(lines, "template", recurring).union(_later(_similar(docs, lines, recurring), "leaf", recurring))
+    lines = stored(parsed_lines(docs.where("doc_id IS NOT NULL")), "lines")
+    later = _later(lines, "template", recurring).union(_later(_similar(lines, recurring), "leaf", recurring))
     dropped = later.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("dropped lines"))
     text = F.when(F.col("dropped lines").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("dropped lines")))
     left = docs.join(dropped, "doc_id", "left").withColumn("text", text)
