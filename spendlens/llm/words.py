@@ -83,10 +83,15 @@ def words_of(texts: list[bytes], kind: np.ndarray) -> Words:
     return Words(buffer, starts, ends, np.searchsorted(starts, offsets))
 
 
+def stretch_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words starts[i]:ends[i], from the words' own hashes."""
+    return _range_hashes(hashes, starts, ends, _WORD_BASE)
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of `size` consecutive words, across text borders too."""
     at = np.arange(max(0, len(hashes) - size + 1))
-    return _range_hashes(hashes, at, at + size, _WORD_BASE)
+    return stretch_hashes(hashes, at, at + size)
 
 
 def inside_texts(first: np.ndarray, size: int) -> np.ndarray:
