@@ -22,6 +22,8 @@ LEADING = 3
 RECURRING = 3
 #: Stretches that a line is cut into, and the share of them that must be as in most lines of its leaf.
 STRETCHES, SIMILAR = 8, 0.75
+#: Tasks that the lines of one template are spread over.
+SALTS = 16
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
@@ -43,17 +45,24 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     stretch = lambda words, i: F.slice(words, border(i, F.size(words)) + 1, border(i + 1, F.size(words)) - border(i, F.size(words)))
     # As the variable of a lambda, the template is split once and not again for every stretch.
     stretches = F.transform(F.array(F.split("template", " ")), lambda words: F.transform(
-        F.sequence(F.lit(0), F.least(F.size(words), F.lit(STRETCHES)) - 1), lambda i: F.hash(stretch(words, i))))
+        F.sequence(F.lit(0), F.least(F.size(words), F.lit(STRETCHES)) - 1), lambda i: F.hash(stretch(words, i)).bitwiseAND(F.lit(0x7FFF)).cast("short")))
     leaf = F.xxhash64("tokens", F.substring_index("template", " ", LEADING))
     return lines.select("doc_id", "line", leaf.alias("leaf"), F.xxhash64("template").alias("template"),
                         stretches[0].alias("stretches"))
 
 
+def _found(lines: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Joins lines to distinct keys, spreading the lines of a very common key over many tasks."""
+    keys = keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return lines.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(keys, [*on, "salt"])
+
+
 def _later(lines: DataFrame, key: str, recurring: int) -> DataFrame:
     """doc_id and line of all but the first line of every key found in enough documents."""
     place = F.struct("doc_id", "line")
     first = lines.groupBy(key).agg(F.count_distinct("doc_id").alias("n"), F.min(place).alias("first"))
-    return lines.join(first.where(F.col("n") >= recurring), key).where(place > F.col("first")).select("doc_id", "line")
+    found = _found(lines.select("doc_id", "line", key), first.where(F.col("n") >= recurring), [key])
+    return found.where(place > F.col("first")).select("doc_id", "line")
 
 
 def _similar(lines: DataFrame, recurring: int) -> DataFrame:
@@ -66,7 +75,8 @@ def _similar(lines: DataFrame, recurring: int) -> DataFrame:
         F.max_by("part", F.struct("n", "part")).alias("common"))
     alike = parts.where(F.col("n") < recurring).join(common, ["leaf", "at"]).groupBy("leaf", "template").agg(
         F.avg((F.col("part") == F.col("common")).cast("int")).alias("share"))
-    return lines.join(alike.where(F.col("share") >= SIMILAR).select("leaf", "template"), ["leaf", "template"])
+    alike = alike.where(F.col("share") >= SIMILAR).select("leaf", "template")
+    return _found(lines.select("doc_id", "line", "leaf", "template"), alike, ["leaf", "template"])
 
 
 def _without(text: Column, dropped: Column) -> Column:
