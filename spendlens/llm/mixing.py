@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.tables import stored, table
 
 BLOCK_TOKENS = 1_000_000
+SALTS = 256
 #: How often the smallest source may be read for one reading of the largest.
 MOST_REPEATS = 2.0
 
@@ -101,7 +102,10 @@ def mixed(docs: DataFrame, tokens: Column, entropy: float | None = None, repeats
         F.greatest(F.lit(1), F.ceil(F.col("tokens") / block_tokens)).alias("blocks"),
     ).withColumn("rounds", F.when(F.col("tokens") > 0, F.round(F.col("budget") / F.col("tokens"), 9)).otherwise(F.lit(1.0)))
 
-    docs = docs.join(sources, "mix").withColumn("block", F.pmod("key", "blocks"))
+    # Each source's figures are joined under many salts, so that a large source is spread over tasks.
+    salted = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    docs = docs.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(SALTS)).cast("int")).join(salted, ["mix", "salt"])
+    docs = docs.drop("salt").withColumn("block", F.pmod("key", "blocks"))
     blocks = docs.groupBy("mix", "block").agg(
         F.sum("n_tokens").alias("size"), *(F.first(c).alias(c) for c in ("tokens", "budget", "rounds")))
     turns = blocks.withColumn("round", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil("rounds") - 1).cast("int"))))
