@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Money typed into a form: digits, optionally a point and one or two decimals.
 _MONEY_TEXT = r"^[0-9]+(\.[0-9]{1,2})?$"
 

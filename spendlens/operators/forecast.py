@@ -84,18 +84,7 @@ def holdout_split(features: DataFrame, seed: int = SEED, fraction: float = HOLDO
     return ranked.withColumn("is_test", F.col("rank") <= n_test).drop("rank", "group_size")
 
 
-def _poisson_weight(u: Column, max_k: int = 12) -> Column:
-    """Poisson(1) draw by inverting its CDF at the uniform ``u`` (tail beyond ``max_k`` folded in)."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(max_k):
-        cdf += term
-        term /= k + 1
-        expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
-    return expr.otherwise(F.lit(max_k))
-
-
 ROWS_PER_TASK = 2_000_000
-MAX_PARTITIONS = 100_000
 
 
 def partitions_for(spark, rows: int, factor: int, rows_per_task: int = ROWS_PER_TASK,
@@ -108,7 +97,7 @@ def partitions_for(spark, rows: int, factor: int, rows_per_task: int = ROWS_PER_
     tasks per core.
     """
     parallelism = spark.sparkContext.defaultParallelism * min_per_core
-    return int(min(MAX_PARTITIONS, max(parallelism, -(-rows * factor // rows_per_task))))
+    return max(parallelism, -(-rows * factor // rows_per_task))
 
 
 def expansion_partitions(df: DataFrame, factor: int, rows_per_task: int = ROWS_PER_TASK,
@@ -119,23 +108,30 @@ def expansion_partitions(df: DataFrame, factor: int, rows_per_task: int = ROWS_P
 
 def bootstrap_stats(train: DataFrame, n_trees: int = N_TREES, seed: int = SEED,
                     partitions: int | None = None) -> DataFrame:
-    """Per (user, tree, feature vector): bootstrap-weighted count, label sum, squared sum, min and max.
+    """Per (user, tree, feature vector): bootstrap-weighted count, label sum, min and max.
 
-    Each training row gets a Poisson(1) weight per tree from a hash of (seed, tree, id).
-    With ``partitions`` the rows are first spread by (user, id), so the
-    ``n_trees``-fold expansion runs in that many tasks.
+    Each training row gets the same Poisson(1) weight per tree as in ``stats_from_rows``, so an
+    account's forest does not depend on which of the two its size calls for.  Weights are drawn and
+    summed batch by batch.  With ``partitions`` the rows are first spread by (user, id).
     """
     if partitions:
         train = train.repartition(partitions, "user_id", "id")
-    rows = train.select("user_id", "id", *FEATURES, "label",
-                        F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    bits = F.xxhash64(F.lit(seed), F.col("tree"), F.col("id")).bitwiseAND(F.lit((1 << 53) - 1))
-    rows = rows.withColumn("w", _poisson_weight(bits.cast("double") / float(1 << 53))).where(F.col("w") > 0)
-    return rows.groupBy("user_id", "tree", *FEATURES).agg(
-        F.sum("w").cast("double").alias("sw"),
-        F.sum(F.col("w") * F.col("label")).alias("swy"),
-        F.sum(F.col("w") * F.col("label") * F.col("label")).alias("swy2"),
-        F.min("label").alias("ymin"), F.max("label").alias("ymax"))
+    rows = train.select("user_id", *FEATURES, "label", F.xxhash64(F.lit(seed), F.col("id")).alias("h"))
+    key = ["user_id", "tree", *FEATURES]
+
+    def sums(batches):
+        for batch in batches:
+            weights = poisson_weights(batch["h"].to_numpy(), n_trees)
+            trees, at = np.nonzero(weights)
+            drawn = batch.iloc[at].assign(tree=trees, sw=weights[trees, at].astype(float))
+            drawn["swy"] = drawn["sw"] * drawn["label"]
+            yield drawn.groupby(key, as_index=False).agg(
+                sw=("sw", "sum"), swy=("swy", "sum"), ymin=("label", "min"), ymax=("label", "max"))
+
+    types = ", ".join(f"{name} long" for name in key[1:])
+    partial = rows.mapInPandas(sums, f"user_id string, {types}, sw double, swy double, ymin double, ymax double")
+    return partial.groupBy(*key).agg(
+        F.sum("sw").alias("sw"), F.sum("swy").alias("swy"), F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"))
 
 
 # --- Per-group tree fitting (runs inside pandas tasks) ------------------------------

@@ -24,7 +24,7 @@ def goal_progress(goals: DataFrame, as_of) -> DataFrame:
     progress = F.when(F.col("target_amount") != 0, F.col("current_amount") / F.col("target_amount") * 100)
     return (goals.withColumn("raw", raw)
             .select("id", "user_id", progress.alias("progress"),
-                    F.least(progress / 100, F.lit(1.0)).alias("bar"),
-                    F.greatest(F.col("raw"), F.lit(0)).cast("int").alias("days_left"),
+                    F.when(progress.isNotNull(), F.least(progress / 100, F.lit(1.0))).alias("bar"),
+                    F.when(F.col("raw").isNotNull(), F.greatest(F.col("raw"), F.lit(0))).cast("int").alias("days_left"),
                     F.when(F.col("raw") > 0, (F.col("target_amount") - F.col("current_amount")) / F.col("raw"))
                     .alias("daily_savings")))

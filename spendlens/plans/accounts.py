@@ -81,7 +81,8 @@ GOAL_PROGRESS_SQL = f"""WITH g AS (
   SELECT *, date_diff('day', DATE '2024-12-15', {_ISO.format(c="target_date")}) - 1 AS raw,
          CASE WHEN target_amount <> 0 THEN current_amount / target_amount * 100 END AS progress
   FROM financial_goals)
-SELECT id, user_id, progress, least(progress / 100, 1.0) AS bar, CAST(greatest(raw, 0) AS INTEGER) AS days_left,
+SELECT id, user_id, progress, CASE WHEN progress IS NOT NULL THEN least(progress / 100, 1.0) END AS bar,
+       CASE WHEN raw IS NOT NULL THEN CAST(greatest(raw, 0) AS INTEGER) END AS days_left,
        CASE WHEN raw > 0 THEN (target_amount - current_amount) / raw END AS daily_savings
 FROM g"""
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +54,7 @@ class Ledger:
         return read_table(self.spark, self.folder, name)
 
     def has_table(self, name: str) -> bool:
-        path = table_path(self.folder, name)
-        return os.path.exists(path) if "://" not in path else _exists(self.spark, path)
+        return _exists(self.spark, table_path(self.folder, name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.STORED:

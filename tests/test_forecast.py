@@ -126,3 +126,15 @@ def test_holdout_size_is_exact_for_multiples_of_five(spark):
     sizes = {r.user_id: r["count"] for r in fc.holdout_split(fc.calendar_features(e)).where("is_test")
              .groupBy("user_id").count().collect()}
     assert sizes == {"p": 7, "q": 20, "r": 8}
+
+
+def test_forest_does_not_depend_on_the_path_taken(spark, sf0001):
+    from spendlens.sources.tables import Ledger
+
+    expenses = Ledger(spark, sf0001).expenses
+    key = ["user_id", *fc.FEATURES]
+    tables = [fc.Forecast(expenses, n_trees=10, raw_rows_limit=limit).predictions().toPandas()
+              .drop_duplicates(key).sort_values(key).reset_index(drop=True) for limit in (0, 40, 5_000)]
+    for other in tables[1:]:
+        assert (other[key] == tables[0][key]).all().all()
+        assert abs(other.drop(columns=key) - tables[0].drop(columns=key)).max().max() < 1e-6
