@@ -22,7 +22,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is pd.NA or isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
