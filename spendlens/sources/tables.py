@@ -22,10 +22,14 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return spark.read.schema(schema or schemas.STORED[name]).parquet(table_path(folder, name))
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """``path`` as a Hadoop path, and the file system it is on."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return fs.exists(hpath)
 
 
