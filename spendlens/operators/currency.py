@@ -33,8 +33,9 @@ def convert_expenses(expenses: DataFrame, users: DataFrame, book: RateBook,
 
     An expense converts when its amount is not NULL, its owner has a users row and
     both currencies have a rate.  All stored expense columns are kept.  This is a
-    row-level join on ``user_id``; adaptive execution splits the partition of a
-    very large account.
+    row-level join on ``user_id``.  Adaptive execution splits the partition of a very
+    large account unless a later step groups by ``user_id``, so reports reduce their
+    rows first.
     """
     _check(fx)
     e = book.attach(expenses.where(F.col("amount").isNotNull()), "currency", "r_exp")

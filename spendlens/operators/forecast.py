@@ -65,20 +65,27 @@ def calendar(date: Column) -> list[Column]:
     return [F.weekday(date).alias("weekday"), F.month(date).alias("month"), F.dayofmonth(date).alias("day")]
 
 
+def feature_rows(expenses: DataFrame) -> DataFrame:
+    """One row per usable expense of any user: calendar features and the amount label."""
+    return usable_rows(expenses).select("id", "user_id", "date", *calendar(F.col("date")), "label")
+
+
 def calendar_features(expenses: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """One row per usable expense of an eligible user: calendar features and the amount label."""
+    """The feature rows of eligible users."""
     eligible = forecast_eligible(expenses, min_rows).where("eligible").select("user_id")
-    rows = usable_rows(expenses).join(eligible, "user_id", "left_semi")
-    return rows.select("id", "user_id", "date", *calendar(F.col("date")), "label")
+    return feature_rows(expenses).join(eligible, "user_id", "left_semi").select(
+        "id", "user_id", "date", *FEATURES, "label")
 
 
-def holdout_split(features: DataFrame, seed: int = SEED, fraction: float = HOLDOUT_FRACTION) -> DataFrame:
+def holdout_split(features: DataFrame, seed: int = SEED, fraction: float = HOLDOUT_FRACTION,
+                  min_rows: int = MIN_ROWS) -> DataFrame:
     """Mark exactly ceil(fraction * n) rows per user as test rows, chosen by a seeded hash of the id.
 
-    The choice depends only on the seed and the ids, not on partitioning, order
-    or other users' rows.
+    Users with fewer than ``min_rows`` rows are left out; the ranking counts each
+    user's rows anyway.  The choice depends only on the seed and the ids, not on
+    partitioning, order or other users' rows.
     """
-    ranked = hash_rank(features, "user_id", F.xxhash64(F.lit(seed), F.col("id")), "id")
+    ranked = hash_rank(features, "user_id", F.xxhash64(F.lit(seed), F.col("id")), "id", min_rows)
     # Exact decimal arithmetic: ceil(0.2 * 35) must be 7, not 8 as binary floating point gives.
     n_test = F.ceil(F.col("group_size").cast("decimal(20,0)") * F.lit(str(fraction)).cast("decimal(12,9)"))
     return ranked.withColumn("is_test", F.col("rank") <= n_test).drop("rank", "group_size")
@@ -540,11 +547,10 @@ class Forecast:
     def __init__(self, expenses: DataFrame, seed: int = SEED, n_trees: int = N_TREES,
                  min_rows: int = MIN_ROWS, horizon: int = HORIZON_DAYS, trees_per_task: int = TREES_PER_TASK,
                  raw_rows_limit: int = RAW_ROWS_LIMIT):
-        self.features = calendar_features(expenses, min_rows)
         # Written once to the shared checkpoint folder: every later step (size checks,
         # both forest paths, scoring) reads the split instead of recomputing it.
         checkpoint_dir(expenses.sparkSession)
-        self.split = holdout_split(self.features, seed).checkpoint()
+        self.split = holdout_split(feature_rows(expenses), seed, min_rows=min_rows).checkpoint()
         self.train = self.split.where(~F.col("is_test"))
         self.test = self.split.where(F.col("is_test"))
         self.seed = seed

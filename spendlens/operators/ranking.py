@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 12
 
 
-def hash_rank(df: DataFrame, group: str, order_hash: Column, tiebreak: str) -> DataFrame:
-    """Add ``rank`` (1-based, by ``order_hash`` then ``tiebreak``) and ``group_size`` per ``group``."""
+def hash_rank(df: DataFrame, group: str, order_hash: Column, tiebreak: str, min_size: int = 1) -> DataFrame:
+    """Add ``rank`` (1-based, by ``order_hash`` then ``tiebreak``) and ``group_size`` per ``group``.
+
+    Groups of fewer than ``min_size`` rows are left out.
+    """
     h = df.withColumn("__h", order_hash).withColumn("__b", F.shiftright(F.col("__h"), 64 - BUCKET_BITS))
     counts = h.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__c"))
     by_bucket = Window.partitionBy(group).orderBy("__b")
@@ -24,7 +27,7 @@ def hash_rank(df: DataFrame, group: str, order_hash: Column, tiebreak: str) -> D
         group, "__b",
         F.coalesce(F.sum("__c").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("__off"),
-        F.sum("__c").over(Window.partitionBy(group)).alias("group_size"))
+        F.sum("__c").over(Window.partitionBy(group)).alias("group_size")).where(F.col("group_size") >= min_size)
     within = Window.partitionBy(group, "__b").orderBy("__h", tiebreak)
     ranked = h.join(offsets, [group, "__b"]).withColumn("rank", F.col("__off") + F.row_number().over(within))
     return ranked.drop("__h", "__b", "__off")

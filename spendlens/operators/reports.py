@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import as_of_month_start, iso_date, parse_as_of
-from spendlens.operators.currency import spend_by
+from spendlens.operators.currency import convert_expenses, spend_by
 from spendlens.sources.rates import RateBook
 
 DateLike = str | dt.date | None
@@ -21,13 +21,15 @@ def _date(value: DateLike) -> dt.date | None:
 
 
 def in_range(start: DateLike = None, end: DateLike = None, column: str = "date") -> Column:
-    """True for a real ``yyyy-MM-dd`` date within ``[start, end]``; an omitted bound sets no limit."""
-    d = iso_date(column)
-    cond = d.isNotNull()
+    """True for a real ``yyyy-MM-dd`` date within ``[start, end]``; an omitted bound sets no limit.
+
+    Such dates sort as text, so the bounds are compared with the stored text and reach the Parquet scan.
+    """
+    cond = iso_date(column).isNotNull()
     if _date(start) is not None:
-        cond = cond & (d >= F.lit(_date(start)))
+        cond = (F.col(column) >= F.lit(_date(start).isoformat())) & cond
     if _date(end) is not None:
-        cond = cond & (d <= F.lit(_date(end)))
+        cond = (F.col(column) <= F.lit(_date(end).isoformat())) & cond
     return cond
 
 
@@ -111,33 +113,47 @@ def monthly_totals(expenses: DataFrame, users: DataFrame, book: RateBook, start:
     return s.select("user_id", "month", "n_expenses", "total")
 
 
-def amount_histogram(converted: DataFrame, bins: int = 20) -> DataFrame:
+def amount_histogram(expenses: DataFrame, users: DataFrame, book: RateBook, bins: int = 20,
+                     fx: str = "standard") -> DataFrame:
     """Counts of converted amounts in ``bins`` equal-width bins from each user's min to max.
 
     The largest amount falls in the last bin; when min equals max every amount is
-    in bin 1.  Only non-empty bins get a row.
+    in bin 1.  Only non-empty bins get a row.  Equal amounts are counted before any
+    join, so an account's join partition holds its distinct amounts, not its rows.
     """
+    equal = expenses.where(F.col("amount").isNotNull()).groupBy("user_id", "currency", "amount").agg(
+        F.count(F.lit(1)).alias("n"))
+    converted = convert_expenses(equal, users, book, fx=fx).select("user_id", "amount_converted", "n")
     bounds = converted.groupBy("user_id").agg(F.min("amount_converted").alias("lo"),
                                               F.max("amount_converted").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
     raw_bin = F.floor((F.col("amount_converted") - F.col("lo")) / width).cast("int") + 1
-    binned = (converted.select("user_id", "amount_converted").join(bounds, "user_id")
-              .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1))
-                          .otherwise(F.least(raw_bin, F.lit(bins)))))
-    counts = binned.groupBy("user_id", "bin", "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
+    binned = converted.join(bounds, "user_id").withColumn(
+        "bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))))
+    counts = binned.groupBy("user_id", "bin", "lo", "hi").agg(F.sum("n").alias("n"))
     return counts.select("user_id", "bin",
                          (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
                          (F.col("lo") + F.col("bin") * width).alias("bin_high"), "n")
 
 
-def top_expenses(converted: DataFrame, k: int = 5) -> DataFrame:
+def _top(rows: DataFrame, keys: list[str], amount: str, k: int) -> DataFrame:
+    """The ``k`` largest rows per ``keys``, ties by id ascending, with their ``rank``.
+
+    ``row_number() <= k`` lets Spark keep only the top ``k`` in each partition before the shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.desc(amount), F.asc("id"))
+    return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def top_expenses(expenses: DataFrame, users: DataFrame, book: RateBook, k: int = 5,
+                 fx: str = "standard") -> DataFrame:
     """Each user's ``k`` largest converted expenses, ties by id ascending.
 
-    ``row_number() <= k`` lets Spark keep only the top ``k`` per user in each
-    partition before the shuffle, so a large account costs no more than a small one.
+    Conversion keeps the order of amounts in one currency, so the ``k`` largest per
+    user and currency are found first and only those are joined to ``users``.
     """
-    w = Window.partitionBy("user_id").orderBy(F.desc("amount_converted"), F.asc("id"))
-    ranked = converted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    largest = _top(expenses.where(F.col("amount").isNotNull()), ["user_id", "currency"], "amount", k).drop("rank")
+    ranked = _top(convert_expenses(largest, users, book, fx=fx), ["user_id"], "amount_converted", k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "id",
                          iso_date("date").alias("date"), "amount_converted", "category", "description")
 

@@ -25,7 +25,7 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, folder: str, seed: int = fc.SEED) -> DataFrame:
-    return fc.holdout_split(fc.calendar_features(Ledger(spark, folder).expenses), seed).select(
+    return fc.holdout_split(fc.feature_rows(Ledger(spark, folder).expenses), seed).select(
         "id", "user_id", "is_test")
 
 

@@ -100,13 +100,12 @@ def filter_date_range(spark: SparkSession, folder: str, start=None, end=None) ->
 
 def amount_histogram(spark: SparkSession, folder: str, start=None, end=None, bins: int = 20) -> DataFrame:
     led = Ledger(spark, folder)
-    conv = convert_expenses(led.expenses.where(R.in_range(start, end)), led.users, led.rates)
-    return R.amount_histogram(conv, bins)
+    return R.amount_histogram(led.expenses.where(R.in_range(start, end)), led.users, led.rates, bins)
 
 
 def top_expenses(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     led = Ledger(spark, folder)
-    return R.top_expenses(convert_expenses(led.expenses, led.users, led.rates), k)
+    return R.top_expenses(led.expenses, led.users, led.rates, k)
 
 
 def top_categories(spark: SparkSession, folder: str, k: int = 5, start=None, end=None) -> DataFrame:

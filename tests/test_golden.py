@@ -85,13 +85,12 @@ def test_categories_trend_months_and_ranks(ledger):
 
 def test_histogram_and_top_expenses(ledger):
     users, expenses, _, book = ledger
-    conv = convert_expenses(expenses, users, book)
-    hist = {(r.user_id, r.bin): r.n for r in R.amount_histogram(conv).collect()}
+    hist = {(r.user_id, r.bin): r.n for r in R.amount_histogram(expenses, users, book).collect()}
     assert {k[1]: v for k, v in hist.items() if k[0] == "u1"} == {1: 1, 7: 1, 20: 3}
     assert {k[1]: v for k, v in hist.items() if k[0] == "u4"} == {1: 1}
-    top = R.top_expenses(conv.where("user_id = 'u1'"), 5).orderBy("rank").collect()
+    top = R.top_expenses(expenses.where("user_id = 'u1'"), users, book, 5).orderBy("rank").collect()
     assert [r.id for r in top] == ["e1", "e2", "e5", "e4", "e3"]
-    inv = R.top_expenses(convert_expenses(expenses.where("user_id = 'u1'"), users, book, "inverse"), 5)
+    inv = R.top_expenses(expenses.where("user_id = 'u1'"), users, book, 5, "inverse")
     assert [r.id for r in inv.orderBy("rank").collect()] == ["e3", "e1", "e2", "e5", "e4"]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendlens.plans import jobs
+from spendlens.plans import jobs, reports
 from tests.compare import assert_same, duck
 
 CASES = [("dashboard_job", ["user_id"]), ("analysis_job", ["user_id"]), ("budget_alert_job", ["user_id"])]
@@ -22,3 +22,16 @@ def test_dashboard_writes_its_tables(spark, sf0001, tmp_path):
         assert spark.read.parquet(f"{out}/{name}.parquet").columns
     shares = spark.read.parquet(f"{out}/category_totals.parquet").groupBy("user_id").sum("share_pct").toPandas()
     assert ((shares["sum(share_pct)"] - 100).abs() < 1e-6).all()
+
+
+def test_chosen_users_get_the_rows_of_the_full_run(spark, sf0001):
+    for job in (jobs.dashboard_job, jobs.analysis_job):
+        full = job(spark, sf0001).collect()
+        one = full[0].user_id
+        assert job(spark, sf0001, user_ids=[one]).collect() == [full[0]]
+
+
+def test_date_range_reaches_the_scan(spark, sf0001, capsys):
+    reports.filter_date_range(spark, sf0001, "2024-02-01", "2024-02-29").explain()
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(date,2024-02-01)" in plan and "LessThanOrEqual(date,2024-02-29)" in plan

@@ -39,7 +39,7 @@ def test_daily_and_monthly_totals_agree(led):
 
 def test_histogram_counts_every_counted_expense(led):
     conv = convert_expenses(led.expenses.where(R.in_range()), led.users, led.rates)
-    hist = _map(R.amount_histogram(conv).groupBy("user_id").agg(F.sum("n").alias("n")), "user_id", "n")
+    hist = _map(R.amount_histogram(led.expenses.where(R.in_range()), led.users, led.rates).groupBy("user_id").agg(F.sum("n").alias("n")), "user_id", "n")
     counted = _map(conv.groupBy("user_id").count(), "user_id", "count")
     assert hist == counted
 
@@ -63,7 +63,7 @@ def test_other_users_rows_change_nothing(led, spark):
                                     "USD", "x") for i in range(40)],
                                   "id string, user_id string, date string, amount double, category string, "
                                   "description string, currency string, tags string")
-    a = R.top_expenses(convert_expenses(alone, led.users, led.rates)).collect()
-    b = R.top_expenses(convert_expenses(alone.unionByName(extra), led.users, led.rates)).where(
+    a = R.top_expenses(alone, led.users, led.rates).collect()
+    b = R.top_expenses(alone.unionByName(extra), led.users, led.rates).where(
         F.col("user_id") == one).collect()
     assert sorted(a) == sorted(b)
