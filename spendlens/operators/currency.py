@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import iso_date
 from spendlens.sources.rates import RateBook
 
 FX_MODES = ("standard", "inverse")
@@ -48,6 +49,31 @@ def convert_expenses(expenses: DataFrame, users: DataFrame, book: RateBook,
     return j.withColumn("amount_converted", converted).drop("r_exp", "r_user")
 
 
+def currency_effect(expenses: DataFrame, users: DataFrame, book: RateBook, daily: DataFrame) -> DataFrame:
+    """What each user's foreign-currency spending cost at the rates of its day, and what it costs at current rates.
+
+    ``daily`` holds ``(currency, day, rate)``; later dates use its last day.  An expense counts when it
+    has an amount and a real date, and both currencies have a current rate and one on that date.
+    Expenses are summed per user, currency and day before any join.
+    """
+    last = daily.agg(F.max("day")).first()[0]
+    sums = (expenses.select("user_id", F.col("currency").alias("expense_currency"), "amount",
+                            F.least(iso_date("date"), F.lit(last).cast("date")).alias("day"), iso_date("date").alias("date"))
+            .where(F.col("amount").isNotNull() & F.col("date").isNotNull())
+            .groupBy("user_id", "expense_currency", "day")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    foreign = sums.join(user_rates(users, book).drop("budget"), "user_id").where(
+        F.col("expense_currency") != F.col("user_currency"))
+    foreign = book.attach(foreign, "expense_currency", "r_exp").where(F.col("r_exp").isNotNull())
+    for currency, rate in (("expense_currency", "then_exp"), ("user_currency", "then_user")):
+        foreign = foreign.join(daily.select(F.col("currency").alias(currency), "day", F.col("rate").alias(rate)),
+                               [currency, "day"])
+    return foreign.groupBy("user_id", "expense_currency", "user_currency").agg(
+        F.sum("n").alias("n_expenses"), F.sum("amount").alias("amount"),
+        F.sum(F.col("amount") * F.col("then_user") / F.col("then_exp")).alias("cost_then"),
+        F.sum(F.col("amount") * F.col("r_user") / F.col("r_exp")).alias("cost_now"))
+
+
 def spend_by(expenses: DataFrame, users: DataFrame, book: RateBook,
              keys: dict[str, Column] | None = None, where: Column | None = None,
              fx: str = "standard", conditions: dict[str, Column] | None = None) -> DataFrame:

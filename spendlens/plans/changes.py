@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens import schemas
 from spendlens.functions.columns import iso_date, to_money
-from spendlens.operators import changes, validation
+from spendlens.operators import changes, forms, validation
 from spendlens.plans.fx_sql import FX_RATES_SQL
 from spendlens.session import run_dir
 from spendlens.sources.tables import LEDGER_TABLES, Ledger, create_tables, read_table, write_table
@@ -119,6 +119,28 @@ def ledger_ingest(spark: SparkSession, folder: str, out: str | None = None) -> D
     return accepted
 
 
+def settings_forms(spark: SparkSession, folder: str, templates: DataFrame, goals: DataFrame, names: DataFrame,
+                   out: str | None = None) -> DataFrame:
+    """Check new forms for recurring templates, goals and category names, and append the valid ones.
+
+    The forms carry ``form_id`` and the columns of their table but ``id``.  Writes the new
+    ``recurring_expenses``, ``financial_goals`` and ``custom_categories`` tables and the
+    ``rejected_forms``; returns the decision on every form.  Forms that come again append nothing.
+    """
+    led = Ledger(spark, folder)
+    out = out or run_dir(spark, "settings_forms")
+    decisions = []
+    for kind, new, name in (("template", templates, "recurring_expenses"), ("goal", goals, "financial_goals"),
+                            ("category", names, "custom_categories")):
+        judged = write_table(forms.judged_forms(kind, new, led.users, led.custom_categories), out, f"{kind}_forms")
+        write_table(forms.append_forms(led.table(name), judged), out, name)
+        decisions.append(judged.select("kind", "form_id", "user_id", (F.size("reasons") == 0).alias("accepted"),
+                                       "reasons", "new_id"))
+    decided = write_table(decisions[0].union(decisions[1]).union(decisions[2]), out, "form_decisions")
+    write_table(decided.where(~F.col("accepted")).drop("accepted", "new_id"), out, "rejected_forms")
+    return decided
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

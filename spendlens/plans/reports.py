@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import reports as R
-from spendlens.operators.currency import convert_expenses, spend_by
+from spendlens.operators.currency import convert_expenses, currency_effect, spend_by
 from spendlens.plans import DEFAULT_AS_OF
 from spendlens.plans.fx_sql import CONVERTED_SQL, DATED_SQL, FX_RATES_SQL
-from spendlens.sources.rates import RateBook, load_fx_rates
+from spendlens.sources.rates import RateBook, daily_rates, load_fx_rates
 from spendlens.sources.tables import Ledger
 
 EXPENSE_COLUMNS = ["id", "user_id", "date", "amount", "category", "description", "currency", "tags"]
@@ -39,6 +39,17 @@ def convert_currency_inverse(spark: SparkSession, folder: str) -> DataFrame:
     return convert_currency(spark, folder, fx="inverse")
 
 
+def currency_effect_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and foreign currency: spending at the exchange rates of the day and at current ones.
+
+    Only rates from stored snapshots are used, never the defaults.
+    """
+    led = Ledger(spark, folder)
+    effect = currency_effect(led.expenses, led.users, led.rates, daily_rates(led.rate_snapshots))
+    return effect.select("user_id", "expense_currency", "user_currency", "n_expenses", "amount", "cost_then",
+                         "cost_now")
+
+
 def category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Where each user's money went: converted total per category and its share of the user's total."""
     led = Ledger(spark, folder)
@@ -143,6 +154,23 @@ FROM expenses e JOIN users u ON u.id = e.user_id
 JOIN fx_rates re ON re.currency = e.currency JOIN fx_rates ru ON ru.currency = u.currency
 WHERE e.amount IS NOT NULL"""
 
+CURRENCY_EFFECT_JOB_SQL = f"""WITH {CONVERTED_SQL},
+docs AS (SELECT fetched_at, json_extract(payload, '$.rates') AS rates FROM rate_snapshots
+         WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.rates') = 'OBJECT'),
+named AS (SELECT fetched_at, k AS currency, json_extract(rates, '$."' || k || '"') AS v
+          FROM docs, unnest(json_keys(rates)) AS t(k)),
+past AS (SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, fetched_at, currency,
+                CAST(CAST(v AS VARCHAR) AS DOUBLE) AS rate
+         FROM named WHERE json_type(v) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'INTEGER')),
+wanted AS (SELECT currency, d FROM conv UNION SELECT user_currency, d FROM conv),
+then_rates AS (SELECT w.currency, w.d, arg_max(p.rate, p.fetched_at) AS rate
+               FROM wanted w JOIN past p ON p.currency = w.currency AND p.day <= w.d GROUP BY 1, 2)
+SELECT c.user_id, c.currency AS expense_currency, c.user_currency, count(*) AS n_expenses, sum(c.amount) AS amount,
+       sum(c.amount * u.rate / e.rate) AS cost_then, sum(c.amount_converted) AS cost_now
+FROM conv c JOIN then_rates e ON e.currency = c.currency AND e.d = c.d
+JOIN then_rates u ON u.currency = c.user_currency AND u.d = c.d
+WHERE c.currency <> c.user_currency GROUP BY 1, 2, 3"""
+
 CATEGORY_BREAKDOWN_SQL = f"""WITH {CONVERTED_SQL},
 t AS (SELECT user_id, user_currency AS currency, category, sum(amount_converted) AS total
       FROM conv WHERE category IS NOT NULL GROUP BY 1, 2, 3)

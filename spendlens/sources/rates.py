@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import warnings
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.constants import DEFAULT_RATES
@@ -15,6 +15,34 @@ log = logging.getLogger(__name__)
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+def usable_snapshots(snapshots: DataFrame) -> DataFrame:
+    """``(fetched_at, rates)`` of the snapshots whose payload is an object with a ``rates`` object."""
+    return (snapshots
+            .select("fetched_at", F.from_json("payload", "variant").alias("doc"))
+            .select("fetched_at",
+                    F.expr("schema_of_variant(doc)").alias("doc_type"),
+                    F.expr("try_variant_get(doc, '$.rates', 'map<string,variant>')").alias("rates"))
+            .where(F.col("doc_type").startswith("OBJECT") & F.col("rates").isNotNull())
+            .select("fetched_at", "rates"))
+
+
+def daily_rates(snapshots: DataFrame) -> DataFrame:
+    """``(currency, day, rate)``: each currency's rate on every UTC day since its first snapshot.
+
+    A day has the latest rate fetched by its end.  The days of all currencies run to
+    the day of the last usable snapshot, so the table grows with time, not with expenses.
+    """
+    members = usable_snapshots(snapshots).where(F.col("fetched_at").isNotNull()).select(
+        "fetched_at", F.explode(F.map_entries("rates")).alias("e")).where(_is_number(F.col("e.value")))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+    fetched = members.groupBy(F.col("e.key").alias("currency"), day.alias("day")).agg(
+        F.max_by(_as_double(F.col("e.value")), F.col("fetched_at")).alias("rate"))
+    last = usable_snapshots(snapshots).select(day.alias("day")).agg(F.max("day")).first()[0]
+    following = F.lead(F.date_sub("day", 1)).over(Window.partitionBy("currency").orderBy("day"))
+    return fetched.withColumn("until", F.coalesce(following, F.lit(last).cast("date"))).select(
+        "currency", F.explode(F.sequence("day", "until")).alias("day"), "rate")
+
+
 def load_fx_rates(snapshots: DataFrame) -> DataFrame:
     """``(currency, rate, fetched_at)`` from the latest usable snapshot, else the defaults.
 
@@ -24,13 +52,7 @@ def load_fx_rates(snapshots: DataFrame) -> DataFrame:
     The snapshot table stays small (one row per fetch), and the result has one
     row per currency of a single payload.
     """
-    parsed = (snapshots
-              .select("fetched_at", F.from_json("payload", "variant").alias("doc"))
-              .select("fetched_at",
-                      F.expr("schema_of_variant(doc)").alias("doc_type"),
-                      F.expr("try_variant_get(doc, '$.rates', 'map<string,variant>')").alias("rates"))
-              .where(F.col("doc_type").startswith("OBJECT") & F.col("rates").isNotNull()))
-    latest = parsed.agg(F.max_by(F.struct("fetched_at", "rates"), "fetched_at").alias("snap"))
+    latest = usable_snapshots(snapshots).agg(F.max_by(F.struct("fetched_at", "rates"), "fetched_at").alias("snap"))
     members = F.filter(F.map_entries(F.col("snap.rates")), lambda e: _is_number(e["value"]))
     found = F.transform(members, lambda e: F.struct(e["key"].alias("currency"),
                                                     _as_double(e["value"]).alias("rate"),

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators import accounts, budgets, categories, changes, goals, reports as R, tags, validation
-from spendlens.operators.currency import convert_expenses, spend_by
+from spendlens.operators.currency import convert_expenses, currency_effect, spend_by
 from spendlens.operators.forecast import calendar, future_days
-from spendlens.sources.rates import RateBook
+from spendlens.sources.rates import RateBook, daily_rates, load_fx_rates
 
 AS_OF = "2024-03-15 12:00:00"
 EXPENSES = "id string, user_id string, date string, amount double, category string, description string, " \
@@ -94,6 +94,23 @@ def test_histogram_and_top_expenses(ledger):
     assert [r.id for r in inv.orderBy("rank").collect()] == ["e3", "e1", "e2", "e5", "e4"]
 
 
+def test_currency_effect_uses_the_rate_of_the_day(spark):
+    # Made-up rates and expenses: the euro goes from 0.5 to 0.8 per dollar.
+    snapshots = spark.createDataFrame([
+        (dt.datetime(2024, 1, 2, 9), '{"rates": {"USD": 1, "EUR": 0.5}}'), (dt.datetime(2024, 1, 5), "broken"),
+        (dt.datetime(2024, 1, 4, 23), '{"rates": {"USD": 1, "EUR": 0.8, "GBP": "x"}}')],
+        "fetched_at timestamp, payload string")
+    users = spark.createDataFrame([("u", "EUR", None)], "id string, currency string, budget double")
+    days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04", "2030-01-01", "2024-1-3", None]
+    expenses = spark.createDataFrame([("u", d, 10.0, "USD") for d in days] + [("u", days[2], 10.0, "EUR")],
+                                     "user_id string, date string, amount double, currency string")
+    rows = currency_effect(expenses, users, RateBook(load_fx_rates(snapshots)), daily_rates(snapshots)).collect()
+    assert [tuple(r) for r in rows] == [("u", "USD", "EUR", 4, 40.0, 5 + 5 + 8 + 8, 32.0)]
+    none = snapshots.where("payload = 'broken'")
+    with pytest.warns(RuntimeWarning):
+        assert currency_effect(expenses, users, RateBook(load_fx_rates(none)), daily_rates(none)).count() == 0
+
+
 def test_bounds_and_date_range(ledger):
     _, expenses, _, _ = ledger
     b = R.date_bounds(expenses).where("user_id = 'u1'").first()

@@ -1,8 +1,13 @@
 """Page-refresh jobs agree with their DuckDB reference SQL."""
 
+import os
+
 import pytest
 
-from spendlens.plans import jobs, reports
+from spendlens.operators.validation import validate_goals, validate_recurring
+from spendlens.plans import changes, jobs, reports
+from spendlens.sources.tables import Ledger
+from spendlens.streaming import submissions
 from tests.compare import assert_same, duck
 
 CASES = [("dashboard_job", ["user_id"]), ("analysis_job", ["user_id"]), ("budget_alert_job", ["user_id"])]
@@ -35,3 +40,55 @@ def test_date_range_reaches_the_scan(spark, sf0001, capsys):
     reports.filter_date_range(spark, sf0001, "2024-02-01", "2024-02-29").explain()
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(date,2024-02-01)" in plan and "LessThanOrEqual(date,2024-02-29)" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_changed_accounts_equal_a_full_refresh_of_the_new_tables(spark, request, scale, tmp_path):
+    folder, out = request.getfixturevalue(scale), tmp_path / "changed"
+    rows = {r.user_id: r for r in jobs.changed_accounts_job(spark, folder, out=str(out)).collect()}
+    for name in ("rate_snapshots", "profile_updates", "expense_edits", "expense_submissions", "custom_categories"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), out / f"{name}.parquet")
+    full = {r.user_id: r for r in jobs.dashboard_job(spark, str(out)).collect()}
+    assert rows and len(rows) < Ledger(spark, folder).users.count()
+    for user, row in rows.items():
+        if row.n_expenses:
+            assert (row.currency, row.budget_progress is None) == (full[user].currency, full[user].budget_progress is None)
+            for c in ("total", "this_month", "avg_per_expense"):
+                assert row[c] == pytest.approx(full[user][c])
+        else:
+            assert user not in full and (row.total, row.this_month, row.avg_per_expense) == (0, 0, None)
+    accepted = duck(folder).execute(submissions.SUBMISSION_STREAM_INGEST_SQL).df()
+    again = Ledger(spark, str(out))
+    before = again.expenses.count()
+    edited = duck(folder).execute("SELECT count(*) FROM expenses WHERE id IN (SELECT expense_id FROM expense_edits "
+                                  "WHERE lower(action) = 'delete')").fetchone()[0]
+    assert before == Ledger(spark, folder).expenses.count() - edited + len(accepted)
+    # The same changes applied to the new tables leave them as they are.
+    jobs.changed_accounts_job(spark, str(out), out=str(tmp_path / "rerun"))
+    rerun = Ledger(spark, str(tmp_path / "rerun"))
+    assert rerun.expenses.exceptAll(again.expenses).count() == 0 and rerun.expenses.count() == before
+    assert rerun.users.exceptAll(again.users).count() == 0
+
+
+def test_settings_forms_are_checked_and_appended_once(spark, odd, tmp_path):
+    led = Ledger(spark, odd)
+    names = ("recurring_expenses", "financial_goals", "custom_categories")
+    forms = [led.table(n).withColumnRenamed("id", "form_id") for n in names]
+    out = tmp_path / "forms"
+    decided = changes.settings_forms(spark, odd, *forms, out=str(out)).collect()
+    failing = {("template", r.id): r.reasons for r in
+               validate_recurring(led.recurring_expenses, led.users, led.custom_categories).collect()}
+    failing |= {("goal", r.id): r.reasons for r in validate_goals(led.financial_goals, led.users).collect()}
+    assert len(decided) == sum(f.count() for f in forms)
+    for r in decided:
+        assert r.accepted == (not r.reasons) == (r.new_id is not None)
+        if r.kind != "category":
+            assert r.reasons == failing.get((r.kind, r.form_id), [])
+    assert len({r.new_id for r in decided if r.accepted}) == sum(r.accepted for r in decided)
+    for kind, name in zip(("template", "goal", "category"), names):
+        n = sum(r.accepted for r in decided if r.kind == kind)
+        assert Ledger(spark, str(out)).table(name).count() == led.table(name).count() + n
+    os.symlink(os.path.join(odd, "users.parquet"), out / "users.parquet")
+    changes.settings_forms(spark, str(out), *forms, out=str(tmp_path / "again"))
+    for name in names:
+        assert Ledger(spark, str(tmp_path / "again")).table(name).count() == Ledger(spark, str(out)).table(name).count()

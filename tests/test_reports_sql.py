@@ -9,6 +9,7 @@ CASES = [
     ("fx_rates_load", ["currency"]),
     ("convert_currency", ["id"]),
     ("convert_currency_inverse", ["id"]),
+    ("currency_effect_job", ["user_id", "expense_currency"]),
     ("category_breakdown", ["user_id", "category"]),
     ("total_spend", ["user_id"]),
     ("average_expense", ["user_id"]),
