@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import changes
 from spendlens.session import run_dir
 from spendlens.sources.backups import export_backups, restore_backups
-from spendlens.sources.exports import expenses_csv, write_csv_files, write_per_user
+from spendlens.sources.exports import csv_lines, expenses_csv, write_csv_files, write_per_user
 from spendlens.sources.tables import Ledger, write_table
 
 EXPENSE_COLUMNS = ["id", "user_id", "date", "amount", "category", "description", "currency", "tags"]
@@ -87,11 +87,14 @@ def backup_export(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 
 def csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Each user's expenses as one CSV text, also written as one file per user."""
-    expenses = Ledger(spark, folder).expenses
+    """Each user's expenses as one CSV text, also written as one file per user.
+
+    The lines are built once and stored; files and texts are made from them.
+    """
     out = out or run_dir(spark, "csv_export")
-    write_csv_files(expenses, f"{out}/files")
-    return write_table(expenses_csv(expenses), out, "csv")
+    lines = write_table(csv_lines(Ledger(spark, folder).expenses), out, "lines")
+    write_csv_files(lines, f"{out}/files")
+    return write_table(expenses_csv(lines), out, "csv")
 
 
 # ---------------------------------------------------------------------------

@@ -27,13 +27,13 @@ def csv_lines(expenses: DataFrame) -> DataFrame:
     return expenses.select("user_id", "id", F.concat_ws(",", *fields).alias("line"))
 
 
-def write_csv_files(expenses: DataFrame, path: str) -> None:
-    """Write one CSV file per user under ``path/user_id=<id>/``, header first, lines by id.
+def write_csv_files(lines: DataFrame, path: str) -> None:
+    """Write one CSV file per user of ``csv_lines`` under ``path/user_id=<id>/``, header first, lines by id.
 
     Lines are sorted within one task per user and streamed to the file, so no
     single value ever holds a whole account's export.
     """
-    lines = csv_lines(expenses).where(F.col("user_id").isNotNull()).select(
+    lines = lines.where(F.col("user_id").isNotNull()).select(
         "user_id", F.lit(1).alias("k"), "id", F.col("line").alias("value"))
     headers = lines.select("user_id").distinct().select(
         "user_id", F.lit(0).alias("k"), F.lit(None).cast("string").alias("id"), F.lit(CSV_HEADER).alias("value"))
@@ -41,14 +41,14 @@ def write_csv_files(expenses: DataFrame, path: str) -> None:
      .select("user_id", "value").write.mode("errorifexists").partitionBy("user_id").text(path))
 
 
-def expenses_csv(expenses: DataFrame) -> DataFrame:
-    """``(user_id, n_rows, csv)``: per user the CSV text of their expenses, in ascending id order.
+def expenses_csv(lines: DataFrame) -> DataFrame:
+    """``(user_id, n_rows, csv)``: per user the CSV text of their ``csv_lines``, in ascending id order.
 
     Amounts are written with exactly two decimals, rounded half up; every line
     ends with a line feed.  The text of one user is one value; ``write_csv_files``
     writes the same files without building it.
     """
-    lines = csv_lines(expenses).withColumn("line", F.concat("line", F.lit("\n")))
+    lines = lines.withColumn("line", F.concat("line", F.lit("\n")))
     grouped = lines.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "line"))), lambda x: x["line"]), "")

@@ -9,7 +9,7 @@ import pytest
 
 from spendlens.plans import backups
 from spendlens.sources.backups import export_backups, restore_backups
-from spendlens.sources.exports import expenses_csv
+from spendlens.sources.exports import csv_lines, expenses_csv
 from spendlens.sources.tables import Ledger
 
 EXPENSE_COLUMNS = ["id", "user_id", "date", "amount", "category", "description", "currency", "tags"]
@@ -87,7 +87,7 @@ def test_restore_handles_odd_files(spark):
 
 def test_csv_export_reads_back_as_the_stored_rows(spark, odd):
     led = Ledger(spark, odd)
-    out = expenses_csv(led.expenses).toPandas()
+    out = expenses_csv(csv_lines(led.expenses)).toPandas()
     stored = led.expenses.toPandas()
     assert out.n_rows.sum() == len(stored)
     for user_id, n_rows, text in out.itertuples(index=False, name=None):
