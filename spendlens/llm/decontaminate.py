@@ -123,6 +123,17 @@ class Matcher:
         found = words_of([encoded(text, lower=True)], ALNUM)
         return [found.word(i) for i in range(len(found.starts))]
 
+    def values(self) -> tuple[dict, dict]:
+        """The index as built-in and numpy values, from which of() makes it again."""
+        return {k: v for k, v in vars(self).items() if k != "automaton"}, vars(self.automaton)
+
+    @classmethod
+    def of(cls, values: tuple[dict, dict]) -> Matcher:
+        matcher, automaton = cls.__new__(cls), SuffixAutomaton.__new__(SuffixAutomaton)
+        vars(automaton).update(values[1])
+        vars(matcher).update(values[0], automaton=automaton)
+        return matcher
+
     def stretches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
         """Ranges of words, each within one text, outside which no window can lie."""
         if not self.shortest or not len(hashes):
@@ -165,7 +176,7 @@ class Matcher:
 
 def matcher(items: DataFrame, window: int = WINDOW) -> Matcher:
     """Indexes test items (item_id, text). Null and empty texts match nothing."""
-    size = F.sum(F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1)
+    size = F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++")))
     if (items.agg(size).first()[0] or 0) > MOST_ITEM_WORDS:
         raise ValueError(f"more than {MOST_ITEM_WORDS} words of test items: match them in parts")
     rows = items.where("text IS NOT NULL").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
@@ -180,14 +191,16 @@ def contamination(text: Column, index: Matcher) -> Column:
     words and what stands between them. rest is null where nothing was found. A null text has no
     words. Words are runs of letters and digits; A-Z and a-z are the same.
     """
-    sent = SparkSession.getActiveSession().sparkContext.broadcast(index)
+    # Plain values can be read by executors that don't have this package installed.
+    sent = SparkSession.getActiveSession().sparkContext.broadcast(index.values())
 
     @F.pandas_udf("n_words long, n_hit long, longest long, items array<string>, rest string")
     def match(texts: pd.Series) -> pd.DataFrame:
+        index = Matcher.of(sent.value)
         data = [encoded(t) for t in texts]
         rows = []
         for piece in pieces(data):
-            for text, (n_words, n_hit, longest, items, spans) in zip(data[piece], sent.value.results(data[piece])):
+            for text, (n_words, n_hit, longest, items, spans) in zip(data[piece], index.results(data[piece])):
                 rest = None
                 if spans:
                     borders = [0, *(x for span in spans for x in span), len(text)]

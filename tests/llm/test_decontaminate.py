@@ -1,10 +1,13 @@
 """Benchmark matching against a brute-force search for windows."""
 
+import pickle
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from spendlens.llm import decontaminate
 from spendlens.llm.decontaminate import contamination, decontaminated, is_contaminated, matcher
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -58,3 +61,16 @@ def test_empty_tables(spark):
         "m.*", is_contaminated(F.col("m")).alias("bad")).first()
     assert (row.n_words, row.n_hit, row.bad) == (3, 0, False)
     assert decontaminated(docs.limit(0), none).count() == 0
+
+
+def test_index_is_sent_without_classes_of_this_package(spark):
+    items = spark.createDataFrame([("q", "one two three")], "item_id string, text string")
+    assert b"spendlens" not in pickle.dumps(matcher(items).values())
+
+
+def test_words_apart_by_anything_count_towards_the_size_limit(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MOST_ITEM_WORDS", 3)
+    say = lambda text: spark.createDataFrame([("q", text)], "item_id string, text string")
+    matcher(say("One\nZwölf - three"))
+    with pytest.raises(ValueError):
+        matcher(say("One\nZwölf-three_4"))
