@@ -6,7 +6,9 @@ through others, forms one group.
 
 Candidates: with `distance` bits allowed and the 64 bits cut into 2 * distance blocks, at least
 `distance` whole blocks of a linked pair are equal. So distinct fingerprints are gathered once for
-each choice of `distance` blocks (20 choices of 32 bits for a distance of 3). Within such a bucket, a
+each choice of `distance` blocks (20 choices of 32 bits for a distance of 3). Many slightly different
+copies of one text can crowd a bucket. The fingerprints of crowded buckets are gathered by blocks half
+as long instead (220 choices of 46 bits or more), so that at most 2 ** 18 of them can meet. Within a bucket, a
 table of Hamming distances to fixed pivot fingerprints is made once; by the triangle inequality two
 fingerprints whose distances to any pivot differ by more than `distance` can't be linked. The exact
 distance decides on the pairs left.
@@ -30,6 +32,8 @@ from spendlens.llm.words import encoded, mixed
 SHINGLE, DISTANCE, SEED = 3, 3, 42
 #: Reference fingerprints, spread by a fixed mixing function.
 PIVOTS = mixed(np.arange(1, 17, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+#: Fingerprints from which on a bucket is divided.
+CROWDED = 10_000
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -77,14 +81,32 @@ def linked(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return links
 
 
-def block_masks(distance: int) -> list[int]:
-    """Bit masks of which at least one covers only equal bits of any pair within the distance."""
-    borders = np.linspace(0, 64, 2 * distance + 1).astype(int)
-    blocks = [(1 << int(b)) - (1 << int(a)) for a, b in zip(borders, borders[1:])]
-    masks = [sum(chosen) for chosen in combinations(blocks, distance)] or [(1 << 64) - 1]
+def block_masks(distance: int, blocks: int) -> list[int]:
+    """Bit masks of all but `distance` blocks. At least one covers only equal bits of any pair within the distance."""
+    borders = np.linspace(0, 64, max(1, blocks) + 1).astype(int)
+    parts = [(1 << int(b)) - (1 << int(a)) for a, b in zip(borders, borders[1:])]
+    masks = [sum(chosen) for chosen in combinations(parts, len(parts) - distance)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def _keyed(classes: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint under its bits below every mask."""
+    keys = F.transform(F.array(*map(F.lit, masks)), lambda m: F.struct(
+        m.alias("mask"), F.col("fingerprint").bitwiseAND(m).alias("bits")))
+    return classes.select("node", "fingerprint", F.explode(keys).alias("key"))
+
+
+def buckets(classes: DataFrame, distance: int, crowded: int) -> DataFrame:
+    """Arrays of (node, fingerprint) such that any two fingerprints within the distance meet in one of them."""
+    keyed = _keyed(classes, block_masks(distance, 2 * distance))
+    full = stored(keyed.groupBy("key").count().where(F.col("count") > crowded).select("key"), "crowded")
+    near = keyed.join(full, "key", "left_semi").select("node", "fingerprint").distinct()
+    finer = _keyed(near, block_masks(distance, 4 * distance))
+    gathered = keyed.join(full, "key", "left_anti").unionByName(finer).groupBy("key").agg(
+        F.collect_list(F.struct("node", "fingerprint")).alias("bucket"))
+    return gathered.where(F.size("bucket") > 1).select("bucket")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: node, component.
 
@@ -108,7 +130,9 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE, crowded: int = CROWDED
+) -> DataFrame:
     """Groups documents (doc_id, text): doc_id, fingerprint (long), component_id.
 
     component_id is the smallest doc_id of the group. Null and empty texts form one group like any
@@ -116,27 +140,19 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     and have a null component_id unless others share their fingerprint.
     """
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    keys = F.array(*(
-        F.struct(F.lit(i).alias("i"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
-        for i, mask in enumerate(block_masks(distance))
-    ))
+    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
-    def links(buckets: pd.Series) -> pd.Series:
+    def links(met: pd.Series) -> pd.Series:
         def of(bucket: np.ndarray) -> list[dict]:
             nodes = [x["node"] for x in bucket]
             found = linked(np.array([x["fingerprint"] for x in bucket], np.int64).view(np.uint64), distance)
             return [{"a": nodes[x], "b": nodes[y]} for x, y in found]
 
-        return buckets.map(of)
+        return met.map(of)
 
-    buckets = (
-        classes.where("node IS NOT NULL").select("node", "fingerprint", F.explode(keys).alias("key"))
-        .groupBy("key").agg(F.collect_list(F.struct("node", "fingerprint")).alias("bucket"))
-        .where(F.size("bucket") > 1)
-    )
-    groups = components(buckets.select(F.explode(links("bucket")).alias("x")).select("x.a", "x.b"))
+    found = buckets(classes.where("node IS NOT NULL"), distance, crowded)
+    groups = components(found.select(F.explode(links("bucket")).alias("x")).select("x.a", "x.b"))
     named = classes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )

@@ -5,7 +5,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
-from spendlens.llm.simhash import components, fingerprint, near_duplicates, one_of_each
+from spendlens.llm.simhash import block_masks, components, fingerprint, near_duplicates, one_of_each
 
 
 def plain(text, shingle=3):
@@ -47,9 +47,21 @@ def test_groups_match_all_pairs(spark):
     assert {i: r.fingerprint for i, r in got.items()} == prints
     expected = grouped(prints, 3)
     assert {i: r.component_id for i, r in got.items()} == expected
+    divided = near_duplicates(docs, crowded=2).collect()
+    assert {r.doc_id: r.component_id for r in divided} == expected
     assert {r.doc_id for r in one_of_each(docs).collect()} == set(expected.values())
 
 
+def test_close_pairs_agree_under_some_mask():
+    rng = random.Random(5)
+    for distance, blocks, bits in [(0, 0, 64), (1, 2, 32), (3, 6, 31), (3, 12, 46)]:
+        masks = block_masks(distance, blocks)
+        assert min((m & (2**64 - 1)).bit_count() for m in masks) >= bits
+        for _ in range(200):
+            changed = sum(1 << b for b in rng.sample(range(64), distance))
+            assert any(changed & m == 0 for m in masks)
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 0) for i in range(1, 61)}
