@@ -1,8 +1,8 @@
 """Words, hashes and word windows of many texts at once, as numpy arrays over one byte buffer.
 
 Both word rules work on UTF-8 bytes: every byte of a non-ASCII character is 0x80 or more, so a
-character class over ASCII is a 256-entry byte table. Texts are handled in pieces of about
-a megabyte, so memory stays flat however many rows an Arrow batch holds; one text is never cut.
+character class over ASCII is a 256-entry byte table. Texts are handled in pieces of a quarter
+of a megabyte, so memory stays flat however many rows an Arrow batch holds; one text is never cut.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-PIECE_BYTES = 1 << 20
+#: Just under a power of two, so that the tables of powers() need not be twice as long.
+PIECE_BYTES = 250_000
 
 _BYTE = np.arange(256)
 #: Digits, lower-case ASCII letters and everything outside ASCII.
