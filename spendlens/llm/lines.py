@@ -4,6 +4,7 @@ Lines are parsed by a tree of fixed depth, as log lines are: first by their numb
 their leading tokens. Tokens with digits are variable fields and count as equal. Within a leaf of the
 tree, a line recurs if all its tokens but the variable ones are the same in enough documents, or if it
 keeps to what most lines of the leaf have in common, so that names and other words can vary too.
+Lines that are the same word for word recur from the second document on.
 
 The first line of each template stays, by doc_id and place; nothing that the corpus says only once is
 lost. Only hashes and line numbers travel, not the lines. All steps are DataFrame expressions.
@@ -18,7 +19,7 @@ from spendlens.llm.tables import stored, table
 
 FIELD = "<*>"
 LEADING = 3
-#: Documents in which a template must stand to be dropped.
+#: Documents in which a template with variable fields must stand to be dropped.
 RECURRING = 3
 #: Stretches that a line is cut into, and the share of them that must be as in most lines of its leaf.
 STRETCHES, SIMILAR = 8, 0.75
@@ -27,9 +28,9 @@ SALTS = 16
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (number from 0), and hashes of its leaf, its template, and up to eight stretches of it.
+    """doc_id, line (number from 0), and hashes of its leaf, its template, its text, and up to eight stretches of it.
 
-    Variable fields are masked in templates. Where most tokens are variable, the line stands for itself.
+    The text's hash is null where the template has no variable fields and so is the text. Variable fields are masked in templates. Where most tokens are variable, the line stands for itself.
     Blank lines are left out.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -40,14 +41,15 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     tokens = count(F.col("masked"), " ") + 1
     fixed = 2 * count(F.col("masked"), FIELD) / len(FIELD) <= tokens
     template = F.when(fixed, F.col("masked")).otherwise(F.col("text"))
-    lines = lines.select("doc_id", "line", tokens.alias("tokens"), template.alias("template"))
+    lines = lines.select("doc_id", "line", tokens.alias("tokens"), template.alias("template"),
+                         F.when(template != F.col("text"), F.xxhash64("text")).alias("text"))
     border = lambda i, n: (i * n / F.least(n, F.lit(STRETCHES))).cast("int")
     stretch = lambda words, i: F.slice(words, border(i, F.size(words)) + 1, border(i + 1, F.size(words)) - border(i, F.size(words)))
     # As the variable of a lambda, the template is split once and not again for every stretch.
     stretches = F.transform(F.array(F.split("template", " ")), lambda words: F.transform(
         F.sequence(F.lit(0), F.least(F.size(words), F.lit(STRETCHES)) - 1), lambda i: F.hash(stretch(words, i)).bitwiseAND(F.lit(0x7FFF)).cast("short")))
     leaf = F.xxhash64("tokens", F.substring_index("template", " ", LEADING))
-    return lines.select("doc_id", "line", leaf.alias("leaf"), F.xxhash64("template").alias("template"),
+    return lines.select("doc_id", "line", leaf.alias("leaf"), F.xxhash64("template").alias("template"), "text",
                         stretches[0].alias("stretches"))
 
 
@@ -57,11 +59,11 @@ def _found(lines: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return lines.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(keys, [*on, "salt"])
 
 
-def _later(lines: DataFrame, key: str, recurring: int) -> DataFrame:
-    """doc_id and line of all but the first line of every key found in enough documents."""
+def _later(lines: DataFrame, key: str, recurs: Column) -> DataFrame:
+    """doc_id and line of all but the first line of every key whose lines, taken together, recur."""
     place = F.struct("doc_id", "line")
-    first = lines.groupBy(key).agg(F.count_distinct("doc_id").alias("n"), F.min(place).alias("first"))
-    found = _found(lines.select("doc_id", "line", key), first.where(F.col("n") >= recurring), [key])
+    first = lines.groupBy(key).agg(recurs.alias("recurs"), F.min(place).alias("first")).where("recurs").drop("recurs")
+    found = _found(lines.select("doc_id", "line", key), first, [key])
     return found.where(place > F.col("first")).select("doc_id", "line")
 
 
@@ -93,12 +95,16 @@ def _without(text: Column, dropped: Column) -> Column:
 def without_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
     """The documents without recurring lines, in the columns they came with.
 
+    Equal lines recur if they stand in two documents, templates with variable fields in `recurring`.
     Documents of which nothing but blank lines is left are dropped; all they said stands in earlier ones.
     Null and blank texts stay as they are, as do documents without doc_id. Rows that repeat a doc_id
     count as one document.
     """
     lines = stored(parsed_lines(docs.where("doc_id IS NOT NULL")), "lines")
-    later = _later(lines, "template", recurring).union(_later(_similar(lines, recurring), "leaf", recurring))
+    copied, enough = F.min("doc_id") < F.max("doc_id"), F.count_distinct("doc_id") >= recurring
+    later = _later(lines.withColumn("text", F.coalesce("text", "template")), "text", copied)
+    later = later.union(_later(lines.where("text IS NOT NULL"), "template", enough))
+    later = later.union(_later(_similar(lines, recurring), "leaf", enough))
     dropped = later.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("dropped lines"))
     text = F.when(F.col("dropped lines").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("dropped lines")))
     left = docs.join(dropped, "doc_id", "left").withColumn("text", text)

@@ -19,10 +19,20 @@ def test_drops_templates_but_for_the_first(spark):
         assert got[i] == f"own {'abc'[i % 3] * (i + 1)}\n\nend {'z' * i}"
 
 
+def test_equal_lines_recur_from_the_second_document_on(spark):
+    line = "the same long line of words, on 2024-01-02"
+    got = cleaned(spark, [f"a\n{line}", f"b\n{line}", "c\nthe same long line of words, on 2024-01-03", "twice\ntwice"])
+    assert got == {0: f"a\n{line}", 1: "b", 2: "c", 3: "twice\ntwice"}
+    got = cleaned(spark, [f"a\n{line}", f"b\n{line}", "c\nno date here"])
+    assert got == {0: f"a\n{line}", 1: "b", 2: "c\nno date here"}
+    dated = ["seen on 2024-01-02", "seen on 2024-01-03"]
+    assert cleaned(spark, dated) == dict(enumerate(dated))
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \n\n", "1 2 3", "4 5 6", "7 8 9", "same", "same", "copy\ncopy", "copy", "copy\nnew", "x" * 200_000 + "1"]
     got = cleaned(spark, texts)
-    assert got == {i: t for i, t in enumerate(texts) if i not in (9,)} | {8: "copy", 10: "new"}
+    assert got == {i: t for i, t in enumerate(texts) if i not in (7, 9)} | {8: "copy", 10: "new"}
     assert cleaned(spark, []) == {}
 
 
