@@ -21,17 +21,20 @@ FIELD = "<*>"
 LEADING = 3
 #: Documents in which a template with variable fields must stand to be dropped.
 RECURRING = 3
-#: Stretches that a line is cut into, and the share of them that must be as in most lines of its leaf.
+#: Stretches that a line is cut into after its leading tokens, and the share of them that must be as in most lines of its leaf.
 STRETCHES, SIMILAR = 8, 0.75
+#: Words after the leading tokens that must be the same before another one counts as variable.
+FIXED = 5
 #: Tasks that the lines of one template are spread over.
 SALTS = 16
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (number from 0), and hashes of its leaf, its template, its text, and up to eight stretches of it.
+    """doc_id, line (number from 0), and hashes of its leaf, its template, its text, and up to eight stretches
+    of what follows its leading tokens.
 
     The text's hash is null where the template has no variable fields and so is the text. Variable fields are masked in templates. Where most tokens are variable, the line stands for itself.
-    Blank lines are left out.
+    Lines with too few fixed words for another to be variable have no stretches. Blank lines are left out.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.withColumn("text", F.trim("text")).where("text != ''")
@@ -45,9 +48,13 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
                          F.when(template != F.col("text"), F.xxhash64("text")).alias("text"))
     border = lambda i, n: (i * n / F.least(n, F.lit(STRETCHES))).cast("int")
     stretch = lambda words, i: F.slice(words, border(i, F.size(words)) + 1, border(i + 1, F.size(words)) - border(i, F.size(words)))
+    hashed = lambda words: F.transform(
+        F.sequence(F.lit(0), F.least(F.size(words), F.lit(STRETCHES)) - 1),
+        lambda i: F.hash(stretch(words, i)).bitwiseAND(F.lit(0x7FFF)).cast("short"))
+    enough = lambda words: F.size(F.array_remove(words, FIELD)) - F.floor(F.size(words) * (1 - SIMILAR)) >= FIXED
+    rest = F.slice(F.split("template", " "), F.lit(LEADING + 1), F.col("tokens"))
     # As the variable of a lambda, the template is split once and not again for every stretch.
-    stretches = F.transform(F.array(F.split("template", " ")), lambda words: F.transform(
-        F.sequence(F.lit(0), F.least(F.size(words), F.lit(STRETCHES)) - 1), lambda i: F.hash(stretch(words, i)).bitwiseAND(F.lit(0x7FFF)).cast("short")))
+    stretches = F.transform(F.array(rest), lambda words: F.when(enough(words), hashed(words)))
     leaf = F.xxhash64("tokens", F.substring_index("template", " ", LEADING))
     return lines.select("doc_id", "line", leaf.alias("leaf"), F.xxhash64("template").alias("template"), "text",
                         stretches[0].alias("stretches"))

@@ -29,6 +29,11 @@ def test_equal_lines_recur_from_the_second_document_on(spark):
     assert cleaned(spark, dated) == dict(enumerate(dated))
 
 
+def test_lines_with_few_fixed_words_are_no_template(spark):
+    own = [f"We saw the {x}\nThey went to the old {x}\non the way <{i}> <{i}> <{i}> <{i}> {x}" for i, x in enumerate(["cat", "dog", "sea", "sun"])]
+    assert cleaned(spark, own) == dict(enumerate(own))
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \n\n", "1 2 3", "4 5 6", "7 8 9", "same", "same", "copy\ncopy", "copy", "copy\nnew", "x" * 200_000 + "1"]
     got = cleaned(spark, texts)
