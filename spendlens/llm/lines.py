@@ -3,7 +3,7 @@
 Lines are parsed by a tree of fixed depth, as log lines are: first by their number of tokens, then by
 their leading tokens. Tokens with digits are variable fields and count as equal. Within a leaf of the
 tree, a line recurs if all its tokens but the variable ones are the same in enough documents, or if it
-keeps to what most lines of the leaf have in common, so that names and other words can vary too.
+differs from enough others in the same few places only, so that names and other words can vary too.
 Lines that are the same word for word recur from the second document on.
 
 The first line of each template stays, by doc_id and place; nothing that the corpus says only once is
@@ -12,6 +12,8 @@ lost. Only hashes and line numbers travel, not the lines. All steps are DataFram
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ FIELD = "<*>"
 LEADING = 3
 #: Documents in which a template with variable fields must stand to be dropped.
 RECURRING = 3
-#: Stretches that a line is cut into after its leading tokens, and the share of them that must be as in most lines of its leaf.
+#: Stretches that a line is cut into after its leading tokens, and the share of them that lines of a template have in common.
 STRETCHES, SIMILAR = 8, 0.75
 #: Words after the leading tokens that must be the same before another one counts as variable.
 FIXED = 5
@@ -75,17 +77,27 @@ def _later(lines: DataFrame, key: str, recurs: Column) -> DataFrame:
 
 
 def _similar(lines: DataFrame, recurring: int) -> DataFrame:
-    """Rarer lines (doc_id, line, leaf) that have most stretches in common with the other lines of their leaf."""
-    kinds = lines.groupBy("leaf", "template").agg(F.first("stretches").alias("stretches"), F.count("*").alias("n"))
-    mixed = kinds.groupBy("leaf").agg(F.count("*").alias("kinds"), F.sum("n").alias("lines"))
-    mixed = mixed.where((F.col("kinds") > 1) & (F.col("lines") >= recurring)).select("leaf")
-    parts = kinds.join(mixed, "leaf").select("leaf", "template", "n", F.posexplode("stretches").alias("at", "part"))
-    common = parts.groupBy("leaf", "at", "part").agg(F.sum("n").alias("n")).groupBy("leaf", "at").agg(
-        F.max_by("part", F.struct("n", "part")).alias("common"))
-    alike = parts.where(F.col("n") < recurring).join(common, ["leaf", "at"]).groupBy("leaf", "template").agg(
-        F.avg((F.col("part") == F.col("common")).cast("int")).alias("share"))
-    alike = alike.where(F.col("share") >= SIMILAR).select("leaf", "template")
-    return _found(lines.select("doc_id", "line", "leaf", "template"), alike, ["leaf", "template"])
+    """doc_id, line and group of lines that are the same as others of their leaf but for a few stretches.
+
+    A group has the same stretches open and all others equal, so a leaf can hold many. It counts if its
+    different wordings first stand in enough documents; copies of one wording say nothing about what
+    varies. Of several groups, a line belongs to the one found in most documents.
+    """
+    lines = lines.where("stretches IS NOT NULL")
+    leaves = lines.groupBy("leaf").agg((F.min("template") < F.max("template")).alias("mixed")).where("mixed").select("leaf")
+    lines = stored(_found(lines, leaves, ["leaf"]).drop("salt"), "alike")
+    wordings = lines.groupBy("leaf", "template", F.coalesce("text", "template").alias("text")).agg(
+        F.min("doc_id").alias("doc_id"), F.first("stretches").alias("stretches"))
+    choices = {n: [list(c) for c in combinations(range(n), int(n * (1 - SIMILAR)))] for n in range(FIXED + 1, STRETCHES + 1)}
+    opened = F.coalesce(*(F.when(F.size("stretches") == n, F.lit(c)) for n, c in choices.items()))
+    fixed = F.transform("stretches", lambda part, i: F.when(~F.array_contains("open", i), part))
+    groups = wordings.withColumn("open", F.explode(opened)).select(
+        "doc_id", "leaf", "template", F.xxhash64("leaf", "open", fixed).alias("group"))
+    common = groups.groupBy("group").agg(
+        F.count_distinct("doc_id").alias("n"), (F.min("template") < F.max("template")).alias("varied"))
+    common = common.where(F.col("varied") & (F.col("n") >= recurring)).select("group", "n")
+    own = _found(groups, common, ["group"]).groupBy("leaf", "template").agg(F.max(F.struct("n", "group")).group.alias("group"))
+    return _found(lines.select("doc_id", "line", "leaf", "template"), own, ["leaf", "template"]).select("doc_id", "line", "group")
 
 
 def _without(text: Column, dropped: Column) -> Column:
@@ -111,7 +123,7 @@ def without_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> Data
     copied, enough = F.min("doc_id") < F.max("doc_id"), F.count_distinct("doc_id") >= recurring
     later = _later(lines.withColumn("text", F.coalesce("text", "template")), "text", copied)
     later = later.union(_later(lines.where("text IS NOT NULL"), "template", enough))
-    later = later.union(_later(_similar(lines, recurring), "leaf", enough))
+    later = later.union(_later(_similar(lines, recurring), "group", F.lit(True)))
     dropped = later.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("dropped lines"))
     text = F.when(F.col("dropped lines").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("dropped lines")))
     left = docs.join(dropped, "doc_id", "left").withColumn("text", text)

@@ -34,6 +34,13 @@ def test_lines_with_few_fixed_words_are_no_template(spark):
     assert cleaned(spark, own) == dict(enumerate(own))
 
 
+def test_templates_beside_each_other_in_a_leaf(spark):
+    names = ["Ann", "Bob", "Cy", "Dee"]
+    ways = ["Nice to see you here again my dear friend {}", "Nice to see {} has won one of our prizes", "Nice to see that all is well with us today"]
+    texts = [f"{'abcd'[i]}\n" + "\n".join(w.format(x) for w in ways) for i, x in enumerate(names)] + [ways[2]] * 5
+    assert cleaned(spark, texts) == {0: texts[0], 1: "b", 2: "c", 3: "d"}
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \n\n", "1 2 3", "4 5 6", "7 8 9", "same", "same", "copy\ncopy", "copy", "copy\nnew", "x" * 200_000 + "1"]
     got = cleaned(spark, texts)
