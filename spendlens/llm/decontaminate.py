@@ -9,16 +9,18 @@ Most of a corpus shares no three words in a row with any item, so only stretches
 neighbours are neighbours in some item are put through the automaton. That test runs on word hashes
 for megabytes of text at once and never hides a hit; the automaton compares the words themselves.
 
-The automaton is broadcast. It holds test items, not corpus data, and its size is checked.
+The automaton is broadcast. Large test sets are divided among several of bounded size. Each reads all
+texts, one after the other, and a text's hits are put together before they are counted.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from spendlens.llm.tables import table
 from spendlens.llm.words import ALNUM, encoded, pieces, words_of
 
 WINDOW = 13
-#: About half a gigabyte of automaton. Larger test sets go in parts, one run for each.
+#: About half a gigabyte of automaton. Larger test sets are divided among several.
 MOST_ITEM_WORDS = 1_000_000
 
 
@@ -108,21 +110,15 @@ class SuffixAutomaton:
 class Matcher:
     """The automaton, with the item words and word pairs that decide which stretches it reads."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int) -> None:
-        split = [(name, self._words(text)) for name, text in items]
-        self.automaton = SuffixAutomaton(split, window)
+    def __init__(self, items: list[tuple[str, list[bytes]]], window: int) -> None:
+        self.automaton = SuffixAutomaton(items, window)
         self.shortest = self.automaton.sizes[0] if self.automaton.sizes else 0
-        lists = [words_of([b" ".join(words)], ALNUM).hashes() for _, words in split]
+        lists = [words_of([b" ".join(words)], ALNUM).hashes() for _, words in items]
         self.vocabulary = np.unique(np.concatenate([*lists, np.empty(0, np.uint64)]))
         ids = [np.searchsorted(self.vocabulary, x) for x in lists]
         pairs = [x[:-1] * len(self.vocabulary) + x[1:] for x in ids]
         self.pairs = np.unique(np.concatenate([*pairs, np.empty(0, np.int64)]))
 
-    @staticmethod
-    def _words(text: str) -> list[bytes]:
-        found = words_of([encoded(text, lower=True)], ALNUM)
-        return [found.word(i) for i in range(len(found.starts))]
-
     def values(self) -> tuple[dict, dict]:
         """The index as built-in and numpy values, from which of() makes it again."""
         return {k: v for k, v in vars(self).items() if k != "automaton"}, vars(self.automaton)
@@ -154,36 +150,68 @@ class Matcher:
             if known[cuts[k]]:
                 yield int(cuts[k]), int(cuts[k + 1])
 
-    def results(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, list[str], list[list[int]]]]:
-        """For each text: words, hit words, longest hit stretch, items, and hit byte ranges."""
-        words = words_of([t.lower() for t in texts], ALNUM)
-        hit = np.zeros(len(words.starts) + 1, np.int8)
-        items: dict[int, set[str]] = defaultdict(set)
-        for start, end in self.stretches(words.hashes(), words.first):
+
+class Hits:
+    """Some texts, with the words and items that one matcher after the other finds in them."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        self.words = words_of([t.lower() for t in texts], ALNUM)
+        self.lengths = [len(t) for t in texts]
+        self.hit = np.zeros(len(self.words.starts) + 1, np.int8)
+        self.items: dict[int, set[str]] = defaultdict(set)
+
+    def add(self, index: Matcher) -> None:
+        words = self.words
+        for start, end in index.stretches(words.hashes(), words.first):
             text = int(np.searchsorted(words.first, start, "right")) - 1
-            for a, b, found in self.automaton.hits([words.word(i) for i in range(start, end)]):
-                hit[start + a : start + b] = 1
-                items[text] |= found
+            for a, b, found in index.automaton.hits([words.word(i) for i in range(start, end)]):
+                self.hit[start + a : start + b] = 1
+                self.items[text] |= found
+
+    def results(self) -> Iterator[tuple[int, int, int, list[str], list[list[int]]]]:
+        """For each text: words, hit words, longest hit stretch, items, and hit byte ranges."""
+        words, hit, items = self.words, self.hit, self.items
         offset = 0
-        for k, text in enumerate(texts):
+        for k, length in enumerate(self.lengths):
             a, b = int(words.first[k]), int(words.first[k + 1])
             edges = np.flatnonzero(np.diff(hit[a:b], prepend=0, append=0)) if k in items else np.empty(0, int)
             starts, ends = edges[::2] + a, edges[1::2] + a
             spans = [[int(words.starts[x]) - offset, int(words.ends[y - 1]) - offset] for x, y in zip(starts, ends)]
             yield b - a, int(hit[a:b].sum()), int(max(ends - starts, default=0)), sorted(items.get(k, ())), spans
-            offset += len(text) + 1
+            offset += length + 1
 
 
-def matcher(items: DataFrame, window: int = WINDOW) -> Matcher:
-    """Indexes test items (item_id, text). Null and empty texts match nothing."""
-    size = F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++")))
-    if (items.agg(size).first()[0] or 0) > MOST_ITEM_WORDS:
-        raise ValueError(f"more than {MOST_ITEM_WORDS} words of test items: match them in parts")
+def _parts(items: Iterable[tuple[str, str]], window: int, most: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """Items as words, in parts of at most `most` words. Longer items are cut so that no window is lost."""
+    most = max(most, window)
+    part, size = [], 0
+    for name, text in items:
+        found = words_of([encoded(text, lower=True)], ALNUM)
+        n = len(found.starts)
+        for start in range(0, n - window + 1, most - window + 1) if n > most else [0]:
+            words = [found.word(i) for i in range(start, min(n, start + most))]
+            if part and size + len(words) > most:
+                yield part
+                part, size = [], 0
+            part.append((name, words))
+            size += len(words)
+    yield part
+
+
+def matcher(items: DataFrame, window: int = WINDOW) -> list[Broadcast]:
+    """Indexes test items (item_id, text), in as many parts as their size asks for. Null and empty texts match nothing."""
     rows = items.where("text IS NOT NULL").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
-    return Matcher([tuple(row) for row in rows.toLocalIterator()], window)
+    # Plain values can be read by executors that don't have this package installed.
+    send = items.sparkSession.sparkContext.broadcast
+    return [send(Matcher(part, window).values()) for part in _parts(rows.toLocalIterator(), window, MOST_ITEM_WORDS)]
 
 
-def contamination(text: Column, index: Matcher) -> Column:
+def _loaded(part: Broadcast, alone: bool) -> Matcher:
+    """A part of the index. One of several is read anew each time, as `value` would keep all of them in memory."""
+    return Matcher.of(part.value if alone or not hasattr(part, "_path") else part.load_from_path(part._path))
+
+
+def contamination(text: Column, index: list[Broadcast]) -> Column:
     """What a text shares with the test items.
 
     Struct of n_words, n_hit (words inside any window that also stands in an item), longest (most
@@ -191,16 +219,23 @@ def contamination(text: Column, index: Matcher) -> Column:
     words and what stands between them. rest is null where nothing was found. A null text has no
     words. Words are runs of letters and digits; A-Z and a-z are the same.
     """
-    # Plain values can be read by executors that don't have this package installed.
-    sent = SparkSession.getActiveSession().sparkContext.broadcast(index.values())
 
     @F.pandas_udf("n_words long, n_hit long, longest long, items array<string>, rest string")
     def match(texts: pd.Series) -> pd.DataFrame:
-        index = Matcher.of(sent.value)
         data = [encoded(t) for t in texts]
+        cuts = list(pieces(data))
+        alone = len(index) == 1
         rows = []
-        for piece in pieces(data):
-            for text, (n_words, n_hit, longest, items, spans) in zip(data[piece], index.results(data[piece])):
+        # A single part stays loaded, so only one piece at a time needs memory.
+        for group in [[cut] for cut in cuts] if alone else [cuts]:
+            found = [Hits(data[cut]) for cut in group]
+            for part in index:
+                loaded = _loaded(part, alone)
+                for hits in found:
+                    hits.add(loaded)
+                del loaded
+            results = (result for hits in found for result in hits.results())
+            for text, (n_words, n_hit, longest, items, spans) in zip((t for cut in group for t in data[cut]), results):
                 rest = None
                 if spans:
                     borders = [0, *(x for span in spans for x in span), len(text)]

@@ -30,7 +30,9 @@ def brute(text, items, window):
     return len(w), len(hit), sorted(found)
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("most", [decontaminate.MOST_ITEM_WORDS, 9])
+def test_matches_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(decontaminate, "MOST_ITEM_WORDS", most)
     rng = random.Random(7)
     vocabulary = ["a", "b", "c", "É", "é1", "Zz"]
     say = lambda n: rng.choice([" ", ", ", "\n"]).join(rng.choice(vocabulary) for _ in range(n))
@@ -38,6 +40,7 @@ def test_matches_brute_force(spark):
     items = [x for x in items if len(words(x[1])) != 1] + [(100, "only")]
     texts = [say(rng.randint(0, 60)) for _ in range(150)] + [None, "", "only", items[3][1], "x " * 3000 + "only"]
     index = matcher(spark.createDataFrame(items, "item_id long, text string"), window=5)
+    assert (len(index) > 3) == (most == 9)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in docs.select("text", contamination(F.col("text"), index).alias("m")).collect():
         assert (row.m.n_words, row.m.n_hit, row.m["items"]) == brute(row.text, items, 5), row.text
@@ -65,12 +68,11 @@ def test_empty_tables(spark):
 
 def test_index_is_sent_without_classes_of_this_package(spark):
     items = spark.createDataFrame([("q", "one two three")], "item_id string, text string")
-    assert b"spendlens" not in pickle.dumps(matcher(items).values())
+    assert b"spendlens" not in pickle.dumps([part.value for part in matcher(items)])
 
 
 def test_words_apart_by_anything_count_towards_the_size_limit(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "MOST_ITEM_WORDS", 3)
     say = lambda text: spark.createDataFrame([("q", text)], "item_id string, text string")
-    matcher(say("One\nZwölf - three"))
-    with pytest.raises(ValueError):
-        matcher(say("One\nZwölf-three_4"))
+    assert len(matcher(say("One\nZwölf - three"), window=3)) == 1
+    assert len(matcher(say("One\nZwölf-three_4"), window=3)) == 2
