@@ -1,7 +1,8 @@
 """Removing passages that stand earlier in the corpus, by parsing documents relative to it.
 
 A window of `WINDOW` words is a repeat if the same words also start at an earlier place: in a document
-with a smaller doc_id, or further up in the same one. Every word inside a repeated window goes.
+with a smaller doc_id, or further up in the same one. Every word inside a repeated window goes. Rows that
+repeat a doc_id are documents of their own, in the order of row numbers that are stored with the texts.
 
 Documents are cut into blocks at places that the words themselves decide on, so equal passages have equal
 blocks wherever they stand. Each block is an entry of the reference index, under its anchor (the run of
@@ -33,7 +34,7 @@ from spendlens.llm.words import SPACED, Words, encoded, inside_texts, mixed, pie
 WINDOW, ANCHOR = 20, 6
 
 #: Entries: where to meet equal ones, what has to be equal, and the place: first window << 32 | windows << 1 | settled.
-ENTRY = "key long, content long, doc_id long, place long"
+ENTRY = "key long, content long, doc_id long, row long, place long"
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -63,55 +64,57 @@ def _windows(words: Words, places: list[np.ndarray]) -> Entries:
     return text, first, np.ones(len(first), np.int64), content, content
 
 
-def _settled(doc: np.ndarray, first: np.ndarray, count: np.ndarray, key: np.ndarray, content: np.ndarray) -> pd.DataFrame:
+def _settled(doc: np.ndarray, row: np.ndarray, first: np.ndarray, count: np.ndarray, key: np.ndarray, content: np.ndarray) -> pd.DataFrame:
     """Entries to compare with other tasks: the first of each content here. The rest are repeats already;
     neighbouring ones are joined and sent along under keys of their own."""
-    order = np.lexsort((first, doc, content))
+    order = np.lexsort((first, row, doc, content))
     again = np.append(False, content[order][1:] == content[order][:-1])
     new, known = order[~again], order[again]
-    known = known[np.lexsort((first[known], doc[known]))]
-    d, f, c = doc[known], first[known], count[known]
-    heads = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (f[1:] != f[:-1] + c[:-1]))) if len(known) else known
+    known = known[np.lexsort((first[known], row[known]))]
+    d, r, f, c = doc[known], row[known], first[known], count[known]
+    heads = np.flatnonzero(np.append(True, (r[1:] != r[:-1]) | (f[1:] != f[:-1] + c[:-1]))) if len(known) else known
     c = np.add.reduceat(c, heads) if len(known) else c
-    d, f = d[heads], f[heads]
-    own = mixed(mixed(d.astype(np.uint64)) ^ f.astype(np.uint64))
+    d, r, f = d[heads], r[heads], f[heads]
+    own = mixed(mixed(r.astype(np.uint64)) ^ f.astype(np.uint64))
     return pd.DataFrame({
         "key": np.concatenate([key[new], own]).view(np.int64),
         "content": np.concatenate([content[new], own]).view(np.int64),
         "doc_id": np.concatenate([doc[new], d]),
+        "row": np.concatenate([row[new], r]),
         "place": np.concatenate([first[new] << 32 | count[new] << 1, f << 32 | c << 1 | 1]),
     })
 
 
 def _entries(docs: DataFrame, parse: Callable[[Words, object], Entries]) -> DataFrame:
-    """Parses documents (doc_id, text, places) into entries."""
+    """Parses documents (doc_id, row, text, places) into entries."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            data, ids, places = [encoded(t) for t in batch["text"]], batch["doc_id"].to_numpy(), list(batch["places"])
+            data, places = [encoded(t) for t in batch["text"]], list(batch["places"])
+            ids, rows = batch["doc_id"].to_numpy(), batch["row"].to_numpy()
             found = []
             for piece in pieces(data):
                 text, *entries = parse(words_of(data[piece], SPACED), places[piece])
-                found.append((ids[piece][text], *entries))
+                found.append((ids[piece][text], rows[piece][text], *entries))
             if found:
                 yield _settled(*map(np.concatenate, zip(*found)))
 
-    return docs.select("doc_id", "text", "places").mapInPandas(run, ENTRY)
+    return docs.select("doc_id", "row", "text", "places").mapInPandas(run, ENTRY)
 
 
 def _judged(entries: DataFrame) -> DataFrame:
-    """doc_id, place and repeated: true if the content stands earlier, false if only others share its key."""
-    same_key = Window.partitionBy("key").orderBy("content", "doc_id", "place")
+    """row, place and repeated: true if the content stands earlier, false if only others share its key."""
+    same_key = Window.partitionBy("key").orderBy("content", "doc_id", "row", "place")
     whole = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     repeated = (F.col("place").bitwiseAND(F.lit(1)) == 1) | F.coalesce(
         F.lag("content").over(same_key) == F.col("content"), F.lit(False))
     shared = F.first("content").over(whole) != F.last("content").over(whole)
-    return entries.select("doc_id", "place", repeated.alias("repeated"), shared.alias("shared")).where(
+    return entries.select("row", "place", repeated.alias("repeated"), shared.alias("shared")).where(
         "repeated OR shared").drop("shared")
 
 
 def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy(F.col("doc_id").alias("d")).agg(F.collect_list("place").alias("places"))
+    return found.groupBy(F.col("row").alias("r")).agg(F.collect_list("place").alias("places"))
 
 
 def without_windows(text: Column, places: Column) -> Column:
@@ -145,16 +148,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed, factors and kept for every document (doc_id, text).
 
     Null, empty and short texts repeat nothing. Rows without doc_id have no place in the order; they are
-    returned whole and repeat nothing. doc_id must be unique otherwise.
+    returned whole and repeat nothing. Of equal rows with one doc_id, one keeps its text.
     """
-    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    docs = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "rows")
+    named = docs.where("doc_id IS NOT NULL")
     blocks = stored(_judged(_entries(named.withColumn("places", F.lit(None).cast("array<long>")), _blocks)), "blocks")
-    ends = named.join(_by_document(blocks.where("NOT repeated")), F.col("doc_id") == F.col("d"))
+    ends = named.join(_by_document(blocks.where("NOT repeated")), F.col("row") == F.col("r"))
     windows = _judged(_entries(ends, _windows)).where("repeated")
     repeats = _by_document(blocks.where("repeated").union(windows))
-    parsed = named.join(repeats, F.col("doc_id") == F.col("d"), "left").select("doc_id", "text", "places")
-    nameless = docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("array<long>").alias("places"))
-    return parsed.union(nameless).select("doc_id", without_windows(F.col("text"), F.col("places")).alias("x")).select("doc_id", "x.*")
+    parsed = docs.join(repeats, F.col("row") == F.col("r"), "left")
+    return parsed.select("doc_id", without_windows(F.col("text"), F.col("places")).alias("x")).select("doc_id", "x.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,13 @@ def test_matches_brute_force(spark):
     assert got == brute(texts)
 
 
+def test_rows_that_repeat_a_doc_id(spark):
+    text, other = " ".join(map(str, range(30))), " ".join(map(str, range(100, 150)))
+    docs = spark.createDataFrame([(1, text), (1, text), (1, other), (2, other), (1, "short")], "doc_id long, text string").repartition(3)
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in without_repeats(docs).collect())
+    assert got == [(1, 1, 0), (1, 30, 0), (1, 30, 30), (1, 50, 0), (2, 50, 50)]
+
+
 def test_odd_tables(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(None, text, 1), (1, text, 1), (None, text, 1)], "doc_id long, text string, places int")
