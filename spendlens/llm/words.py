@@ -11,6 +11,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Just under a power of two, so that the tables of powers() need not be twice as long.
 PIECE_BYTES = 250_000
@@ -117,3 +119,18 @@ def pieces(texts: list[bytes], limit: int = PIECE_BYTES) -> Iterator[slice]:
         size += len(text) + 1
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+def text_pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+    """The same slices of an Arrow array of strings, with the UTF-8 bytes of their texts; a null counts as empty.
+
+    Only one piece at a time is copied out of the Arrow buffer.
+    """
+    data = texts.cast(pa.binary())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(data), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    start = 0
+    while start < len(data):
+        end = int(np.searchsorted(ends, limit + (ends[start - 1] if start else 0), "right"))
+        end = max(end, start + 1)
+        yield slice(start, end), [t or b"" for t in data.slice(start, end - start).to_pylist()]
+        start = end
