@@ -19,13 +19,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.tables import table
-from spendlens.llm.words import ALNUM, encoded, pieces, words_of
+from spendlens.llm.words import ALNUM, encoded, text_pieces, words_of
 
 WINDOW = 13
 #: About half a gigabyte of automaton. Larger test sets are divided among several.
@@ -220,28 +220,29 @@ def contamination(text: Column, index: list[Broadcast]) -> Column:
     words. Words are runs of letters and digits; A-Z and a-z are the same.
     """
 
-    @F.pandas_udf("n_words long, n_hit long, longest long, items array<string>, rest string")
-    def match(texts: pd.Series) -> pd.DataFrame:
-        data = [encoded(t) for t in texts]
-        cuts = list(pieces(data))
+    @F.arrow_udf("n_words long, n_hit long, longest long, items array<string>, rest string")
+    def match(texts: pa.Array) -> pa.Array:
         alone = len(index) == 1
+        cut = (data for _, data in text_pieces(texts))
         rows = []
         # A single part stays loaded, so only one piece at a time needs memory.
-        for group in [[cut] for cut in cuts] if alone else [cuts]:
-            found = [Hits(data[cut]) for cut in group]
+        for group in ([data] for data in cut) if alone else [list(cut)]:
+            found = [Hits(data) for data in group]
             for part in index:
                 loaded = _loaded(part, alone)
                 for hits in found:
                     hits.add(loaded)
                 del loaded
             results = (result for hits in found for result in hits.results())
-            for text, (n_words, n_hit, longest, items, spans) in zip((t for cut in group for t in data[cut]), results):
+            for text, (n_words, n_hit, longest, items, spans) in zip((t for data in group for t in data), results):
                 rest = None
                 if spans:
                     borders = [0, *(x for span in spans for x in span), len(text)]
                     rest = b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2])).decode("utf-8", "replace")
                 rows.append((n_words, n_hit, longest, items, rest))
-        return pd.DataFrame(rows, columns=["n_words", "n_hit", "longest", "items", "rest"])
+        types = {"n_words": pa.int64(), "n_hit": pa.int64(), "longest": pa.int64(), "items": pa.list_(pa.string()), "rest": pa.string()}
+        columns = zip(*rows) if rows else [[]] * len(types)
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
     return match(text)
 

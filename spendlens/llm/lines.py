@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from spendlens.llm.tables import stored, table
 
 FIELD = "<*>"
+#: White space around a line says nothing; a line of nothing else is blank.
+BLANKS = " \t\r\x0b\x0c"
 LEADING = 3
 #: Documents in which a template with variable fields must stand to be dropped.
 RECURRING = 3
@@ -36,10 +38,10 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     of what follows its leading tokens.
 
     The text's hash is null where the template has no variable fields and so is the text. Variable fields are masked in templates. Where most tokens are variable, the line stands for itself.
-    Lines with too few fixed words for another to be variable have no stretches. Blank lines are left out.
+    Lines with too few fixed words for another to be variable have no stretches. Blank lines, such as a lone carriage return, are left out.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.withColumn("text", F.trim("text")).where("text != ''")
+    lines = lines.withColumn("text", F.trim("text", F.lit(BLANKS))).where("text != ''")
     masked = F.regexp_replace("text", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
     lines = lines.withColumn("masked", F.when(F.col("text").rlike(r"\d"), masked).otherwise(F.col("text")))
     count = lambda text, part: F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))
@@ -52,7 +54,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     stretch = lambda words, i: F.slice(words, border(i, F.size(words)) + 1, border(i + 1, F.size(words)) - border(i, F.size(words)))
     hashed = lambda words: F.transform(
         F.sequence(F.lit(0), F.least(F.size(words), F.lit(STRETCHES)) - 1),
-        lambda i: F.hash(stretch(words, i)).bitwiseAND(F.lit(0x7FFF)).cast("short"))
+        lambda i: F.xxhash64(stretch(words, i)))
     enough = lambda words: F.size(F.array_remove(words, FIELD)) - F.floor(F.size(words) * (1 - SIMILAR)) >= FIXED
     rest = F.slice(F.split("template", " "), F.lit(LEADING + 1), F.col("tokens"))
     # As the variable of a lambda, the template is split once and not again for every stretch.

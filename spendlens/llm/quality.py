@@ -14,12 +14,12 @@ from functools import reduce
 from operator import and_
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.tables import stored, table
-from spendlens.llm.words import ALNUM, SPACED, encoded, inside_texts, mixed, pieces, window_hashes, words_of
+from spendlens.llm.words import ALNUM, SPACED, inside_texts, mixed, text_pieces, window_hashes, words_of
 
 SYMBOLS, SPACES = b"#*$%&|<>", b" \t\n\r\x0b\x0c"
 #: Bytes of a word's beginning; longer words are also known by it, whatever their ending.
@@ -57,27 +57,26 @@ def statistics(text: Column, marks: Marks) -> Column:
     """Struct of COUNTS for a text; a null text counts as empty. n_marked: words known by the marks."""
     known, stems = (np.unique(words_of([b" ".join(x)], ALNUM).hashes()) for x in (marks.words, marks.stems))
 
-    @F.pandas_udf(", ".join(f"{name} long" for name in COUNTS))
-    def count(texts: pd.Series) -> pd.DataFrame:
-        data, parts = [encoded(t) for t in texts], []
-        for piece in pieces(data):
-            own = data[piece]
+    @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
+    def count(texts: pa.Array) -> pa.Array:
+        parts = [np.empty((len(COUNTS), 0), np.int64)]
+        for _, own in text_pieces(texts):
             n_words, repeats = repeated_words(own)
             lines = [[line for line in t.split(b"\n") if line.strip()] for t in own]
             words = words_of([t.lower() for t in own], ALNUM)
             begun = replace(words, ends=np.minimum(words.ends, words.starts + STEM))
             marked = np.isin(words.hashes(), known) | ((begun.ends < words.ends) & np.isin(begun.hashes(), stems))
             hits = words.text_of()[marked]
-            parts.append(pd.DataFrame({
-                "n_words": n_words,
-                "word_chars": [len(t.translate(None, SPACES).decode("utf-8", "replace")) for t in own],
-                "n_symbols": [len(t) - len(t.translate(None, SYMBOLS)) for t in own],
-                "n_dup_lines": [len(x) - len(set(x)) for x in lines],
-                "n_repeat_words": repeats,
-                "n_lines": [len(x) for x in lines],
-                "n_marked": np.bincount(hits, minlength=len(own)),
-            }))
-        return pd.concat(parts) if parts else pd.DataFrame(columns=COUNTS, dtype="int64")
+            parts.append(np.array([
+                n_words,
+                [len(t.translate(None, SPACES).decode("utf-8", "replace")) for t in own],
+                [len(t) - len(t.translate(None, SYMBOLS)) for t in own],
+                [len(x) - len(set(x)) for x in lines],
+                repeats,
+                [len(x) for x in lines],
+                np.bincount(hits, minlength=len(own)),
+            ], np.int64))
+        return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(parts, axis=1))), list(COUNTS))
 
     return count(text)
 

@@ -23,11 +23,12 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.tables import stored, table
-from spendlens.llm.words import encoded, mixed
+from spendlens.llm.words import mixed, text_pieces
 
 SHINGLE, DISTANCE, SEED = 3, 3, 42
 #: Reference fingerprints, spread by a fixed mixing function.
@@ -44,14 +45,14 @@ def fingerprint(text: Column, shingle: int = SHINGLE) -> Column:
     as often as it occurs. A shorter text is one shingle; a text without words has fingerprint 0.
     """
 
-    @F.pandas_udf("long")
-    def fingerprints(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
         from xxhash import xxh64_intdigest
 
         out = np.zeros(len(texts), np.uint64)
         place = np.arange(8) * 256
-        for k, text in enumerate(texts):
-            words = encoded(text, lower=True).split()
+        for k, text in enumerate(text for _, piece in text_pieces(texts) for text in piece):
+            words = text.lower().split()
             if not words:
                 continue
             runs = zip(*(words[i:] for i in range(min(shingle, len(words)))))
@@ -59,7 +60,7 @@ def fingerprint(text: Column, shingle: int = SHINGLE) -> Column:
             seen = np.bincount((hashes.view(np.uint8).reshape(-1, 8) + place).ravel(), minlength=2048)
             votes = seen.reshape(8, 256) @ _BYTE_BITS
             out[k] = np.packbits(2 * votes.ravel() > len(hashes), bitorder="little").view(np.uint64)[0]
-        return pd.Series(out.view(np.int64))
+        return pa.array(out.view(np.int64))
 
     return fingerprints(text)
 

@@ -1,5 +1,11 @@
 """Recurring lines by template, on a small hand-made corpus."""
 
+from collections import defaultdict
+from itertools import combinations
+from random import Random
+
+from pyspark.sql import functions as F
+
 from spendlens.llm.lines import without_recurring_lines
 
 
@@ -52,3 +58,53 @@ def test_long_documents(spark):
     own = [f"{w} alone" for w in ("a" * n for n in range(1, 3000))]
     got = cleaned(spark, ["menu bar", "menu bar", "\n".join(x for line in own for x in (line, "menu bar"))])
     assert got == {0: "menu bar", 2: "\n".join(own)}
+
+
+def test_unique_lines_stay_in_a_large_corpus(spark):
+    """Lines that differ in three of eight parts are no template, however many there are."""
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "concat('it was said that one and all of the b', char(97 + id % 26), sha2(string(id), 224), "
+        "' came by and c', sha2(string(id + 1), 224), ' took it to d', sha2(string(id + 2), 224), ' for ever') AS text")
+    docs = docs.withColumn("text", F.translate("text", "0123456789", "ghijklmnop"))  # no variable fields
+    assert without_recurring_lines(docs).count() == 20_000
+
+
+def test_paragraphs_of_files_with_carriage_returns(spark):
+    texts = [f"{w} first\r\n\r\n\t\r\n{w} second\r\nthe end\r\n" for w in ("one", "two", "three")]
+    assert cleaned(spark, texts) == {0: texts[0]} | {i: t.replace("the end\r\n", "") for i, t in enumerate(texts) if i}
+
+
+def expected(texts):
+    """The same rules by comparing words, document by document."""
+    lines = []
+    for doc, text in enumerate(texts):
+        for n, line in enumerate(text.split("\n")):
+            if line := line.strip(" "):
+                words = ["<*>" if any(c.isdigit() for c in w) else w for w in line.split(" ")]
+                words = words if 2 * words.count("<*>") <= len(words) else line.split(" ")
+                lines.append((doc, n, line, tuple(words)))
+    groups, dropped = defaultdict(list), set()
+    for doc, n, line, words in lines:
+        groups[line].append((doc, n, words))
+        if words != tuple(line.split(" ")):
+            groups[words].append((doc, n, words))
+        rest, size = words[3:], min(8, len(words) - 3)
+        if len(rest) - rest.count("<*>") - len(rest) // 4 >= 5:
+            parts = [rest[i * len(rest) // size:(i + 1) * len(rest) // size] for i in range(size)]
+            for open_ in combinations(range(size), size // 4):
+                groups[(len(words), words[:3], open_, *(p for i, p in enumerate(parts) if i not in open_))].append((doc, n, words))
+    for key, found in groups.items():
+        docs, varied = {doc for doc, *_ in found}, len({words for *_, words in found}) > 1
+        if len(docs) >= (2 if isinstance(key, str) else 3) and (varied or not isinstance(key[0], int)):
+            dropped |= {(doc, n) for doc, n, _ in found if (doc, n) != min(found)[:2]}
+    kept = {doc: [x for n, x in enumerate(text.split("\n")) if (doc, n) not in dropped] for doc, text in enumerate(texts)}
+    return {doc: "\n".join(x) for doc, x in kept.items() if any(map(str.strip, x)) or not texts[doc].strip()}
+
+
+def test_equals_a_comparison_of_words(spark):
+    random = Random(5)
+    word = lambda: "".join(random.choices("abcdefghij", k=9))
+    ways = ["on the way {} met us at the old mill today", "page {} of 12", "we said {} and {} and so on for all of the {} day", "the end"]
+    texts = ["\n".join([word(), *(random.choice(ways).format(*(random.choice((word(), str(random.randint(0, 99)))) for _ in range(3)))
+                                  for _ in range(random.randint(0, 4))), ""]) for _ in range(60)]
+    assert cleaned(spark, texts) == expected(texts)
