@@ -3,8 +3,9 @@
 Wherever a token of one tokenizer ends at the same byte as a token of the other, the text can be cut for both.
 The shared cuts are found by divide and conquer. In a stretch of text, the shared end nearest to the middle is
 searched by bisection in the other tokenizer's ends, then both halves are treated alike. What has no shared end
-inside is a group: the smallest run of tokens of either side that cover the same bytes. All stretches of a piece
-of the corpus are halved together, so numpy does the work of a level at once.
+inside is a group: the smallest run of tokens of either side that cover the same bytes. Words, which both
+tokenizers encode one by one, are such stretches from the start. All stretches of a piece of the corpus are
+halved together, so numpy does the work of a level at once, and words met before are not aligned again.
 
 The last tokens of a group are linked. How often each pair of ids is linked in the whole corpus tells which
 translation of a token is the usual one. Two linked tokens end alike, so one is an ending of the other: there
@@ -14,7 +15,9 @@ are never more pairs than the vocabularies have endings, whatever the size of th
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +32,8 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<long>"
 
 Encoder = Callable[[list[str]], list[list[int]]]
+#: Neither tokenizer joins a single space to what stands before it, so words can be encoded one by one.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -39,7 +44,7 @@ def byte_level_letters() -> dict[str, int]:
 
 
 def byte_level(file: bytes) -> tuple[Encoder, list[bytes]]:
-    """Encoder and token bytes of a byte-level tokenizer (a `tokenizers` JSON file). Texts are encoded as they are."""
+    """Encoder and token bytes of a byte-level tokenizer (a `tokenizers` JSON file). Texts are encoded with a space before them."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -51,18 +56,18 @@ def byte_level(file: bytes) -> tuple[Encoder, list[bytes]]:
     tokens = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         tokens[i] = bytes(map(letters.__getitem__, token)) if set(token) <= letters.keys() else token.encode("utf-8")
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens
+    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)], tokens
 
 
 def pieces(file: bytes) -> tuple[Encoder, list[bytes]]:
-    """Encoder and token bytes of a sentencepiece model. The first character, a space that the model adds itself, is not passed on."""
+    """Encoder and token bytes of a sentencepiece model, which adds a space itself."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_proto=file)
     names = model.id_to_piece(list(range(model.vocab_size())))
     tokens = [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode("utf-8")
               for i, name in enumerate(names)]
-    return lambda texts: model.encode([t[1:] for t in texts], num_threads=1), tokens
+    return lambda texts: model.encode(texts, num_threads=1), tokens
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, borders: np.ndarray) -> np.ndarray:
@@ -94,35 +99,62 @@ def shared_ends(a: np.ndarray, b: np.ndarray, borders: np.ndarray) -> np.ndarray
         left, right = np.concatenate([left[miss], new]), np.concatenate([right[miss], new])
 
 
+class Words(dict):
+    """Numbers words in the order they are first seen; `new` lists those not aligned yet."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class Aligner:
-    """Aligns texts in memory. a and b: files of a byte-level and a sentencepiece tokenizer."""
+    """Aligns texts in memory. a and b: files of a byte-level and a sentencepiece tokenizer.
+
+    Words are aligned once and remembered, until they take too much room.
+    """
+
+    MOST_CHARS = 2_000_000
 
     def __init__(self, a: bytes, b: bytes) -> None:
         (self.encode_a, self.tokens_a), (self.encode_b, self.tokens_b) = byte_level(a), pieces(b)
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in x]) for x in (self.tokens_a, self.tokens_b))
         self.most = max(len(self.tokens_a), len(self.tokens_b))
         #: Each id as text with what can follow: another token of its side, the other side, the next group.
-        self.printed = [f"{i}{mark}" for mark in ",|;" for i in range(self.most)]
-
-    def aligned(self, texts: list[bytes]) -> list[tuple]:
-        """The ALIGNED columns for each text."""
-        out: list[tuple] = [(0, 0, 0, "", [])] * len(texts)
-        wanted = [" " + t.decode("utf-8", "replace") for t in texts]
-        at, ids_a, ids_b = [], [], []
-        for i, (a, b) in enumerate(zip(self.encode_a(wanted), self.encode_b(wanted))):
-            whole = b" " + texts[i]
-            if texts[i] and whole == b"".join(map(self.tokens_a.__getitem__, a)) == b"".join(map(self.tokens_b.__getitem__, b)):
-                at.append(i)
-                ids_a.append(a)
-                ids_b.append(b)
-        if not at:
-            return out
-        n_a, n_b = (np.array([len(x) for x in ids]) for ids in (ids_a, ids_b))
-        a, b = (np.concatenate([np.array(x, np.int64) for x in ids]) for ids in (ids_a, ids_b))
+        self.after = [f"{i}{mark}" for mark in ",|;" for i in range(self.most)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.chars, self.printed = Words(), 0, []
+        #: For each word: its tokens of either side (none if it is not given back) and its groups; then all words' links.
+        self.counts, self.links = np.empty((0, 3), np.int64), np.empty(0, np.int64)
+
+    def learn(self) -> None:
+        """Aligns the new words, each with the space before it."""
+        words, self.words.new = self.words.new, []
+        whole = [f" {w}".encode("utf-8", "surrogatepass") for w in words]
+        coded = zip(whole, self.encode_a(words), self.encode_b(words))
+        coded = [(a, b) if w == b"".join(map(self.tokens_a.__getitem__, a)) == b"".join(map(self.tokens_b.__getitem__, b)) else ((), ())
+                 for w, a, b in coded]
+        n_a, n_b = (np.array([len(x[side]) for x in coded], np.int64) for side in (0, 1))
+        a, b = (np.fromiter(chain.from_iterable(x[side] for x in coded), np.int64) for side in (0, 1))
+        self.chars += sum(map(len, words))
+        if not len(a):
+            self.counts = np.concatenate([self.counts, np.zeros((len(words), 3), np.int64)])
+            self.printed += [""] * len(words)
+            return
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        last_a = shared_ends(ends_a, ends_b, np.cumsum(n_a) - 1)
+        last_a = shared_ends(ends_a, ends_b, np.cumsum(n_a)[n_a > 0] - 1)
         last_b = np.searchsorted(ends_b, ends_a[last_a])
-        links = a[last_a] * len(self.tokens_b) + b[last_b]
         # A group is written as its tokens of one side, then those of the other.
         of_a, of_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
         order = np.empty(len(a) + len(b), np.int64)
@@ -130,14 +162,30 @@ class Aligner:
         order[np.arange(len(b)) + np.repeat(last_a + 1, of_b)] = b
         order[last_a + last_b + 1 - of_b] += self.most
         order[last_b + last_a + 1] += 2 * self.most
-        text_of = np.searchsorted(np.cumsum(n_a), last_a, "right")
-        groups = np.bincount(text_of, minlength=len(at))
-        ends, cuts = np.cumsum(n_a + n_b), np.cumsum(groups)
-        for k, i in enumerate(at):
-            size = n_a[k] + n_b[k]
-            printed = "".join(map(self.printed.__getitem__, order[ends[k] - size:ends[k]].tolist()))
-            out[i] = int(n_a[k]), int(n_b[k]), int(groups[k]), printed[:-1], links[cuts[k] - groups[k]:cuts[k]]
-        return out
+        printed = list(map(self.after.__getitem__, order.tolist()))
+        ends = np.cumsum(n_a + n_b).tolist()
+        self.printed += ["".join(printed[start:end]) for start, end in zip([0, *ends], ends)]
+        groups = np.bincount(np.searchsorted(np.cumsum(n_a), last_a, "right"), minlength=len(words))
+        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, groups], axis=1)])
+        self.links = np.concatenate([self.links, a[last_a] * len(self.tokens_b) + b[last_b]])
+
+    def aligned(self, texts: list[bytes]) -> pa.RecordBatch:
+        """The ALIGNED columns, with a row for each text."""
+        if self.chars > self.MOST_CHARS:
+            self.forget()
+        words = [list(map(self.words.__getitem__, BETWEEN_WORDS.split(t.decode("utf-8", "replace")))) if t else [] for t in texts]
+        self.learn()
+        counts, n_words = self.counts, np.array([len(w) for w in words])
+        at = np.fromiter(chain.from_iterable(words), np.int64)
+        text_of = np.repeat(np.arange(len(texts)), n_words)
+        whole = np.bincount(text_of[counts[at, 0] == 0], minlength=len(texts)) == 0
+        at, text_of = at[whole[text_of]], text_of[whole[text_of]]
+        sums = [np.bincount(text_of, counts[at, k], len(texts)).astype(np.int64) for k in range(3)]
+        links = self.links[_ranges((np.cumsum(counts[:, 2]) - counts[:, 2])[at], counts[at, 2])]
+        printed = ["".join(map(self.printed.__getitem__, w))[:-1] if ok else "" for w, ok in zip(words, whole)]
+        columns = [*map(pa.array, sums), pa.array(printed, pa.string()),
+                   pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sums[2])), pa.int32()), pa.array(links))]
+        return pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in ALIGNED.split(", ")])
 
 
 def aligned(docs: DataFrame, a: str, b: str) -> DataFrame:
@@ -151,12 +199,10 @@ def aligned(docs: DataFrame, a: str, b: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*files.value)
-        names = [part.split()[0] for part in ALIGNED.split(", ")]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64())]
         for batch in batches:
             for piece, texts in text_pieces(batch["text"]):
-                columns = [pa.array(c, t) for c, t in zip(zip(*aligner.aligned(texts)), types)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][piece], *columns], ["doc_id", *names])
+                found = aligner.aligned(texts)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][piece], *found.columns], ["doc_id", *found.schema.names])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, {ALIGNED}")
@@ -171,27 +217,16 @@ def link_counts(alignments: DataFrame, size_b: int) -> DataFrame:
 
 
 def with_usage(alignments: DataFrame, size_b: int) -> DataFrame:
-    """The alignments with n_best (links that are the usual ones for their id of b) and count_sum (over links).
+    """The alignments with n_links, n_best (links that are the usual ones for their id of b) and count_sum (over links)
+    in place of the links.
 
-    Reads the alignments twice, so they should be stored. The counts are broadcast: as linked tokens end alike,
-    there is at most one link for each ending of a token.
+    alignments: stored, with a number for each row. The counts are broadcast: as linked tokens end
+    alike, there is at most one link for each ending of a token.
     """
-    counts = link_counts(alignments, size_b).toPandas().sort_values("link")
-    known = alignments.sparkSession.sparkContext.broadcast(tuple(counts[c].to_numpy() for c in ("link", "n", "best")))
-
-    @F.arrow_udf("n_best long, count_sum long")
-    def usage(links: pa.Array) -> pa.Array:
-        names, n, best = known.value
-        sums = []
-        for start in range(0, len(links), 500):
-            part = links.slice(start, 500)
-            at = np.searchsorted(names, part.flatten().to_numpy())
-            ends = np.cumsum([0, *pa.compute.list_value_length(part).to_pylist()])
-            sums += [np.diff(np.append(0, np.cumsum(x[at], dtype=np.int64))[ends]) for x in (best, n)]
-        columns = [np.concatenate([*sums[i::2], np.empty(0, np.int64)]) for i in (0, 1)]
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["n_best", "count_sum"])
-
-    return alignments.withColumn("usage", usage("links")).select(*alignments.columns, "usage.*")
+    counts = F.broadcast(link_counts(alignments, size_b))
+    used = alignments.select("row", F.explode("links").alias("link")).join(counts, "link").groupBy("row").agg(
+        F.count("*").alias("n_links"), F.sum(F.col("best").cast("long")).alias("n_best"), F.sum("n").alias("count_sum"))
+    return alignments.drop("links").join(used, "row", "left").drop("row").fillna(0, ["n_links", "n_best", "count_sum"])
 
 
 def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -203,6 +238,6 @@ def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     a, b = (os.path.join(tokenizers, name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
     found = aligned(table(spark, folder, "documents"), a, b)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    found = stored(found.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    found = stored(found.withColumns({"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("groups"), "aligned")
     return with_usage(found, len(pieces(Path(b).read_bytes())[1])).select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -11,7 +11,7 @@ import pytest
 from spendlens.llm.alignment import BYTE_TOKENIZER, PIECE_TOKENIZER, aligned, byte_level, document_alignment, pieces, shared_ends
 
 TEXTS = ["A first text, with  some   spaces.\n\n\tand 12345 digits", "", None, " ", "   ", "é😀漢字 naïve ﬁ １ \x00\r\n", "<s>x</s> <|endoftext|> <0x41>",
-         "a ▁ that is no space", "word", "word", "internationalization " * 400, "x" * 3_000, "été́ Ωμέγα"]
+         "a ▁ that is no space", "word", "word", "internationalization " * 400, " a  b   c\n d \n\n  e\u3000f \x1c g 's ' t", "x" * 3_000, "été́ Ωμέγα"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def expected(texts, files):
     (encode_a, bytes_a), (encode_b, bytes_b) = (make(open(f, "rb").read()) for make, f in zip((byte_level, pieces), files))
     out = []
     for text in texts:
-        a, b = encode_a([" " + (text or "")])[0], encode_b([" " + (text or "")])[0]
+        a, b = encode_a([text or ""])[0], encode_b([text or ""])[0]
         joined = [b"".join(t[i] for i in ids) for t, ids in ((bytes_a, a), (bytes_b, b))]
         if not text or any(x != f" {text}".encode() for x in joined):
             out.append((0, 0, 0, "", []))
