@@ -66,7 +66,7 @@ def currency_effect(expenses: DataFrame, users: DataFrame, book: RateBook, daily
         F.col("expense_currency") != F.col("user_currency"))
     foreign = book.attach(foreign, "expense_currency", "r_exp").where(F.col("r_exp").isNotNull())
     for currency, rate in (("expense_currency", "then_exp"), ("user_currency", "then_user")):
-        foreign = foreign.join(daily.select(F.col("currency").alias(currency), "day", F.col("rate").alias(rate)),
+        foreign = foreign.join(daily.where("rate != 0").select(F.col("currency").alias(currency), "day", F.col("rate").alias(rate)),
                                [currency, "day"])
     return foreign.groupBy("user_id", "expense_currency", "user_currency").agg(
         F.sum("n").alias("n_expenses"), F.sum("amount").alias("amount"),

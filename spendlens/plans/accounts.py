@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.functions.constants import BUILTIN_CATEGORIES
 from spendlens.operators import accounts, budgets, categories, goals, summary
 from spendlens.plans import DEFAULT_AS_OF
-from spendlens.plans.fx_sql import CONVERTED_SQL
+from spendlens.plans.fx_sql import CONVERTED_SQL, FX_RATES_SQL
 from spendlens.sources.tables import Ledger
 
 
@@ -44,6 +44,12 @@ def budget_progress(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     return budgets.budget_progress(led.expenses, led.users, led.rates, as_of)
 
 
+def budget_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month's spending against the budget and currency that were in force at its end."""
+    led = Ledger(spark, folder)
+    return budgets.budget_in_force(led.expenses, led.users, led.profile_updates, led.rates)
+
+
 def spending_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Top three categories and total on unconverted amounts, in an advice request text."""
     return summary.spending_summary(Ledger(spark, folder).expenses)
@@ -93,6 +99,22 @@ SELECT s.user_id, u.budget, s.this_month, s.this_month / u.budget * 100 AS progr
        least(s.this_month / u.budget, 1.0) AS bar
 FROM s JOIN users u ON u.id = s.user_id WHERE u.budget IS NOT NULL AND u.budget <> 0"""
 
+#: For each user and month, the latest valid update before the month's end is looked up among all of the user's.
+BUDGET_IN_FORCE_SQL = f"""WITH {FX_RATES_SQL},
+v AS (SELECT * FROM profile_updates p WHERE p.user_id IN (SELECT id FROM users) AND p.budget >= 0
+      AND p.currency IN (SELECT currency FROM fx_rates)),
+e AS (SELECT x.user_id, x.amount / r.rate AS dollars, CAST(date_trunc('month', {_ISO.format(c="x.date")}) AS DATE) AS month
+      FROM expenses x JOIN fx_rates r ON r.currency = x.currency WHERE x.amount IS NOT NULL),
+m AS (SELECT user_id, month, sum(dollars) AS dollars FROM e WHERE month IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT m.user_id, m.month, arg_max(struct_pack(budget := v.budget, currency := v.currency), struct_pack(v.updated_at, v.update_id)) AS s
+      FROM m JOIN v ON v.user_id = m.user_id AND v.updated_at < CAST(m.month + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC' GROUP BY 1, 2),
+f AS (SELECT m.*, CASE WHEN l.user_id IS NULL THEN u.currency ELSE l.s.currency END AS currency,
+             CASE WHEN l.user_id IS NULL THEN u.budget ELSE l.s.budget END AS budget
+      FROM m JOIN users u ON u.id = m.user_id LEFT JOIN l ON l.user_id = m.user_id AND l.month = m.month)
+SELECT user_id, month, f.currency, budget, dollars * r.rate AS spent,
+       CASE WHEN budget <> 0 THEN dollars * r.rate / budget * 100 END AS progress
+FROM f JOIN fx_rates r ON r.currency = f.currency"""
+
 SPENDING_SUMMARY_SQL = """WITH t AS (SELECT user_id, coalesce(sum(amount), 0) AS total FROM expenses GROUP BY 1),
 c AS (SELECT user_id, category, coalesce(sum(amount), 0) AS s FROM expenses WHERE category IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY s DESC, category ASC) AS rk FROM c),

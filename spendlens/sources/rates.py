@@ -100,15 +100,18 @@ class RateBook:
             pairs += [F.lit(code), F.lit(rate).cast("double")]
         return F.create_map(*pairs)
 
-    def attach(self, df: DataFrame, currency: str, out: str) -> DataFrame:
-        """Add column ``out`` holding the rate of ``df[currency]`` (NULL when unknown)."""
+    def _raw(self, df: DataFrame, currency: str, out: str) -> DataFrame:
         if self.inline is not None:
             return df.withColumn(out, F.try_element_at(self._map(), F.col(currency)))
         key = f"__{out}_code"
         side = self.table.select(F.col("currency").alias(key), F.col("rate").alias(out))
         return df.join(side, df[currency] == side[key], "left").drop(key)
 
+    def attach(self, df: DataFrame, currency: str, out: str) -> DataFrame:
+        """Add column ``out`` holding the rate of ``df[currency]``: NULL when unknown, or 0 and so no use for converting."""
+        return self._raw(df, currency, out).withColumn(out, F.nullif(F.col(out), F.lit(0.0)))
+
     def known(self, df: DataFrame, currency: str, out: str) -> DataFrame:
         """Add boolean column ``out``: the currency is exactly a code of the current rates."""
         tmp = f"__{out}_rate"
-        return self.attach(df, currency, tmp).withColumn(out, F.col(tmp).isNotNull()).drop(tmp)
+        return self._raw(df, currency, tmp).withColumn(out, F.col(tmp).isNotNull()).drop(tmp)

@@ -13,6 +13,7 @@ CASES = [
     (accounts, "custom_category_list", ["user_id"]),
     (accounts, "goal_progress", ["id"]),
     (accounts, "budget_progress", ["user_id"]),
+    (accounts, "budget_in_force", ["user_id", "month"]),
     (accounts, "spending_summary", ["user_id"]),
     (tags, "users_with_tags", ["user_id"]),
     (tags, "tag_frequencies", ["user_id", "word"]),
