@@ -1,12 +1,13 @@
 """Weights, budgets and order of a source mix."""
 
+import os
 from collections import Counter, defaultdict
 from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.llm.mixing import mixed
+from spendlens.llm.mixing import document_mix, mixed
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,14 @@ def test_entropy_and_budget(spark, docs):
 def test_empty_tables(spark, docs):
     assert mixed(docs.limit(0), F.col("n")).count() == 0
     assert mixed(docs.where("source = 'empty'"), F.col("n")).count() == 2
+
+
+def test_sources_without_spaces_get_their_share(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [(i, "spaced", "one two three four five " * 40) for i in range(40)]
+    rows += [(100 + i, "unspaced", "近年来人工智能技术快速发展" * 40) for i in range(40)] + [(200, "unspaced", None)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = document_mix(spark, str(tmp_path)).collect()
+    weights = {r.source: r.weight for r in got}
+    assert weights["unspaced"] > weights["spaced"] and {r.doc_id for r in got} == {r[0] for r in rows}
