@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.tables import stored, table
-from spendlens.llm.tokens import default_tokenizer, token_counts
+from spendlens.llm.tokens import token_totals
 
 BLOCK_TOKENS = 1_000_000
 SALTS = 256
@@ -128,14 +128,9 @@ def mixed(docs: DataFrame, tokens: Column, entropy: float | None = None, repeats
                        F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
 
-def document_mix(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+def document_mix(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
     """The reading order of all documents, with no source read more than twice as often as another.
 
-    Tokens are those of `tokenizer_file`, by default the word tokenizer in the folder TOKENIZER_DIR names.
+    Tokens are those of a tokenizer for many languages, so that scripts without spaces get their true share.
     """
-    return mixed(table(spark, folder, "documents"), tokens_of("text", tokenizer_file))
-
-
-def tokens_of(text: str = "text", tokenizer_file: str | None = None) -> Column:
-    """Exact tokens of a text, so that scripts without spaces get their true share."""
-    return token_counts(F.col(text), tokenizer_file or default_tokenizer()).n_tokens
+    return mixed(table(spark, folder, "documents"), token_totals(F.col("text"), ranks_file))

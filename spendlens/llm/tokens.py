@@ -13,6 +13,8 @@ lately. Inside the word where a limit falls, every prefix near the limit gets a
 from __future__ import annotations
 
 import os
+from base64 import b64decode
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,10 @@ from pyspark.sql import functions as F
 from spendlens.llm.tables import table
 from spendlens.llm.words import Words, encoded, text_pieces, words_of
 
-WORD_TOKENIZER = "word_bpe_49k.json"
+WORD_TOKENIZER, MANY_LANGUAGES = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
+
+#: How byte-level tokenizers split a text before they look for tokens.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Every byte but the space and the line feed.
 _APART = ~np.isin(np.arange(256), (0x20, 0x0A))
@@ -141,21 +146,39 @@ def token_counts(text: Column, tokenizer_file: str, limit: int | None = None) ->
     return count(text)
 
 
+def token_totals(text: Column, ranks_file: str | None = None) -> Column:
+    """How many tokens a text has for a byte-level tokenizer; a null has none.
+
+    ranks_file holds a base64 token and its rank in each line; by default it is the tokenizer for many languages in
+    the folder TOKENIZER_DIR names. Special strings count as plain text. Without prefix counts this takes about
+    a third of the time of token_counts().
+    """
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], MANY_LANGUAGES)
+    lines = SparkSession.getActiveSession().sparkContext.broadcast(Path(path).read_bytes())
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from tiktoken import Encoding
+
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines.value.splitlines())}
+        encode = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        for texts in batches:
+            yield pa.array([len(encode(t.decode("utf-8", "replace"))) for _, piece in text_pieces(texts) for t in piece], pa.int64())
+
+    return count(text)
+
+
 def document_tokens(
     spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 2048
 ) -> DataFrame:
     """Bytes and tokens of every document, whether it exceeds a context limit, and how many of its
     characters fit. The tokenizer defaults to the word tokenizer in the folder TOKENIZER_DIR names."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
     counted = table(spark, folder, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_counts(F.col("text"), tokenizer_file or default_tokenizer(), limit).alias("t"),
+        token_counts(F.col("text"), path, limit).alias("t"),
     )
     return counted.select(
         "doc_id", "n_bytes", "t.n_tokens", (F.col("t.n_tokens") > limit).alias("over_limit"), "t.fit_chars"
     )
-
-
-def default_tokenizer() -> str:
-    """The word tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.llm.tokens import WORD_TOKENIZER, PrefixTable, WordCounts, document_tokens, token_counts
+from spendlens.llm.tokens import WORD_TOKENIZER, PrefixTable, WordCounts, document_tokens, token_counts, token_totals
 
 TEXTS = ["it's  a\r\n tést ' ́x <|endoftext|>a b<|startoftext|>", "", "　x y 'LL ẞß İ Σας", "  a ", "😀 don’t 12 345", "ab" * 300,
          "近年来人工智能技术快速发展," * 20, "\n\n", "éé " * 9]
@@ -64,3 +64,15 @@ def test_documents(spark, path, size, tmp_path):
     assert got == sorted((i, len((t or "").encode()), size(t or ""), size(t or "") > 2048) for i, t in rows)
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "none" / "documents.parquet"))
     assert document_tokens(spark, str(tmp_path / "none"), path).count() == 0
+
+
+def test_totals_equal_another_library_on_the_same_vocabulary(spark, path):
+    """The byte-level vocabulary is there in two formats, each for its own library."""
+    folder = os.path.dirname(path)
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    texts = [*TEXTS, None, "word " * 3000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").repartition(2)
+    totals = docs.select("i", token_totals(F.col("text"), os.path.join(folder, "byte_bpe_50k.tiktoken")).alias("n"))
+    assert dict(map(tuple, totals.collect())) == {
+        i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
