@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import decontaminate, lines, mixing, quality, simhash
+from spendlens.llm import decontaminate, lines, mixing, quality, simhash, tokens
 from spendlens.llm.tables import stored, table
 
 
@@ -42,7 +42,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Gives each document a row for every time it is read. Sorting by place gives the training order."""
-    plan = mixing.mixed(docs, mixing.tokens_of()).select(F.col("doc_id").alias("id"), "round", "place", "weight")
+    plan = mixing.mixed(docs, tokens.token_totals(F.col("text"))).select(F.col("doc_id").alias("id"), "round", "place", "weight")
     plan = plan.dropDuplicates(["id", "round"])  # rows that repeat a doc_id are read in the same rounds
     return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
 
