@@ -28,6 +28,8 @@ from spendlens.session import checkpoint_dir
 
 #: Payloads below this many bytes are stored as often as they occur.
 LEAST_SHARED = 1000
+#: Tasks over which the pages with one payload are spread.
+SALTS = 32
 FRAME_BYTES, BUNDLE_BYTES = 256 << 10, 8 << 20
 SKIPPED_FRAME, SEEK_TABLE_FRAME, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -134,13 +136,16 @@ def with_revisits(pages: DataFrame, least_shared: int = LEAST_SHARED) -> DataFra
     """page_id, url, html, digest, and refers_to: the page whose record holds the same payload.
 
     Of equal payloads of at least `least_shared` bytes the one with the largest page_id is stored. Only
-    ids and digests travel to find them. Rows without page_id are stored in full.
+    ids and digests travel to find them, those of a very common payload to many tasks. Rows without
+    page_id are stored in full.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"))
     keys = pages.where((F.octet_length("html") >= least_shared) & F.col("page_id").isNotNull()).select("page_id", "digest")
     stored = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("other"))
-    revisits = keys.join(stored.where("other < refers_to").drop("other"), "digest").where("page_id < refers_to").distinct()
+    shared = stored.where("other < refers_to").select("digest", "refers_to", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = keys.distinct().withColumn("salt", F.pmod(F.hash("page_id"), F.lit(SALTS)))
+    revisits = salted.join(shared, ["digest", "salt"]).where("page_id < refers_to").drop("salt")
     return pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to")
 
 
