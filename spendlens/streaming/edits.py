@@ -9,7 +9,7 @@ from spendlens.operators.changes import EDIT_VALUES, EXPENSE_COLUMNS
 from spendlens.plans.changes import EXPENSE_EDIT_MERGE_SQL
 from spendlens.session import run_dir
 from spendlens.sources.tables import Ledger
-from spendlens.streaming.io import BatchSink, latest_per_key, read_stream, run_available, use_rocksdb_state
+from spendlens.streaming.io import ChangeLog, read_stream, run_available, use_rocksdb_state
 
 
 def edit_state(edits: DataFrame) -> DataFrame:
@@ -40,19 +40,18 @@ def stream_edit_apply(spark: SparkSession, folder: str, out: str | None = None,
 
     The state is written as a changelog per micro-batch and merged with the
     stored expenses on read, so each batch writes only the expenses it touched.
+    From time to time the changelog is merged.
     With ``trigger`` the query keeps running and its handle is returned.
     """
     use_rocksdb_state(spark)
     led = Ledger(spark, folder)
     out = out or run_dir(spark, "stream_edit_apply")
-    sink = BatchSink(spark, f"{out}/edit_state")
-    query = run_available(edit_state(read_stream(spark, folder, "expense_edits")), f"{out}/_checkpoint",
-                          sink.write, output_mode="update", trigger=trigger)
+    state = edit_state(read_stream(spark, folder, "expense_edits"))
+    log = ChangeLog(spark, f"{out}/edit_state", state.schema, ["expense_id"])
+    query = run_available(state, f"{out}/_checkpoint", log.write, output_mode="update", trigger=trigger)
     if query is not None:
         return [query]
-    schema = ("expense_id string, latest struct<date: string, amount: double, category: string, "
-              "description: string, currency: string, tags: string>, deleted boolean")
-    return apply_edit_state(led.expenses, latest_per_key(sink.read(schema), ["expense_id"]))
+    return apply_edit_state(led.expenses, log.read())
 
 
 # Reference SQL (DuckDB): the final table equals the batch merge of all edits.
