@@ -7,6 +7,7 @@ import json
 import pandas as pd
 import pytest
 
+from spendlens import schemas
 from spendlens.plans import backups
 from spendlens.sources.backups import export_backups, restore_backups
 from spendlens.sources.exports import csv_lines, expenses_csv
@@ -105,6 +106,45 @@ def test_csv_export_reads_back_as_the_stored_rows(spark, odd):
             assert (a == "" and pd.isna(x)) or (a != "" and abs(float(a) - x) <= 0.005 and len(a.split(".")[1]) == 2)
 
 
+def _backed_up_ledger(spark, folder):
+    """Made-up tables: one stored row each, and backups of one owner, of two, of none, and one cut off."""
+    rows = lambda *users: {"id": {str(i): f"{u}-{i}" for i, u in enumerate(users)},
+                           "user_id": {str(i): u for i, u in enumerate(users)}, "Amount": {str(i): 5.5 for i in range(len(users))}}
+    goal = {"id": {"0": "g-new", "1": "g-old"}, "user_id": {"0": "u1", "1": "u1"}, "Name": {"0": "Bike", "1": "Other"},
+            "Target Amount": {"0": 300, "1": 1}}
+    names = ["Pets", " ", "", "Pets", 3, None, ["x"], "Ünusual "]
+    files = {
+        "one.json": {"expenses": rows("u1", "u1"), "recurring_expenses": rows("u1"), "financial_goals": goal, "custom_categories": names},
+        "two.json": {"expenses": rows("u2"), "recurring_expenses": rows("u3"), "custom_categories": ["Lost"]},
+        "none.json": {"expenses": rows(), "custom_categories": ["Lost"]},
+        "recurring.json": {"expenses": {}, "recurring_expenses": rows("u4"), "custom_categories": ["Boats"]},
+    }
+    bodies = [(name, json.dumps(body)) for name, body in files.items()] + [("cut.json", json.dumps(files["one.json"])[:-1])]
+    stored = {"expenses": {"id": "u1-0", "user_id": "u1", "description": "stored"}, "recurring_expenses": {"id": "r", "user_id": "u1"},
+              "financial_goals": {"id": "g-old", "user_id": "u1", "target_amount": 7.0}, "custom_categories": {"id": "c", "user_id": "u1", "name": "Pets"}}
+    for table, row in stored.items():
+        spark.createDataFrame([row], schemas.STORED[table]).write.parquet(f"{folder}/{table}.parquet")
+    spark.createDataFrame(bodies, "file_name string, body string").write.parquet(f"{folder}/backup_files.parquet")
+
+
+def test_backups_append_what_is_not_stored(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    _backed_up_ledger(spark, data)
+    appended = backups.append_custom_categories(spark, data, out=out).collect()
+    assert sorted((r.file_name, r.position, r.user_id, r.name) for r in appended) == [
+        ("one.json", 1, "u1", "Pets"), ("one.json", 2, "u1", " "), ("one.json", 3, "u1", ""), ("one.json", 4, "u1", "Pets"),
+        ("one.json", 8, "u1", "Ünusual "), ("recurring.json", 1, "u4", "Boats")]
+    assert len({r.id for r in appended} | {"c"}) == 7
+    written = Ledger(spark, out).custom_categories.collect()
+    assert sorted((r.id, r.user_id, r.name) for r in written) == sorted(
+        [("c", "u1", "Pets"), *((r.id, r.user_id, r.name) for r in appended)])
+    expenses = {r.id: r.description for r in backups.append_expenses(spark, data).collect()}
+    assert expenses == {"u1-0": "stored", "u1-1": None, "u2-0": None}
+    goals = {r.id: float(r.target_amount) for r in backups.append_goals(spark, data).collect()}
+    assert goals == {"g-old": 7.0, "g-new": 300.0}
+    assert {r.id for r in backups.append_recurring(spark, data).collect()} == {"r", "u1-0", "u3-0", "u4-0"}
+
+
 def test_appending_restored_rows_is_idempotent(spark, sf001):
     first = backups.append_expenses(spark, sf001)
     stored = Ledger(spark, sf001).expenses
