@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import changes
 from spendlens.session import run_dir
 from spendlens.sources.backups import export_backups, restore_backups
-from spendlens.sources.exports import csv_lines, expenses_csv, write_csv_files, write_per_user
+from spendlens.sources.exports import csv_lines, expenses_csv, write_csv_files, write_user_files
 from spendlens.sources.tables import Ledger, write_table
 
 EXPENSE_COLUMNS = ["id", "user_id", "date", "amount", "category", "description", "currency", "tags"]
@@ -82,7 +82,7 @@ def backup_export(spark: SparkSession, folder: str, out: str | None = None) -> D
                           led.custom_categories)
     out = out or run_dir(spark, "backup_export")
     docs = write_table(docs, out, "documents")
-    write_per_user(docs, "body", f"{out}/files")
+    write_user_files(docs.select("user_id", F.col("body").alias("value")), f"{out}/files")
     return docs
 
 

@@ -10,7 +10,7 @@ import pytest
 from spendlens import schemas
 from spendlens.plans import backups
 from spendlens.sources.backups import export_backups, restore_backups
-from spendlens.sources.exports import csv_lines, expenses_csv
+from spendlens.sources.exports import csv_lines, expenses_csv, write_user_files
 from spendlens.sources.tables import Ledger
 
 EXPENSE_COLUMNS = ["id", "user_id", "date", "amount", "category", "description", "currency", "tags"]
@@ -172,6 +172,20 @@ def test_csv_files_equal_the_returned_text(spark, odd, tmp_path):
             assert fh.read() == result.loc[user, "csv"]
 
 
+def test_user_files_read_back_with_their_users(spark, tmp_path):
+    import glob
+
+    users = ["u1", "a b", "x/y:z=%1", "{é}[^]", "#'\"*?\\", "..", "tab\tend"]
+    texts = [(user, f"{user} {i}") for user in users for i in range(3)] + [(None, "no owner"), ("", "no name")]
+    path = str(tmp_path / "files")
+    write_user_files(spark.createDataFrame(texts, "user_id string, value string").coalesce(1), path)
+    back = [(r.user_id, r.value) for r in spark.read.text(path).collect()]
+    assert sorted(back, key=str) == sorted([t for t in texts if t[0]] + [(None, "no name")], key=str)
+    assert [len(glob.glob(f"{folder}/*")) for folder in glob.glob(f"{path}/*")] == [1] * (len(users) + 1)
+    with pytest.raises(FileExistsError):
+        write_user_files(spark.createDataFrame(texts, "user_id string, value string"), path)
+
+
 @pytest.mark.parametrize("job,table", [("append_expenses", "expenses"), ("append_recurring", "recurring_expenses"),
                                        ("append_goals", "financial_goals")])
 def test_rerunning_on_the_written_table_adds_nothing(spark, sf001, tmp_path, job, table):
