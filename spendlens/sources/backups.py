@@ -11,7 +11,7 @@ is linear in the document size and large documents spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import iso_date
@@ -27,6 +27,8 @@ GOAL_FIELDS = {"id": "id", "user_id": "user_id", "Name": "name", "Target Amount"
 TABLE_FIELDS = {"expenses": EXPENSE_FIELDS, "recurring_expenses": RECURRING_FIELDS,
                 "financial_goals": GOAL_FIELDS}
 MONEY_FIELDS = {"amount", "target_amount", "current_amount"}
+# Rows whose cells are turned into JSON text together.
+PIECE_ROWS = 5_000
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -120,26 +122,23 @@ def restore_backups(files: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _column_maps(rows: DataFrame, fields: dict[str, str]) -> Column:
-    """A struct ``{display column: {row index: value}}`` from a sorted array of row structs."""
-    idx = F.transform(F.col("rows"), lambda x, i: i.cast("string"))
+def _members(value: Column) -> Column:
+    """The JSON text of an object or array without its brackets."""
+    text = F.to_json(value)
+    return F.substring(text, F.lit(2), F.length(text) - 2)
 
-    def field(name: str):
-        return lambda x: x[name]
 
-    return F.struct(*[F.map_from_arrays(idx, F.transform(F.col("rows"), field(col))).alias(display)
-                      for display, col in fields.items()])
-
-
-def _per_user(table: DataFrame, fields: dict[str, str]) -> DataFrame:
+def _pieces(table: DataFrame, part: int, fields: dict[str, str]) -> DataFrame:
+    """``(user_id, part, piece, texts)``: for every ``PIECE_ROWS`` rows of a user, in id order, the JSON members
+    of each display column's object."""
     cols = list(fields.values())
-    grouped = table.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct(*cols))).alias("rows"))
-    return grouped.select("user_id", _column_maps(grouped, fields).alias("doc"))
-
-
-def _empty_maps(fields: dict[str, str], types: dict[str, str]) -> Column:
-    return F.struct(*[F.create_map().cast(f"map<string,{types.get(col, 'string')}>").alias(display)
-                      for display, col in fields.items()])
+    index = F.row_number().over(Window.partitionBy("user_id").orderBy(*cols)) - 1
+    rows = table.where(F.col("user_id").isNotNull()).select(*cols, index.alias("index"))
+    piece = F.floor(F.col("index") / PIECE_ROWS).cast("int").alias("piece")
+    grouped = rows.groupBy("user_id", piece).agg(F.array_sort(F.collect_list(F.struct("index", *cols))).alias("rows"))
+    indexes = F.col("rows.index").cast("array<string>")
+    texts = F.array(*[_members(F.map_from_arrays(indexes, F.col(f"rows.{col}"))) for col in cols])
+    return grouped.select("user_id", F.lit(part).alias("part"), "piece", texts.alias("texts"))
 
 
 def export_backups(users: DataFrame, expenses: DataFrame, recurring: DataFrame, goals: DataFrame,
@@ -149,21 +148,30 @@ def export_backups(users: DataFrame, expenses: DataFrame, recurring: DataFrame,
     Row indexes count from 0 in ascending id order within the user; values are as
     stored (text as strings, money as numbers, NULL as null).  Custom category
     names are listed in category id order.  The document of one user is a single
-    value, so its size is bounded by that user's ledger.
+    value.  It is joined from the finished texts of a few thousand rows each, so a
+    large account needs memory for its text, but not for all its rows as objects.
     """
-    money = {"amount": "double", "target_amount": "double", "current_amount": "double"}
-    parts = {
-        "expenses": _per_user(expenses, EXPENSE_FIELDS),
-        "recurring_expenses": _per_user(recurring, RECURRING_FIELDS),
-        "financial_goals": _per_user(goals, GOAL_FIELDS),
-    }
-    names = (custom_categories.groupBy("user_id")
-             .agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "name"))), lambda x: x["name"])
-                  .alias("names")))
-    out = users.select(F.col("id").alias("user_id"))
-    for table, part in parts.items():
-        out = out.join(part.withColumnRenamed("doc", table), "user_id", "left")
-    out = out.join(names, "user_id", "left")
-    body = F.struct(*[F.coalesce(F.col(t), _empty_maps(TABLE_FIELDS[t], money)).alias(t) for t in parts],
-                    F.coalesce(F.col("names"), F.array().cast("array<string>")).alias("custom_categories"))
-    return out.select("user_id", F.to_json(body).alias("body"))
+    tables = dict(zip(TABLE_FIELDS, (expenses, recurring, goals)))
+    names = F.transform(F.array_sort(F.collect_list(F.struct("id", "name"))), lambda x: x["name"])
+    pieces = custom_categories.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(names.alias("names")).select(
+        "user_id", F.lit(len(tables)).alias("part"), F.lit(0).alias("piece"), F.array(_members(F.col("names"))).alias("texts"))
+    for part, (name, table) in enumerate(tables.items()):
+        pieces = pieces.unionByName(_pieces(table, part, TABLE_FIELDS[name]))
+    listed = users.select(F.col("id").alias("user_id"), F.lit(-1).alias("part"), F.lit(0).alias("piece"),
+                          F.array().cast("array<string>").alias("texts"))
+    per_user = pieces.unionByName(listed).groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.struct("part", "piece", "texts"))).alias("pieces"),
+        F.count(F.when(F.col("part") == -1, 1)).cast("int").alias("n")).where("n > 0")
+    per_user = per_user.select("user_id", "pieces", F.explode(F.array_repeat(F.lit(0), F.col("n"))))
+
+    def text(part: int, at: int) -> Column:
+        own = F.filter("pieces", lambda x: x["part"] == part)
+        return F.array_join(F.transform(own, lambda x: x["texts"][at]), ",")
+
+    body = []
+    for part, (name, fields) in enumerate(TABLE_FIELDS.items()):
+        for at, display in enumerate(fields):
+            body += [F.lit((f'"{name}":{{' if at == 0 else "") + f'"{display}":{{'), text(part, at),
+                     F.lit("}," if at + 1 < len(fields) else "}},")]
+    return per_user.select("user_id", F.concat(F.lit("{"), *body, F.lit('"custom_categories":['), text(len(tables), 0),
+                                               F.lit("]}")).alias("body"))

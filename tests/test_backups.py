@@ -9,6 +9,7 @@ import pytest
 
 from spendlens import schemas
 from spendlens.plans import backups
+from spendlens.sources import backups as backup_files
 from spendlens.sources.backups import export_backups, restore_backups
 from spendlens.sources.exports import csv_lines, expenses_csv, write_user_files
 from spendlens.sources.tables import Ledger
@@ -54,6 +55,21 @@ def test_every_user_gets_a_document_with_four_members(spark, sf0001):
         assert [ids[k] for k in ids] == sorted(ids.values())
 
 
+def test_documents_joined_from_pieces_hold_every_row_in_order(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(backup_files, "PIECE_ROWS", 3)
+    led = Ledger(spark, sf0001)
+    docs = export_backups(led.users, led.expenses, led.recurring_expenses, led.financial_goals, led.custom_categories)
+    bodies = {r.user_id: json.loads(r.body) for r in docs.collect()}
+    wanted = {}
+    for row in sorted(led.expenses.collect(), key=lambda r: r.id):
+        wanted.setdefault(row.user_id, []).append(row)
+    assert max(map(len, wanted.values())) > 30
+    for user, body in bodies.items():
+        for display, column in backup_files.EXPENSE_FIELDS.items():
+            cells = [(str(i), row[column]) for i, row in enumerate(wanted.get(user, []))]
+            assert list(body["expenses"][display].items()) == cells
+
+
 def test_restore_handles_odd_files(spark):
     # Made-up backup files for the test: one good, one with NaN and a quoted amount,
     # one cut off, one not an object, one with expenses as a list.
