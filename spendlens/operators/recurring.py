@@ -4,7 +4,11 @@ payments that have no template yet."""
 from __future__ import annotations
 
 import datetime as dt
+import sys
+from itertools import repeat
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +17,9 @@ from spendlens.operators.accounts import recurring_listing
 from spendlens.operators.currency import convert_expenses
 from spendlens.sources.rates import RateBook
 
+# Ships this module's code with the tasks that match pairs, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Days, or else months, from one due date of a template to the next.
 STEP_DAYS = {"Daily": 1, "Weekly": 7, "Bi-weekly": 14}
 STEP_MONTHS = {"Monthly": 1, "Quarterly": 3, "Yearly": 12}
@@ -46,25 +53,35 @@ def due_dates(recurring: DataFrame, until: dt.date) -> DataFrame:
         F.col("id").alias("template_id"), "user_id", "category", "description", "amount", "due_date")
 
 
-def one_to_one(pairs: DataFrame, left: list[str], right: list[str], order: list[str]) -> DataFrame:
+def one_to_one(pairs: DataFrame, left: list[str], right: list[str], order: list[str], within: list[str] | None = None) -> DataFrame:
     """The pairs that stay when they are taken by `order` and any with a side already taken is skipped.
 
-    `order` must tell all pairs apart. In each pass, every pair that is the first for both its sides is taken;
-    no other pair could keep it from being taken. So the passes agree with going through one sorted list, but
-    only look at the pairs of one side at a time. Each pass is checkpointed and leaves fewer pairs.
+    `order` must tell all pairs apart; copies of a pair stay together. `within` names columns that two pairs with
+    a side in common always share: each of these groups is gone through by itself, in one task. The pairs stream
+    through it in order, and only the sides already taken are kept in memory.
     """
-    of_left, of_right, first = Window.partitionBy(*left), Window.partitionBy(*right), F.struct(*order)
-    taken, open_ = None, pairs
-    while True:
-        judged = open_.withColumn("__right", F.min(first).over(of_right)).withColumn("__left", F.min(first).over(of_left))
-        judged = judged.withColumn("__taken", (F.col("__left") == first) & (F.col("__right") == first))
-        judged = judged.withColumn("__over", F.max("__taken").over(of_left))
-        judged = judged.withColumn("__over", F.col("__over") | F.max("__taken").over(of_right)).checkpoint()
-        new = judged.where("__taken").select(pairs.columns)
-        taken = new if taken is None else taken.unionByName(new)
-        open_ = judged.where("NOT __over").select(pairs.columns)
-        if open_.isEmpty():
-            return taken
+    within = within or []
+    spread = pairs.repartition(*within) if within else pairs.repartition(1)
+
+    def take(batches):
+        group, last, lefts, rights = None, None, set(), set()
+        for batch in batches:
+            def rows(names):
+                return zip(*(batch[name].to_pylist() for name in names)) if names else repeat((), len(batch))
+
+            stays = []
+            for own, a, b, place in zip(rows(within), rows(left), rows(right), rows(order)):
+                if own != group:
+                    group, last, lefts, rights = own, None, set(), set()
+                free = place == last or (a not in lefts and b not in rights)
+                if free:
+                    last = place
+                    lefts.add(a)
+                    rights.add(b)
+                stays.append(free)
+            yield batch.filter(pa.array(stays, pa.bool_()))
+
+    return spread.sortWithinPartitions(*within, *order).mapInArrow(take, pairs.schema)
 
 
 def due_matches(recurring: DataFrame, expenses: DataFrame, users: DataFrame, book: RateBook, until: dt.date) -> DataFrame:
@@ -78,12 +95,14 @@ def due_matches(recurring: DataFrame, expenses: DataFrame, users: DataFrame, boo
     near = F.explode(F.sequence(F.date_sub("due_date", PAID_WITHIN_DAYS), F.date_add("due_date", PAID_WITHIN_DAYS)))
     paid = convert_expenses(expenses, users, book).select(
         F.col("id").alias("expense_id"), "user_id", "category", iso_date("date").alias("paid_on"), "amount_converted")
-    # Joined by day, so that the expenses of one large account are spread over tasks.
-    pairs = dues.withColumn("paid_on", near).join(paid, ["user_id", "category", "paid_on"])
+    # Joined by day, so that the expenses of one large account are spread over tasks. Few templates make many due
+    # dates, so these are never broadcast, however small the table of templates is.
+    pairs = dues.withColumn("paid_on", near).hint("merge").join(paid, ["user_id", "category", "paid_on"])
     pairs = pairs.where(F.abs(F.col("amount_converted") - F.col("amount")) <= PAID_WITHIN_SHARE * F.col("amount")).select(
-        F.abs(F.datediff("paid_on", "due_date")).alias("apart"), "due_date", "template_id", "expense_id", "paid_on")
-    matched = one_to_one(pairs, ["template_id", "due_date"], ["expense_id"], ["apart", "due_date", "template_id", "expense_id"])
-    return dues.join(matched.drop("apart"), ["template_id", "due_date"], "left").select(
+        "user_id", "category", F.abs(F.datediff("paid_on", "due_date")).alias("apart"), "due_date", "template_id", "expense_id", "paid_on")
+    matched = one_to_one(pairs, ["template_id", "due_date"], ["expense_id"], ["apart", "due_date", "template_id", "expense_id"],
+                         within=["user_id", "category"])
+    return dues.join(matched.drop("apart", "user_id", "category"), ["template_id", "due_date"], "left").select(
         "template_id", "user_id", "due_date", "amount", "expense_id", "paid_on")
 
 

@@ -45,6 +45,19 @@ def test_pairs_are_taken_as_from_a_sorted_list(spark):
     assert recurring.one_to_one(got.limit(0), ["a"], ["b"], ["apart", "a", "b"]).count() == 0
 
 
+def test_due_dates_are_matched_without_passing_the_driver(spark, sf0001):
+    """Made-up chain of pairs in which each must wait for the one before, and a plan that broadcasts no due dates."""
+    chain = [(i, i // 2, (i + 1) // 2) for i in range(120)]
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("chain", "matching a long chain")
+    got = recurring.one_to_one(spark.createDataFrame(chain, "place int, a int, b int"), ["a"], ["b"], ["place"]).collect()
+    assert len(jobs.getJobIdsForGroup("chain")) < 10
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.place for r in got] == list(range(0, 120, 2))
+    plan = plans.recurring_due_matches(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
+
+
 def test_regular_payments(spark):
     def paid(name, start, gaps):
         days = [start + dt.timedelta(sum(gaps[:i])) for i in range(len(gaps) + 1)]
