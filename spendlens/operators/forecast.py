@@ -25,6 +25,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,12 +129,10 @@ def bootstrap_stats(train: DataFrame, n_trees: int = N_TREES, seed: int = SEED,
 
     def sums(batches):
         for batch in batches:
-            weights = poisson_weights(batch["h"].to_numpy(), n_trees)
-            trees, at = np.nonzero(weights)
-            drawn = batch.iloc[at].assign(tree=trees, sw=weights[trees, at].astype(float))
-            drawn["swy"] = drawn["sw"] * drawn["label"]
-            yield drawn.groupby(key, as_index=False).agg(
-                sw=("sw", "sum"), swy=("swy", "sum"), ymin=("label", "min"), ymax=("label", "max"))
+            user, users = pd.factorize(batch["user_id"])
+            tree, X, sw, swy, ymin, ymax = stats_from_rows(batch, user, n_trees)
+            yield pd.DataFrame({"user_id": users[tree // n_trees], "tree": tree % n_trees, **dict(zip(FEATURES, X.T)),
+                                "sw": sw, "swy": swy, "ymin": ymin, "ymax": ymax})
 
     types = ", ".join(f"{name} long" for name in key[1:])
     partial = rows.mapInPandas(sums, f"user_id string, {types}, sw double, swy double, ymin double, ymax double")
@@ -172,74 +171,61 @@ def grow_forest(tree, X, sw, swy, ymin, ymax, qtree=None, Q=None):
     weight = np.zeros(cap)
     node_tree = np.full(cap, -1, dtype=np.int64)
     node_tree[:n_trees] = np.arange(n_trees)
-    node = tree.astype(np.int64).copy()
-    qnode = qtree.astype(np.int64).copy() if qtree is not None else np.zeros(0, dtype=np.int64)
-    frontier = np.unique(node)
     n_nodes = n_trees
-    Xi = X.astype(np.int64)
-    Qi = Q.astype(np.int64) if Q is not None else np.zeros((0, X.shape[1]), dtype=np.int64)
+    # The points of open nodes, node by node; closed ones are dropped at every level.
+    order = np.argsort(tree, kind="stable")
+    frontier, counts = np.unique(tree, return_counts=True)
+    X, w, s, ymin, ymax = X[order].T.astype(np.int64), sw[order], swy[order], ymin[order], ymax[order]
+    if qtree is not None:
+        qnode, Q = qtree.astype(np.int64), Q.T.astype(np.int64)
+        asking = np.arange(len(qnode))
     while len(frontier):
-        loc = np.full(n_nodes, -1, dtype=np.int64)
-        loc[frontier] = np.arange(len(frontier))
-        pts = np.nonzero(loc[node] >= 0)[0]
-        ln = loc[node[pts]]
-        F_ = len(frontier)
-        W = np.bincount(ln, sw[pts], F_)
-        S = np.bincount(ln, swy[pts], F_)
-        cnt = np.bincount(ln, None, F_)
-        lo = np.full(F_, np.inf)
-        hi = np.full(F_, -np.inf)
-        np.minimum.at(lo, ln, ymin[pts])
-        np.maximum.at(hi, ln, ymax[pts])
-        best_gain = np.full(F_, -np.inf)
-        best_f = np.full(F_, -1, dtype=np.int64)
-        best_thr = np.full(F_, np.nan)
-        # Only nodes with differing labels and more than one point look for a split.
-        cand = np.nonzero((lo != hi) & (cnt > 1))[0]
-        if len(cand):
-            cloc = np.full(F_, -1, dtype=np.int64)
-            cloc[cand] = np.arange(len(cand))
-            keep = cloc[ln] >= 0
-            cp, cl = pts[keep], cloc[ln[keep]]
-            C = len(cand)
-            Wc, Sc = W[cand], S[cand]
-            cg = np.full(C, -np.inf)
-            cf = np.full(C, -1, dtype=np.int64)
-            ct = np.full(C, np.nan)
-            wp, sp = sw[cp], swy[cp]
-            P = len(cp)
-            positions = np.arange(P)
-            for f in range(len(DOMAIN)):
-                xf = Xi[cp, f]
-                order = np.argsort(cl * 32 + xf)
-                node_s, x_s = cl[order], xf[order]
-                starts = np.flatnonzero(np.r_[True, node_s[1:] != node_s[:-1]])
-                counts = np.diff(np.r_[starts, P])
-                cw, cs = np.cumsum(wp[order]), np.cumsum(sp[order])
-                lw = cw - np.repeat(np.r_[0.0, cw][starts], counts)
-                ls = cs - np.repeat(np.r_[0.0, cs][starts], counts)
-                Wn, Sn = Wc[node_s], Sc[node_s]
-                # A split after a point is valid when the next point of the node has a larger value.
-                valid = np.r_[(node_s[1:] == node_s[:-1]) & (x_s[1:] != x_s[:-1]), False]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    gain = np.where(valid, ls * ls / lw + (Sn - ls) ** 2 / (Wn - lw), -np.inf)
-                # Gains within a relative 1e-9 of the node's best count as ties; the lowest threshold wins.
-                gmax = np.maximum.reduceat(gain, starts)
-                tol = TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(gmax), gmax, 0.0)), 1.0)
-                ok = gain >= np.repeat(gmax - tol, counts)
-                first = np.minimum.reduceat(np.where(ok, positions, P - 1), starts)
-                g = gain[first]
-                cut = (x_s[first] + x_s[np.minimum(first + 1, P - 1)]) / 2.0
-                nodes_here = node_s[starts]
-                prev = cg[nodes_here]
-                better = g > prev + TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(prev), prev, 0.0)), 1.0)
-                upd = nodes_here[better]
-                cg[upd], cf[upd], ct[upd] = g[better], f, cut[better]
-            best_gain[cand], best_f[cand], best_thr[cand] = cg, cf, ct
-        splits = (lo != hi) & (best_f >= 0) & np.isfinite(best_gain)
+        starts = np.cumsum(counts) - counts
+        W, S = np.add.reduceat(w, starts), np.add.reduceat(s, starts)
+        lo, hi = np.minimum.reduceat(ymin, starts), np.maximum.reduceat(ymax, starts)
         weight[frontier] = W
-        leaf_nodes = frontier[~splits]
-        value[leaf_nodes] = np.where(lo == hi, lo, S / W)[~splits]
+        value[frontier] = np.where(lo == hi, lo, S / W)
+        # Only nodes with differing labels and more than one point look for a split.
+        cand = (lo != hi) & (counts > 1)
+        kept = np.flatnonzero(np.repeat(cand, counts))
+        frontier, counts, W, S = frontier[cand], counts[cand], W[cand], S[cand]
+        X, w, s, ymin, ymax = (a.take(kept, axis=-1) for a in (X, w, s, ymin, ymax))
+        C = len(frontier)
+        starts, ln = np.cumsum(counts) - counts, np.repeat(np.arange(C), counts)
+        same_node = ln[1:] == ln[:-1]
+        # Weights and label sums, added up together. Labels count from their node's mean, so that the running sum
+        # stays near 0 and large amounts of one user leave the splits of others alone.
+        ws = w + 1j * (s - w * (S / W).take(ln))
+        square = S * S / W
+        best_gain, best_f, best_thr = np.full(C, -np.inf), np.full(C, -1, dtype=np.int64), np.full(C, np.nan)
+        for f in range(len(DOMAIN)):
+            key = ln * 32 + X[f]
+            order = np.argsort(key)
+            x = key.take(order) & 31
+            # A split after a point is valid when the next point of the node has a larger value.
+            cuts = np.flatnonzero(same_node & (x[1:] != x[:-1]))
+            if not len(cuts):
+                continue
+            total, at = np.cumsum(ws.take(order)), ln.take(cuts)
+            before = total.take(cuts) - np.r_[0.0, total][starts].take(at)
+            lw, ls = before.real, before.imag
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = ls * ls / lw + ls * ls / (W.take(at) - lw) + square.take(at)
+            # Gains within a relative 1e-9 of the node's best count as ties; the lowest threshold wins.
+            begins = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+            nodes_here = at[begins]
+            least = np.full(C, np.inf)
+            gmax = np.maximum.reduceat(gain, begins)
+            least[nodes_here] = gmax - TIE_TOLERANCE * np.maximum(np.abs(gmax), 1.0)
+            ties = np.flatnonzero(gain >= least.take(at))
+            tied = at.take(ties)
+            first = ties[np.r_[True, tied[1:] != tied[:-1]][:len(ties)]]
+            g, nodes_here = gain[first], at[first]
+            prev = best_gain[nodes_here]
+            better = g > prev + TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(prev), prev, 0.0)), 1.0)
+            upd, cut = nodes_here[better], cuts[first[better]]
+            best_gain[upd], best_f[upd], best_thr[upd] = g[better], f, (x[cut] + x[cut + 1]) / 2.0
+        splits = (best_f >= 0) & np.isfinite(best_gain)
         split_nodes = frontier[splits]
         k = len(split_nodes)
         new_left = n_nodes + 2 * np.arange(k)
@@ -247,16 +233,20 @@ def grow_forest(tree, X, sw, swy, ymin, ymax, qtree=None, Q=None):
         right[split_nodes] = new_left + 1
         feat[split_nodes] = best_f[splits]
         thr[split_nodes] = best_thr[splits]
+        value[split_nodes] = np.nan
         node_tree[new_left] = node_tree[split_nodes]
         node_tree[new_left + 1] = node_tree[split_nodes]
         n_nodes += 2 * k
-        for arr_node, arr_x in ((node, Xi), (qnode, Qi)):
-            moving = np.nonzero(feat[arr_node] >= 0)[0] if len(arr_node) else np.zeros(0, dtype=np.int64)
-            moving = moving[left[arr_node[moving]] >= 0]
-            cur = arr_node[moving]
-            go_left = arr_x[moving, feat[cur]] <= thr[cur]
-            arr_node[moving] = np.where(go_left, left[cur], right[cur])
-        frontier = np.concatenate([new_left, new_left + 1])
+        # All left children follow in the order of their parents, then all right ones.
+        goes_left = X[best_f.take(ln), np.arange(len(ln))] <= best_thr.take(ln)
+        moved = np.r_[np.flatnonzero(goes_left & splits.take(ln)), np.flatnonzero(~goes_left & splits.take(ln))]
+        n_left = np.bincount(ln[goes_left], minlength=C)[splits]
+        frontier, counts = np.r_[new_left, new_left + 1], np.r_[n_left, counts[splits] - n_left]
+        X, w, s, ymin, ymax = (a.take(moved, axis=-1) for a in (X, w, s, ymin, ymax))
+        if qtree is not None:
+            asking = asking[feat.take(qnode.take(asking)) >= 0]
+            node = qnode.take(asking)
+            qnode[asking] = left.take(node) + (Q[feat.take(node), asking] > thr.take(node))
     nodes = pd.DataFrame({"tree": node_tree[:n_nodes], "node": np.arange(n_nodes), "feature": feat[:n_nodes],
                           "threshold": thr[:n_nodes], "left": left[:n_nodes], "right": right[:n_nodes],
                           "value": value[:n_nodes], "weight": weight[:n_nodes]})
@@ -294,49 +284,49 @@ def predict_block(stats: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     return out[columns]
 
 
-NODE_ARRAYS = ["feature", "threshold", "left", "right", "value", "weight"]
-
+def node_lists(users, numbers, nodes: pd.DataFrame) -> pa.RecordBatch:
+    """One row per tree with its nodes as parallel lists (node i of a tree at index i, children as such indexes).
 
-def _tree_arrays(user, trees: np.ndarray, nodes: pd.DataFrame) -> pd.DataFrame:
-    """One row per tree with its nodes as parallel lists (node i of a tree at index i).
-
-    ``feature`` is the feature index (-1 for a leaf) and ``left``/``right`` are
-    the child positions (-1 for a leaf); ``fit_forests`` decodes them.
+    Feature, threshold and children are NULL at leaves, the value at splits. ``users`` and ``numbers`` hold the user
+    and the number of each value of ``nodes["tree"]``.
     """
-    order = np.lexsort((nodes["node"].to_numpy(), nodes["tree"].to_numpy()))
-    tree = nodes["tree"].to_numpy()[order]
-    node = nodes["node"].to_numpy()[order]
+    nodes = nodes[nodes["weight"].to_numpy() > 0]
+    nodes = nodes.iloc[np.argsort(nodes["tree"].to_numpy(), kind="stable")]
+    tree, node = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
     starts = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]])
-    local = np.arange(len(node)) - np.repeat(starts, np.diff(np.r_[starts, len(node)]))
-    position = np.full(int(node.max()) + 1, -1, dtype=np.int64)
-    position[node] = local
+    ends = np.r_[starts, len(node)]
+    position = np.zeros(int(node.max()) + 1, dtype=np.int32)
+    position[node] = np.arange(len(node)) - np.repeat(starts, np.diff(ends))
+    feature = nodes["feature"].to_numpy()
+    leaf = feature < 0
+
+    def lists(values) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
-    def child(col: str) -> np.ndarray:
-        c = nodes[col].to_numpy()[order]
-        return np.where(c >= 0, position[np.clip(c, 0, None)], -1)
+    def child(name: str) -> pa.Array:
+        return lists(pa.array(position[np.where(leaf, 0, nodes[name].to_numpy())], mask=leaf))
 
-    cut = starts[1:]
-    out = {"user_id": user, "tree": trees[tree[starts]].astype(np.int64)}
-    for name, values in (("feature", nodes["feature"].to_numpy()[order]),
-                         ("threshold", nodes["threshold"].to_numpy()[order]),
-                         ("left", child("left")), ("right", child("right")),
-                         ("value", nodes["value"].to_numpy()[order]), ("weight", nodes["weight"].to_numpy()[order])):
-        out[name] = np.split(values, cut)
-    return pd.DataFrame(out)[["user_id", "tree", *NODE_ARRAYS]]
+    tree = tree[starts]
+    return pa.RecordBatch.from_pydict({
+        "user_id": pa.array(np.asarray(users, dtype=object)[tree], pa.string()),
+        "tree": pa.array(np.asarray(numbers)[tree], pa.int32()), "n_nodes": pa.array(np.diff(ends), pa.int32()),
+        "feature": lists(pa.array(FEATURES).take(pa.array(feature, mask=leaf))),
+        "threshold": lists(pa.array(nodes["threshold"].to_numpy(), mask=leaf)), "left": child("left"), "right": child("right"),
+        "value": lists(pa.array(nodes["value"].to_numpy(), mask=~leaf)), "weight": lists(pa.array(nodes["weight"].to_numpy()))})
 
 
-def tree_nodes(stats: pd.DataFrame) -> pd.DataFrame:
+def tree_nodes(stats: pd.DataFrame) -> pa.RecordBatch:
     """For one user and block of trees: each fitted tree as node lists."""
-    if stats.empty:
-        return pd.DataFrame(columns=["user_id", "tree", *NODE_ARRAYS])
     trees, tree_idx, X, sw, swy, ymin, ymax = _arrays(stats)
     nodes, _ = grow_forest(tree_idx, X, sw, swy, ymin, ymax)
-    return _tree_arrays(stats["user_id"].iloc[0], trees, nodes)
+    return node_lists([stats["user_id"].iloc[0]] * len(trees), trees, nodes)
 
 
-# --- Small users: bootstrap and fit from raw rows in one task --------------------
+# --- Small users: bootstrap and fit many of them at once from raw rows ----------
 
 RAW_ROWS_LIMIT = 5_000
+# Rows of small users whose forests are grown together: a step of the builder costs about the same for one as for many.
+BATCH_ROWS = 2_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX2 = np.uint64(0x94D049BB133111EB)
@@ -367,69 +357,79 @@ def poisson_weights(row_hash: np.ndarray, n_trees: int) -> np.ndarray:
     return np.searchsorted(_CDF, u, side="right")
 
 
-def stats_from_rows(rows: pd.DataFrame, n_trees: int):
-    """Bootstrap statistics per (tree, feature vector) from one user's raw training rows."""
-    rows = rows.sort_values("h", kind="stable")
-    w = poisson_weights(rows["h"].to_numpy(), n_trees)
-    y = rows["label"].to_numpy(dtype=float)
+def stats_from_rows(rows: pd.DataFrame, user: np.ndarray, n_trees: int):
+    """Bootstrap statistics per (tree, feature vector) from the raw training rows of users numbered in ``user``.
+
+    Tree t of user u has the number ``u * n_trees + t``.
+    """
     X = rows[FEATURES].to_numpy(dtype=np.int64)
-    code = X[:, 0] * 416 + X[:, 1] * 32 + X[:, 2]
-    tt, rr = np.nonzero(w)
-    key = tt.astype(np.int64) * 4096 + code[rr]
-    uniq, inv = np.unique(key, return_inverse=True)
-    ww = w[tt, rr].astype(float)
-    sw = np.bincount(inv, ww)
-    swy = np.bincount(inv, ww * y[rr])
-    ymin = np.full(len(uniq), np.inf)
-    ymax = np.full(len(uniq), -np.inf)
-    np.minimum.at(ymin, inv, y[rr])
-    np.maximum.at(ymax, inv, y[rr])
-    c = uniq % 4096
-    Xu = np.column_stack([c // 416, (c % 416) // 32, c % 32])
-    trees, tree_idx = np.unique(uniq // 4096, return_inverse=True)
-    return trees, tree_idx, Xu, sw, swy, ymin, ymax
-
-
-def _predict_arrays(user, arrays, queries: pd.DataFrame) -> pd.DataFrame:
-    trees, tree_idx, X, sw, swy, ymin, ymax = arrays
-    q = queries[FEATURES].drop_duplicates().sort_values(FEATURES).reset_index(drop=True)
-    m, t = len(q), len(trees)
-    qtree = np.repeat(np.arange(t), m)
-    Q = np.tile(q.to_numpy(dtype=np.int64), (t, 1))
-    _, predicted = grow_forest(tree_idx, X, sw, swy, ymin, ymax, qtree, Q)
-    per_tree = predicted.reshape(t, m)
-    out = q.copy()
-    out["pred_sum"] = per_tree.sum(axis=0)
-    out["n_trees"] = t
-    out["pred_min"] = per_tree.min(axis=0)
-    out["pred_max"] = per_tree.max(axis=0)
-    out.insert(0, "user_id", user)
-    return out
+    key = user * 4096 + X[:, 0] * 416 + X[:, 1] * 32 + X[:, 2]
+    order = np.lexsort((rows["h"].to_numpy(), key))
+    key, y = key[order], rows["label"].to_numpy(dtype=float)[order]
+    w = poisson_weights(rows["h"].to_numpy()[order], n_trees).astype(float)
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    sw = np.add.reduceat(w, starts, axis=1)
+    at = np.nonzero(sw)
+    swy = np.add.reduceat(w * y, starts, axis=1)[at]
+    ymin = np.minimum.reduceat(np.where(w > 0, y, np.inf), starts, axis=1)[at]
+    ymax = np.maximum.reduceat(np.where(w > 0, y, -np.inf), starts, axis=1)[at]
+    point = order[starts][at[1]]
+    return user[point] * n_trees + at[0], X[point], sw[at], swy, ymin, ymax
 
 
 def predict_raw(rows: pd.DataFrame, queries: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
-    """For one small user: bootstrap, fit ``n_trees`` trees and score the query feature vectors."""
+    """For a few small users: bootstrap, fit ``n_trees`` trees each and score their query feature vectors.
+
+    Queries without a ``user_id`` are for the only user of ``rows``.
+    """
     columns = ["user_id", *FEATURES, "pred_sum", "n_trees", "pred_min", "pred_max"]
-    if rows.empty or queries.empty:
-        return pd.DataFrame(columns=columns)
-    arrays = stats_from_rows(rows, n_trees)
-    if len(arrays[1]) == 0:
+    user, users = pd.factorize(rows["user_id"])
+    if "user_id" not in queries:
+        queries = queries.assign(user_id=users[0])
+    q = queries[["user_id", *FEATURES]].drop_duplicates()
+    asker = pd.Index(users).get_indexer(q["user_id"])
+    q, asker = q[asker >= 0].reset_index(drop=True), asker[asker >= 0]
+    if q.empty:
         return pd.DataFrame(columns=columns)
-    return _predict_arrays(rows["user_id"].iloc[0], arrays, queries)[columns]
-
-
-def nodes_raw(rows: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
-    """For one small user: each fitted tree as node lists (see ``tree_nodes``)."""
-    if rows.empty:
-        return pd.DataFrame(columns=["user_id", "tree", *NODE_ARRAYS])
-    trees, tree_idx, X, sw, swy, ymin, ymax = stats_from_rows(rows, n_trees)
-    nodes, _ = grow_forest(tree_idx, X, sw, swy, ymin, ymax)
-    return _tree_arrays(rows["user_id"].iloc[0], trees, nodes)
+    stats = stats_from_rows(rows, user, n_trees)
+    qtree = asker[None, :] * n_trees + np.arange(n_trees)[:, None]
+    _, predicted = grow_forest(*stats, qtree.ravel(), np.tile(q[FEATURES].to_numpy(dtype=np.int64), (n_trees, 1)))
+    # A tree whose bootstrap sample is empty has no say.
+    grown = np.zeros(len(users) * n_trees, dtype=bool)
+    grown[stats[0]] = True
+    grown, per_tree = grown[qtree], predicted.reshape(qtree.shape)
+    q["pred_sum"] = np.where(grown, per_tree, 0.0).sum(axis=0)
+    q["n_trees"] = grown.sum(axis=0)
+    q["pred_min"] = np.where(grown, per_tree, np.inf).min(axis=0)
+    q["pred_max"] = np.where(grown, per_tree, -np.inf).max(axis=0)
+    return q.loc[q["n_trees"] > 0, columns]
+
+
+def nodes_raw(rows: pd.DataFrame, n_trees: int = N_TREES) -> pa.RecordBatch:
+    """For a few small users: each fitted tree as node lists."""
+    user, users = pd.factorize(rows["user_id"])
+    nodes, _ = grow_forest(*stats_from_rows(rows, user, n_trees))
+    return node_lists(np.repeat(users, n_trees), np.tile(np.arange(n_trees), len(users)), nodes)
+
+
+def whole_users(frames, size: int | None = None):
+    """Cut rows that arrive sorted by user into frames of whole users, each of about ``size`` rows."""
+    size, rest = size or BATCH_ROWS, None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        user, begin = frame["user_id"].to_numpy(), 0
+        for start in np.flatnonzero(user[1:] != user[:-1]) + 1:
+            if start - begin >= size:
+                yield frame.iloc[begin:start]
+                begin = start
+        rest = frame.iloc[begin:]
+    if rest is not None and len(rest):
+        yield rest
 
 
 PREDICTION_SCHEMA = ("user_id string, weekday int, month int, day int, pred_sum double, n_trees int, "
                      "pred_min double, pred_max double")
-NODE_SCHEMA = ("user_id string, tree int, feature array<int>, threshold array<double>, left array<int>, "
+NODE_SCHEMA = ("user_id string, tree int, n_nodes int, feature array<string>, threshold array<double>, left array<int>, "
                "right array<int>, value array<double>, weight array<double>")
 
 
@@ -454,19 +454,28 @@ def block_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int
             .applyInPandas(lambda s, qq: predict_block(s.drop(columns=["block"]), qq), PREDICTION_SCHEMA))
 
 
+def _by_user(rows: DataFrame, partitions: int | None) -> DataFrame:
+    spread = rows.repartition(partitions, "user_id") if partitions else rows.repartition("user_id")
+    return spread.sortWithinPartitions("user_id")
+
+
 def raw_predictions(rows: DataFrame, queries: DataFrame, n_trees: int = N_TREES,
                     partitions: int | None = None) -> DataFrame:
     """Per (user, query feature vector): tree prediction aggregates, fitted from raw rows per user.
 
-    With ``partitions`` both sides are hash-partitioned by user into that many
-    tasks, which the co-grouping then reuses without another shuffle.
+    Rows and queries travel together, spread by user over ``partitions`` tasks.
     """
-    r = _fresh(rows.select("user_id", "h", *FEATURES, "label"))
-    q = _fresh(queries.select("user_id", *FEATURES).distinct())
-    if partitions:
-        r, q = r.repartition(partitions, "user_id"), q.repartition(partitions, "user_id")
-    return r.groupBy("user_id").cogroup(q.groupBy("user_id")).applyInPandas(
-        lambda rr, qq: predict_raw(rr, qq, n_trees), PREDICTION_SCHEMA)
+    r = rows.select("user_id", "h", *FEATURES, "label", F.lit(False).alias("asked"))
+    q = queries.select("user_id", F.lit(0).cast("long").alias("h"), *FEATURES, F.lit(0.0).alias("label"),
+                       F.lit(True).alias("asked"))
+
+    def predict(frames):
+        for frame in whole_users(frames):
+            asked = frame["asked"].to_numpy()
+            if not asked.all():
+                yield predict_raw(frame[~asked], frame[asked], n_trees)
+
+    return _by_user(r.unionByName(q), partitions).mapInPandas(predict, PREDICTION_SCHEMA)
 
 
 def combine_trees(partials: DataFrame) -> DataFrame:
@@ -485,38 +494,19 @@ def forest_predictions(stats: DataFrame, queries: DataFrame, trees_per_task: int
     return combine_trees(block_predictions(stats, queries, trees_per_task, n_trees))
 
 
-def _decode_nodes(coded: DataFrame) -> DataFrame:
-    """Readable node lists: feature names (NULL at leaves), thresholds and children only at splits,
-    values only at leaves."""
-    names = F.array(*[F.lit(f) for f in FEATURES])
-
-    def at_splits(col: str, null_type: str):
-        return F.transform(F.arrays_zip(F.col("feature").alias("f"), F.col(col).alias("x")),
-                           lambda z: F.when(z["f"] >= 0, z["x"]).otherwise(F.lit(None).cast(null_type)))
-
-    return coded.select(
-        "user_id", "tree", F.size("feature").alias("n_nodes"),
-        F.transform("feature", lambda f: F.when(f >= 0, F.element_at(names, f + 1))).alias("feature"),
-        at_splits("threshold", "double").alias("threshold"), at_splits("left", "int").alias("left"),
-        at_splits("right", "int").alias("right"),
-        F.transform(F.arrays_zip(F.col("feature").alias("f"), F.col("value").alias("x")),
-                    lambda z: F.when(z["f"] < 0, z["x"])).alias("value"),
-        "weight")
-
-
 def fit_forests(stats: DataFrame, trees_per_task: int = TREES_PER_TASK) -> DataFrame:
     """The fitted trees as a node table: splits carry feature and threshold, leaves a value."""
-    blocks = _blocked(stats, trees_per_task)
-    return _decode_nodes(blocks.groupBy("user_id", "block").applyInPandas(
-        lambda s: tree_nodes(s.drop(columns=["block"])), NODE_SCHEMA))
+    return _blocked(stats, trees_per_task).groupBy("user_id", "block").applyInArrow(
+        lambda table: pa.Table.from_batches([tree_nodes(table.to_pandas())]), NODE_SCHEMA)
 
 
 def fit_forests_raw(rows: DataFrame, n_trees: int = N_TREES, partitions: int | None = None) -> DataFrame:
     """Forests fitted from raw rows per (small) user, spread over ``partitions`` tasks."""
-    r = rows.select("user_id", "h", *FEATURES, "label")
-    if partitions:
-        r = r.repartition(partitions, "user_id")
-    return _decode_nodes(r.groupBy("user_id").applyInPandas(lambda rr: nodes_raw(rr, n_trees), NODE_SCHEMA))
+    def fit(batches):
+        for frame in whole_users(batch.to_pandas() for batch in batches):
+            yield nodes_raw(frame, n_trees)
+
+    return _by_user(rows.select("user_id", "h", *FEATURES, "label"), partitions).mapInArrow(fit, NODE_SCHEMA)
 
 
 def future_days(features: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -104,3 +104,24 @@ def test_raw_rows_path_equals_statistics_path():
     a = predict_raw(rows.sample(frac=1, random_state=1), q, trees).sort_values(FEATURES).reset_index(drop=True)
     b = predict_block(stats, q).sort_values(FEATURES).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9)
+
+
+def test_users_fitted_together_get_the_forests_they_get_alone():
+    from spendlens.operators.forecast import nodes_raw, predict_raw, whole_users
+    rng = np.random.default_rng(5)
+    users = np.repeat(["a", "b", "c", "d"], [30, 45, 24, 60])
+    n = len(users)
+    rows = pd.DataFrame({"user_id": users, "h": rng.integers(-2**63, 2**63 - 1, n, dtype=np.int64), "weekday": rng.integers(0, 7, n),
+                         "month": rng.integers(1, 13, n), "day": rng.integers(1, 32, n), "label": np.round(rng.gamma(2.0, 15.0, n), 2)})
+    rows.loc[rows.user_id == "a", "label"] *= 1e12  # must not blur the sums of the next user
+    frames = list(whole_users([rows[:20], rows[20:80], rows[80:]], 70))
+    assert [list(f.user_id.unique()) for f in frames] == [["a", "b"], ["c", "d"]]
+    queries = rows[["user_id", *FEATURES]]
+    alone = [group for _, group in rows.groupby("user_id")]
+    key = ["user_id", *FEATURES]
+    together, single = (pd.concat([predict_raw(f, queries, 9) for f in parts]).sort_values(key).reset_index(drop=True)
+                        for parts in (frames, alone))
+    pd.testing.assert_frame_equal(together, single, rtol=1e-12)
+    trees = [{(r["user_id"], r["tree"]): (r["feature"], r["value"]) for f in parts for r in nodes_raw(f, 9).to_pylist()}
+             for parts in (frames, alone)]
+    assert trees[0] == trees[1] and len(trees[0]) == 36
