@@ -463,19 +463,19 @@ def raw_predictions(rows: DataFrame, queries: DataFrame, n_trees: int = N_TREES,
                     partitions: int | None = None) -> DataFrame:
     """Per (user, query feature vector): tree prediction aggregates, fitted from raw rows per user.
 
-    Rows and queries travel together, spread by user over ``partitions`` tasks.
+    With ``partitions`` both sides are hash-partitioned by user into that many
+    tasks, which the co-grouping then reuses without another shuffle.
     """
-    r = rows.select("user_id", "h", *FEATURES, "label", F.lit(False).alias("asked"))
-    q = queries.select("user_id", F.lit(0).cast("long").alias("h"), *FEATURES, F.lit(0.0).alias("label"),
-                       F.lit(True).alias("asked"))
+    r = _fresh(rows.select("user_id", "h", *FEATURES, "label"))
+    q = _fresh(queries.select("user_id", *FEATURES).distinct())
+    if partitions:
+        r, q = r.repartition(partitions, "user_id"), q.repartition(partitions, "user_id")
 
-    def predict(frames):
-        for frame in whole_users(frames):
-            asked = frame["asked"].to_numpy()
-            if not asked.all():
-                yield predict_raw(frame[~asked], frame[asked], n_trees)
+    def predict(rr, qq):
+        return predict_raw(rr, qq, n_trees) if len(rr) else pd.DataFrame(
+            columns=["user_id", *FEATURES, "pred_sum", "n_trees", "pred_min", "pred_max"])
 
-    return _by_user(r.unionByName(q), partitions).mapInPandas(predict, PREDICTION_SCHEMA)
+    return r.groupBy("user_id").cogroup(q.groupBy("user_id")).applyInPandas(predict, PREDICTION_SCHEMA)
 
 
 def combine_trees(partials: DataFrame) -> DataFrame:
