@@ -84,12 +84,13 @@ def holdout_split(features: DataFrame, seed: int = SEED, fraction: float = HOLDO
 
     Users with fewer than ``min_rows`` rows are left out; the ranking counts each
     user's rows anyway.  The choice depends only on the seed and the ids, not on
-    partitioning, order or other users' rows.
+    partitioning, order or other users' rows.  ``n_train`` is the user's number of training rows.
     """
     ranked = hash_rank(features, "user_id", F.xxhash64(F.lit(seed), F.col("id")), "id", min_rows)
     # Exact decimal arithmetic: ceil(0.2 * 35) must be 7, not 8 as binary floating point gives.
     n_test = F.ceil(F.col("group_size").cast("decimal(20,0)") * F.lit(str(fraction)).cast("decimal(12,9)"))
-    return ranked.withColumn("is_test", F.col("rank") <= n_test).drop("rank", "group_size")
+    return ranked.withColumn("is_test", F.col("rank") <= n_test).withColumn(
+        "n_train", F.col("group_size") - n_test).drop("rank", "group_size")
 
 
 ROWS_PER_TASK = 2_000_000
@@ -142,12 +143,81 @@ def bootstrap_stats(train: DataFrame, n_trees: int = N_TREES, seed: int = SEED,
 
 # --- Per-group tree fitting (runs inside pandas tasks) ------------------------------
 
-# Size of each feature's integer domain: weekday 0-6, month 1-12, day 1-31.
-DOMAIN = (7, 13, 32)
 # Relative difference below which two split gains are treated as equal.
 TIE_TOLERANCE = 1e-9
 
 
+# Bits of each feature in a packed feature vector.
+SHIFTS, MASKS = np.array([9, 5, 0]), np.array([7, 15, 31])
+
+
+def _packed(X: np.ndarray) -> np.ndarray:
+    """Feature vectors as one number each."""
+    return (X.astype(np.int64) << SHIFTS).sum(axis=1)
+
+
+def _feature(packed: np.ndarray, f) -> np.ndarray:
+    return (packed >> SHIFTS.take(f)) & MASKS.take(f)
+
+
+def _best_splits(points, w, s, counts, W, S):
+    """Feature (-1: none) and threshold of each node's best split.
+
+    Points come node by node, ``counts`` to a node, and in a node by weekday. ``W`` and ``S`` are the nodes' sums of ``w`` and ``s``.
+    """
+    C, n, n_features = len(counts), len(points), len(FEATURES)
+    node = np.repeat(np.arange(C), counts)
+    # Labels count from their node's mean, so that the running sum stays near 0 and large amounts of one user leave
+    # the splits of others alone.
+    s = s - w * np.repeat(S / W, counts)
+    # One row per feature: the points of each node by that feature's value.
+    x, lw, ls = np.empty((n_features, n), dtype=np.int64), np.empty((n_features, n)), np.empty((n_features, n))
+    x[0] = _feature(points, 0)
+    np.cumsum(w, out=lw[0])
+    np.cumsum(s, out=ls[0])
+    place = (node << 37) | np.arange(n)
+    for f in range(1, n_features):
+        key = np.sort(place | (_feature(points, f) << 32))
+        order = key & 0xFFFFFFFF
+        x[f] = (key >> 32) & 31
+        np.cumsum(w.take(order), out=lw[f])
+        np.cumsum(s.take(order), out=ls[f])
+    # A split after a point is valid when the next point of the node has a larger value.
+    inner = np.ones(n, dtype=bool)
+    inner[np.cumsum(counts) - 1] = False
+    x, lw, ls = x.ravel(), lw.ravel(), ls.ravel()
+    cuts = np.flatnonzero(np.tile(inner, n_features)[:-1] & (x[1:] != x[:-1]))
+    best_f, best_thr = np.full(C, -1, dtype=np.int64), np.full(C, np.nan)
+    if not len(cuts):
+        return best_f, best_thr
+    # Cuts of one node and feature follow each other; the sums before the node's first point are taken off.
+    group = (node + C * np.arange(n_features)[:, None]).ravel().take(cuts)
+    begins = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    sizes, group = np.diff(np.r_[begins, len(cuts)]), group[begins]
+    f, at = np.divmod(group, C)
+    start = (np.cumsum(counts) - counts)[at]
+    before = np.maximum(f * n + start - 1, 0)
+    lw = lw.take(cuts) - np.repeat(np.where(start > 0, lw[before], 0.0), sizes)
+    ls = ls.take(cuts) - np.repeat(np.where(start > 0, ls[before], 0.0), sizes)
+    ls *= ls
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = ls / lw + ls / (np.repeat(W[at], sizes) - lw) + np.repeat((S * S / W)[at], sizes)
+    # Gains within a relative 1e-9 of the node's best count as ties; the lowest threshold wins.
+    most = np.maximum.reduceat(gain, begins)
+    ties = np.flatnonzero(gain >= np.repeat(most - TIE_TOLERANCE * np.maximum(np.abs(most), 1.0), sizes))
+    found = np.searchsorted(ties, begins)
+    best_gain = np.full(C, -np.inf)
+    for number in range(n_features):
+        mine = np.flatnonzero((f == number) & np.isfinite(most))
+        cut, here = ties[found[mine]], at[mine]
+        prev = best_gain[here]
+        better = gain[cut] > prev + TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(prev), prev, 0.0)), 1.0)
+        cut, here = cut[better], here[better]
+        best_gain[here], best_f[here] = gain[cut], number
+        best_thr[here] = (x[cuts[cut]] + x[cuts[cut] + 1]) / 2.0
+    return best_f, best_thr
+
+
 def grow_forest(tree, X, sw, swy, ymin, ymax, qtree=None, Q=None):
     """Grow fully grown regression trees level by level, all trees of a block at once.
 
@@ -159,7 +229,8 @@ def grow_forest(tree, X, sw, swy, ymin, ymax, qtree=None, Q=None):
     its labels are all equal or its points cannot be separated; its value is the
     weighted mean label (the exact label when all are equal).
 
-    Returns the node arrays and, when queries are given, the prediction of each query.
+    Returns the node arrays and, when queries are given, the prediction of each query. Branches that no query
+    reaches are then left out of the node arrays.
     """
     n_trees = int(tree.max()) + 1 if len(tree) else 0
     cap = max(2 * len(tree) + n_trees, 1)
@@ -172,60 +243,32 @@ def grow_forest(tree, X, sw, swy, ymin, ymax, qtree=None, Q=None):
     node_tree = np.full(cap, -1, dtype=np.int64)
     node_tree[:n_trees] = np.arange(n_trees)
     n_nodes = n_trees
-    # The points of open nodes, node by node; closed ones are dropped at every level.
-    order = np.argsort(tree, kind="stable")
+    # The points of open nodes, node by node and there by weekday; closed ones are dropped at every level.
+    order = np.lexsort((X[:, 0], tree))
     frontier, counts = np.unique(tree, return_counts=True)
-    X, w, s, ymin, ymax = X[order].T.astype(np.int64), sw[order], swy[order], ymin[order], ymax[order]
+    points = (_packed(X)[order], sw[order], swy[order], ymin[order], ymax[order])
     if qtree is not None:
-        qnode, Q = qtree.astype(np.int64), Q.T.astype(np.int64)
-        asking = np.arange(len(qnode))
+        qnode, asking = qtree.astype(np.int64), np.arange(len(qtree))
+        node, asked = qnode, _packed(Q)
     while len(frontier):
+        _, w, s, ymin, ymax = points
         starts = np.cumsum(counts) - counts
         W, S = np.add.reduceat(w, starts), np.add.reduceat(s, starts)
         lo, hi = np.minimum.reduceat(ymin, starts), np.maximum.reduceat(ymax, starts)
         weight[frontier] = W
         value[frontier] = np.where(lo == hi, lo, S / W)
-        # Only nodes with differing labels and more than one point look for a split.
+        # Only nodes with differing labels and more than one point look for a split, and with queries only those that
+        # a query has reached: nothing else of the tree is read.
         cand = (lo != hi) & (counts > 1)
+        if qtree is not None:
+            cand &= np.bincount(node, minlength=n_nodes)[frontier] > 0
+        if not cand.any():
+            break
         kept = np.flatnonzero(np.repeat(cand, counts))
         frontier, counts, W, S = frontier[cand], counts[cand], W[cand], S[cand]
-        X, w, s, ymin, ymax = (a.take(kept, axis=-1) for a in (X, w, s, ymin, ymax))
-        C = len(frontier)
-        starts, ln = np.cumsum(counts) - counts, np.repeat(np.arange(C), counts)
-        same_node = ln[1:] == ln[:-1]
-        # Weights and label sums, added up together. Labels count from their node's mean, so that the running sum
-        # stays near 0 and large amounts of one user leave the splits of others alone.
-        ws = w + 1j * (s - w * (S / W).take(ln))
-        square = S * S / W
-        best_gain, best_f, best_thr = np.full(C, -np.inf), np.full(C, -1, dtype=np.int64), np.full(C, np.nan)
-        for f in range(len(DOMAIN)):
-            key = ln * 32 + X[f]
-            order = np.argsort(key)
-            x = key.take(order) & 31
-            # A split after a point is valid when the next point of the node has a larger value.
-            cuts = np.flatnonzero(same_node & (x[1:] != x[:-1]))
-            if not len(cuts):
-                continue
-            total, at = np.cumsum(ws.take(order)), ln.take(cuts)
-            before = total.take(cuts) - np.r_[0.0, total][starts].take(at)
-            lw, ls = before.real, before.imag
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = ls * ls / lw + ls * ls / (W.take(at) - lw) + square.take(at)
-            # Gains within a relative 1e-9 of the node's best count as ties; the lowest threshold wins.
-            begins = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-            nodes_here = at[begins]
-            least = np.full(C, np.inf)
-            gmax = np.maximum.reduceat(gain, begins)
-            least[nodes_here] = gmax - TIE_TOLERANCE * np.maximum(np.abs(gmax), 1.0)
-            ties = np.flatnonzero(gain >= least.take(at))
-            tied = at.take(ties)
-            first = ties[np.r_[True, tied[1:] != tied[:-1]][:len(ties)]]
-            g, nodes_here = gain[first], at[first]
-            prev = best_gain[nodes_here]
-            better = g > prev + TIE_TOLERANCE * np.maximum(np.abs(np.where(np.isfinite(prev), prev, 0.0)), 1.0)
-            upd, cut = nodes_here[better], cuts[first[better]]
-            best_gain[upd], best_f[upd], best_thr[upd] = g[better], f, (x[cut] + x[cut + 1]) / 2.0
-        splits = (best_f >= 0) & np.isfinite(best_gain)
+        points = [a.take(kept) for a in points]
+        best_f, best_thr = _best_splits(*points[:3], counts, W, S)
+        splits = best_f >= 0
         split_nodes = frontier[splits]
         k = len(split_nodes)
         new_left = n_nodes + 2 * np.arange(k)
@@ -238,15 +281,21 @@ def grow_forest(tree, X, sw, swy, ymin, ymax, qtree=None, Q=None):
         node_tree[new_left + 1] = node_tree[split_nodes]
         n_nodes += 2 * k
         # All left children follow in the order of their parents, then all right ones.
-        goes_left = X[best_f.take(ln), np.arange(len(ln))] <= best_thr.take(ln)
-        moved = np.r_[np.flatnonzero(goes_left & splits.take(ln)), np.flatnonzero(~goes_left & splits.take(ln))]
-        n_left = np.bincount(ln[goes_left], minlength=C)[splits]
+        goes_left = _feature(points[0], np.repeat(best_f, counts)) <= np.repeat(best_thr, counts)
+        n_left = np.add.reduceat(goes_left, np.cumsum(counts) - counts, dtype=np.int64)[splits]
+        parted = np.repeat(splits, counts)
+        moved = np.concatenate([np.flatnonzero(goes_left & parted), np.flatnonzero(~goes_left & parted)])
         frontier, counts = np.r_[new_left, new_left + 1], np.r_[n_left, counts[splits] - n_left]
-        X, w, s, ymin, ymax = (a.take(moved, axis=-1) for a in (X, w, s, ymin, ymax))
+        points = [a.take(moved) for a in points]
         if qtree is not None:
-            asking = asking[feat.take(qnode.take(asking)) >= 0]
-            node = qnode.take(asking)
-            qnode[asking] = left.take(node) + (Q[feat.take(node), asking] > thr.take(node))
+            f = feat.take(node)
+            going = np.flatnonzero(f >= 0)
+            if len(going) < len(f):
+                qnode[asking] = node
+                asking, node, asked, f = (a.take(going) for a in (asking, node, asked, f))
+            node = left.take(node) + (_feature(asked, f) > thr.take(node))
+    if qtree is not None:
+        qnode[asking] = node
     nodes = pd.DataFrame({"tree": node_tree[:n_nodes], "node": np.arange(n_nodes), "feature": feat[:n_nodes],
                           "threshold": thr[:n_nodes], "left": left[:n_nodes], "right": right[:n_nodes],
                           "value": value[:n_nodes], "weight": weight[:n_nodes]})
@@ -459,23 +508,32 @@ def _by_user(rows: DataFrame, partitions: int | None) -> DataFrame:
     return spread.sortWithinPartitions("user_id")
 
 
-def raw_predictions(rows: DataFrame, queries: DataFrame, n_trees: int = N_TREES,
-                    partitions: int | None = None) -> DataFrame:
-    """Per (user, query feature vector): tree prediction aggregates, fitted from raw rows per user.
+def days_after(last: np.ndarray, horizon: int) -> np.ndarray:
+    """Calendar features of the ``horizon`` days after each day of ``last`` (days since 1970), day by day."""
+    days = (last[:, None] + np.arange(1, horizon + 1)).ravel().astype("datetime64[D]")
+    months = days.astype("datetime64[M]")
+    return np.column_stack([(days.astype(np.int64) + 3) % 7, months.astype(np.int64) % 12 + 1, (days - months).astype(np.int64) + 1])
+
 
-    With ``partitions`` both sides are hash-partitioned by user into that many
-    tasks, which the co-grouping then reuses without another shuffle.
+def raw_predictions(split: DataFrame, n_trees: int = N_TREES, partitions: int | None = None, seed: int = SEED,
+                    held_out: bool = True, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Per user and feature vector asked for: tree prediction aggregates, fitted from the training rows of many users at once.
+
+    Asked for are the test rows (with ``held_out``) and the ``horizon`` days after each user's last date.
     """
-    r = _fresh(rows.select("user_id", "h", *FEATURES, "label"))
-    q = _fresh(queries.select("user_id", *FEATURES).distinct())
-    if partitions:
-        r, q = r.repartition(partitions, "user_id"), q.repartition(partitions, "user_id")
+    rows = split.select("user_id", F.xxhash64(F.lit(seed), F.col("id")).alias("h"), *FEATURES, "label", "is_test",
+                        F.unix_date("date").alias("date"))
 
-    def predict(rr, qq):
-        return predict_raw(rr, qq, n_trees) if len(rr) else pd.DataFrame(
-            columns=["user_id", *FEATURES, "pred_sum", "n_trees", "pred_min", "pred_max"])
+    def predict(frames):
+        for frame in whole_users(frames):
+            asked = [frame.loc[frame["is_test"], ["user_id", *FEATURES]]] if held_out else []
+            if horizon:
+                last = frame.groupby("user_id", sort=False)["date"].max()
+                future = pd.DataFrame(days_after(last.to_numpy(np.int64), horizon), columns=FEATURES)
+                asked.append(future.assign(user_id=np.repeat(last.index.to_numpy(), horizon)))
+            yield predict_raw(frame[~frame["is_test"]], pd.concat(asked), n_trees)
 
-    return r.groupBy("user_id").cogroup(q.groupBy("user_id")).applyInPandas(predict, PREDICTION_SCHEMA)
+    return _by_user(rows, partitions).mapInPandas(predict, PREDICTION_SCHEMA)
 
 
 def combine_trees(partials: DataFrame) -> DataFrame:
@@ -544,48 +602,40 @@ class Forecast:
         self.train = self.split.where(~F.col("is_test"))
         self.test = self.split.where(F.col("is_test"))
         self.seed = seed
+        self.horizon = horizon
         self.future = future_days(self.split, horizon)
         self.trees_per_task = trees_per_task
         self.n_trees = n_trees
         self.raw_rows_limit = raw_rows_limit
 
-    def _paths(self) -> tuple[DataFrame, DataFrame]:
-        """Training rows of small users (with row hash ``h``) and of large accounts.
-
-        Also records the row total of each path (one small aggregation over the
-        per-user sizes) to size the tasks of both paths.
-        """
-        sizes = self.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-        is_small = F.col("n") <= self.raw_rows_limit
-        totals = sizes.agg(F.sum(F.when(is_small, F.col("n"))).alias("small"),
-                           F.sum(F.when(~is_small, F.col("n"))).alias("large")).first()
-        self.small_rows_total, self.large_rows_total = totals.small or 0, totals.large or 0
-        small = sizes.where(is_small).select("user_id")
-        rows = self.train.withColumn("h", F.xxhash64(F.lit(self.seed), F.col("id")))
-        return rows.join(small, "user_id", "left_semi"), rows.join(small, "user_id", "left_anti")
-
-    def large_stats(self, large_rows: DataFrame) -> DataFrame:
-        parts = partitions_for(large_rows.sparkSession, self.large_rows_total, self.n_trees)
-        return bootstrap_stats(large_rows, self.n_trees, self.seed, parts)
-
-    def predictions(self) -> DataFrame:
-        """Forest prediction for every test row and forecast day feature vector of each user."""
-        queries = self.test.select("user_id", *FEATURES).unionByName(self.future.select("user_id", *FEATURES))
-        small_rows, large_rows = self._paths()
-        small_users = small_rows.select("user_id").distinct()
-        q_small = queries.join(small_users, "user_id", "left_semi")
-        q_large = queries.join(small_users, "user_id", "left_anti")
-        fit_parts = partitions_for(small_rows.sparkSession, self.small_rows_total, self.n_trees, min_per_core=2)
-        partials = raw_predictions(small_rows, q_small, self.n_trees, fit_parts).unionByName(
-            block_predictions(self.large_stats(large_rows), q_large, self.trees_per_task, self.n_trees))
-        return combine_trees(partials)
+    def _paths(self) -> tuple[DataFrame, DataFrame, int]:
+        """The split of small users and of large accounts, and the number of tasks to fit the small ones in."""
+        is_small = F.col("n_train") <= self.raw_rows_limit
+        totals = self.train.agg(F.count_if(is_small).alias("small"), F.count_if(~is_small).alias("large")).first()
+        self.large_rows_total = totals.large
+        parts = partitions_for(self.split.sparkSession, totals.small, self.n_trees, min_per_core=2)
+        return self.split.where(is_small), self.split.where(~is_small), parts
+
+    def large_stats(self, large: DataFrame) -> DataFrame:
+        parts = partitions_for(large.sparkSession, self.large_rows_total, self.n_trees)
+        return bootstrap_stats(large.where(~F.col("is_test")), self.n_trees, self.seed, parts)
+
+    def predictions(self, held_out: bool = True, future: bool = True) -> DataFrame:
+        """Forest prediction for the feature vector of every test row (``held_out``) and forecast day (``future``) of each user."""
+        small, large, parts = self._paths()
+        horizon = self.horizon if future else 0
+        queries = large.where(F.col("is_test") & F.lit(held_out)).select("user_id", *FEATURES)
+        if future:
+            queries = queries.unionByName(future_days(large, horizon).select("user_id", *FEATURES))
+        return combine_trees(raw_predictions(small, self.n_trees, parts, self.seed, held_out, horizon).unionByName(
+            block_predictions(self.large_stats(large), queries, self.trees_per_task, self.n_trees)))
 
     def forests(self) -> DataFrame:
         """Every eligible user's fitted forest as a node table."""
-        small_rows, large_rows = self._paths()
-        fit_parts = partitions_for(small_rows.sparkSession, self.small_rows_total, self.n_trees, min_per_core=2)
-        return fit_forests_raw(small_rows, self.n_trees, fit_parts).unionByName(
-            fit_forests(self.large_stats(large_rows), self.trees_per_task))
+        small, large, parts = self._paths()
+        rows = small.where(~F.col("is_test")).withColumn("h", F.xxhash64(F.lit(self.seed), F.col("id")))
+        return fit_forests_raw(rows, self.n_trees, parts).unionByName(
+            fit_forests(self.large_stats(large), self.trees_per_task))
 
     def ledger_predictions(self) -> DataFrame:
         """Predictions of one forest fitted over every eligible user's training rows.

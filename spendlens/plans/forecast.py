@@ -36,17 +36,17 @@ def fit_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_mae(spark: SparkSession, folder: str) -> DataFrame:
     f = fc.Forecast(Ledger(spark, folder).expenses)
-    return f.mae(f.predictions())
+    return f.mae(f.predictions(future=False))
 
 
 def forecast_next_days(spark: SparkSession, folder: str) -> DataFrame:
     f = fc.Forecast(Ledger(spark, folder).expenses)
-    return f.next_days(f.predictions())
+    return f.next_days(f.predictions(held_out=False))
 
 
 def forecast_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     f = fc.Forecast(Ledger(spark, folder).expenses)
-    return fc.anomalies(f.next_days(f.predictions()))
+    return fc.anomalies(f.next_days(f.predictions(held_out=False)))
 
 
 def _materialized_forecast(spark: SparkSession, expenses: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -138,3 +138,20 @@ def test_forest_does_not_depend_on_the_path_taken(spark, sf0001):
     for other in tables[1:]:
         assert (other[key] == tables[0][key]).all().all()
         assert abs(other.drop(columns=key) - tables[0].drop(columns=key)).max().max() < 1e-6
+
+
+@pytest.mark.parametrize("raw_rows_limit", [fc.RAW_ROWS_LIMIT, 0])
+def test_asking_for_some_days_only_changes_no_prediction(spark, raw_rows_limit):
+    rows = [r for user in "abc" for r in _rows(user, 70, amount=lambda i: float((i * 37) % 11), start=dt.date(2023, 12, 5))]
+    f = fc.Forecast(_expenses(spark, rows), n_trees=9, raw_rows_limit=raw_rows_limit)
+    everything, days, tests = (f.predictions(**only) for only in ({}, {"held_out": False}, {"future": False}))
+    assert sorted(f.next_days(days).collect()) == sorted(f.next_days(everything).collect())
+    assert f.next_days(days).count() == 90 and f.mae(tests).count() == 3
+    assert days.count() == 90 and tests.count() == 3 * 14
+
+
+def test_calendar_of_following_days():
+    last = [dt.date(2023, 12, 30), dt.date(2024, 2, 27), dt.date(1969, 12, 30)]
+    got = fc.days_after(pd.Series([(d - dt.date(1970, 1, 1)).days for d in last]).to_numpy(), 3).tolist()
+    days = [d + dt.timedelta(days=i) for d in last for i in (1, 2, 3)]
+    assert got == [[d.weekday(), d.month, d.day] for d in days]
