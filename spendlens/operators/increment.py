@@ -21,6 +21,29 @@ CELL = {"category": F.col, "day": lambda _: iso_date("date")}
 MONTH_KEYS = ["user_id", "month", "category"]
 
 
+# Slots of the filter below, and how many of them share one row of it: 8 MB in all, however many keys there are.
+SLOTS, SLOTS_PER_ROW = 1 << 26, 1 << 15
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``keys`` may stand in ``wanted``, and those whose keys surely don't.
+
+    Keys are compared by a hash of 26 bits, so the first part has all matches and a few others. Only that part
+    needs to be shuffled for an exact join. NULL counts as a value.
+    """
+    def slot(of: DataFrame) -> Column:
+        return F.xxhash64(*[of[k] for k in keys]).bitwiseAND(SLOTS - 1)
+
+    place = F.col("__slot") % SLOTS_PER_ROW
+    taken = wanted.select(slot(wanted).alias("__slot")).groupBy((F.col("__slot") - place).alias("__first")).agg(
+        F.bitmap_construct_agg(place).alias("__taken"))
+    hashed = rows.withColumn("__slot", slot(rows)).withColumn("__first", F.col("__slot") - place)
+    byte = F.conv(F.hex(F.substring("__taken", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.expr("shiftright(__byte, cast(__slot % 8 AS int)) & 1") == 1, F.lit(False))
+    marked = hashed.join(F.broadcast(taken), "__first", "left").withColumn("__byte", byte).withColumn("__found", found)
+    return tuple(marked.where(part).select(*rows.columns) for part in ("__found", "NOT __found"))
+
+
 def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
     return reduce(and_, (a[k].eqNullSafe(b[k]) for k in keys))
 
@@ -54,8 +77,11 @@ def updated_cells(cells: DataFrame, changed: DataFrame, expenses: DataFrame, use
     """The stored cells with the changed ones added up anew from the edited expenses."""
     keys = ["user_id", *CELL]
     dated = expenses.withColumn("day", iso_date("date"))
-    touched = dated.join(changed, _same(dated, changed, keys), "left_semi").drop("day")
-    return cells.join(changed, _same(cells, changed, keys), "left_anti").unionByName(spend_cells(touched, users, book))
+    near, _ = split_by_keys(dated, changed, keys)
+    touched = near.join(changed, _same(near, changed, keys), "left_semi").drop("day")
+    near, kept = split_by_keys(cells, changed, keys)
+    return kept.unionByName(near.join(changed, _same(near, changed, keys), "left_anti")).unionByName(
+        spend_cells(touched, users, book))
 
 
 def dashboard_totals(cells: DataFrame) -> dict[str, DataFrame]:
@@ -75,7 +101,8 @@ def changed_months(old: DataFrame, new: DataFrame, changed: DataFrame) -> DataFr
     wanted = changed.where("in_month AND day IS NOT NULL AND category IS NOT NULL").select("user_id", month, "category").distinct()
 
     def figures(cells: DataFrame, name: str) -> DataFrame:
-        return cells.select("user_id", month, "category", "n", "total").join(wanted, MONTH_KEYS, "left_semi").groupBy(*MONTH_KEYS).agg(
+        near, _ = split_by_keys(cells.select("user_id", month, "category", "n", "total"), wanted, MONTH_KEYS)
+        return near.join(wanted, MONTH_KEYS, "left_semi").groupBy(*MONTH_KEYS).agg(
             F.sum("n").alias(f"n_{name}"), F.sum("total").alias(f"total_{name}"))
 
     both = wanted.join(figures(old, "before"), MONTH_KEYS, "left").join(figures(new, "after"), MONTH_KEYS, "left")

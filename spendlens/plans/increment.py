@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import increment
-from spendlens.operators.changes import merge_expense_edits
+from spendlens.operators.changes import EXPENSE_COLUMNS, merge_expense_edits
 from spendlens.plans.changes import EXPENSE_EDIT_MERGE_SQL
 from spendlens.plans.fx_sql import CONVERTED_SQL
 from spendlens.session import run_dir
@@ -17,7 +17,7 @@ def dashboard_increment(spark: SparkSession, folder: str, out: str | None = None
     """Applies waiting edits and returns each monthly category figure that they changed, before and after.
 
     Writes to `out` (a new run folder by default) the new `expenses`, `spend_cells`, and from these
-    `category_totals`, `daily_totals` and `monthly_totals`. before: the `out` of an earlier run, whose
+    `category_totals`, `daily_totals` and `monthly_totals`; also `expenses_before`, the edited expenses as they were. before: the `out` of an earlier run, whose
     expenses and cells are carried on; without it, both start from the folder's expenses. Edits that were
     applied already change nothing.
     """
@@ -26,10 +26,12 @@ def dashboard_increment(spark: SparkSession, folder: str, out: str | None = None
     expenses = spark.read.parquet(table_path(before, "expenses")) if before else led.expenses
     cells = (spark.read.parquet(table_path(before, "spend_cells")) if before
              else write_table(increment.spend_cells(expenses, led.users, led.rates), out, "spend_cells_before"))
-    edited = write_table(merge_expense_edits(expenses, led.expense_edits), out, "expenses")
     ids = led.expense_edits.select(F.col("expense_id").alias("id"))
-    touched = [rows.join(ids, "id", "left_semi") for rows in (expenses, edited)]
-    changed = write_table(increment.changed_cells(*touched, led.users, led.rates), out, "changed_cells")
+    near, untouched = increment.split_by_keys(expenses, ids, ["id"])
+    touched = write_table(near.join(ids, "id", "left_semi"), out, "expenses_before")
+    edited = write_table(untouched.select(EXPENSE_COLUMNS).unionByName(merge_expense_edits(near, led.expense_edits)), out, "expenses")
+    after = merge_expense_edits(touched, led.expense_edits)
+    changed = write_table(increment.changed_cells(touched, after, led.users, led.rates), out, "changed_cells")
     updated = write_table(increment.updated_cells(cells, changed, edited, led.users, led.rates), out, "spend_cells")
     for name, totals in increment.dashboard_totals(updated).items():
         write_table(totals, out, name)

@@ -42,3 +42,13 @@ def test_a_zero_rate_touches_its_own_currency_only(spark):
     expenses = spark.createDataFrame(rows, schemas.STORED["expenses"])
     assert {(r.id, r.amount_converted) for r in convert_expenses(expenses, users, book).collect()} == {("USDu", 5.0), ("EURu", 10.0)}
     assert [(r.user_id, r.total) for r in spend_by(expenses, users, book).collect()] == [("u", 15.0)]
+
+
+def test_split_by_keys_finds_every_match_and_little_else(spark):
+    rows = spark.range(20000).selectExpr("id", "IF(id % 7 = 0, NULL, concat('c', id % 50)) AS category", "date_add(DATE'2024-01-01', CAST(id % 300 AS INT)) AS day")
+    wanted = rows.where("id % 40 = 0")
+    near, far = increment.split_by_keys(rows, wanted, ["id", "category", "day"])
+    assert near.columns == rows.columns and near.where("id % 40 = 0").count() == 500
+    assert near.count() < 600 and near.count() + far.count() == 20000
+    none, all_rows = increment.split_by_keys(rows, wanted.limit(0), ["id"])
+    assert none.count() == 0 and all_rows.count() == 20000
