@@ -461,6 +461,14 @@ def nodes_raw(rows: pd.DataFrame, n_trees: int = N_TREES) -> pa.RecordBatch:
     return node_lists(np.repeat(users, n_trees), np.tile(np.arange(n_trees), len(users)), nodes)
 
 
+def reuse_memory():
+    """Let this process keep freed arrays of up to 31 MB for the next ones, as growing trees makes many short-lived ones.
+
+    The C library returns larger blocks than it has yet seen freed to the system, and getting them back takes a fifth of the time.
+    """
+    np.empty(31 << 20, dtype=np.uint8)
+
+
 def whole_users(frames, size: int | None = None):
     """Cut rows that arrive sorted by user into frames of whole users, each of about ``size`` rows."""
     size, rest = size or BATCH_ROWS, None
@@ -525,6 +533,7 @@ def raw_predictions(split: DataFrame, n_trees: int = N_TREES, partitions: int |
                         F.unix_date("date").alias("date"))
 
     def predict(frames):
+        reuse_memory()
         for frame in whole_users(frames):
             asked = [frame.loc[frame["is_test"], ["user_id", *FEATURES]]] if held_out else []
             if horizon:
@@ -561,6 +570,7 @@ def fit_forests(stats: DataFrame, trees_per_task: int = TREES_PER_TASK) -> DataF
 def fit_forests_raw(rows: DataFrame, n_trees: int = N_TREES, partitions: int | None = None) -> DataFrame:
     """Forests fitted from raw rows per (small) user, spread over ``partitions`` tasks."""
     def fit(batches):
+        reuse_memory()
         for frame in whole_users(batch.to_pandas() for batch in batches):
             yield nodes_raw(frame, n_trees)
 
