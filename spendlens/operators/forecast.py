@@ -426,6 +426,94 @@ def stats_from_rows(rows: pd.DataFrame, user: np.ndarray, n_trees: int):
     return user[point] * n_trees + at[0], X[point], sw[at], swy, ymin, ymax
 
 
+# Training rows up to which a user's trees grow by matrix products, and so many users at once.
+MATRIX_ROWS = 200
+USERS_TOGETHER = 16
+# Rows of small users predicted together, enough to find others of about the same size.
+MATRIX_BATCH_ROWS = 8_000
+# Squares of larger labels may not fit a number.
+LARGEST_LABEL = 1e100
+# Every split that calendar features allow: the feature and the largest value on the left.
+SPLIT_FEATURE = np.repeat([0, 1, 2], [6, 11, 30])
+SPLIT_VALUE = np.r_[0:6, 1:12, 1:31]
+
+
+def predict_together(X, y, w, Q):
+    """Grow the trees of users with few training rows as ``grow_forest`` does, and return the prediction per user, tree and query.
+
+    All arrays have one entry per user, filled up with rows of weight 0: features and labels of the training rows, their
+    weights in each tree, and the queries' features. Labels must be finite. An open node is a row of weights too, with 0 for
+    training rows outside of it, so a matrix product gives the sums on the left of all splits for all nodes of a user.
+    """
+    users, n_trees, n = w.shape
+    n_splits, m = len(SPLIT_VALUE), Q.shape[1]
+    # Labels count from the middle one, which single large amounts do not move.
+    rows = w.any(axis=1)
+    centre = np.sort(np.where(rows, y, np.inf), axis=1)[np.arange(users), rows.sum(axis=1) // 2]
+    centre = np.where(np.isfinite(centre), centre, 0.0)
+    label, labels = pd.factorize(y.ravel())
+    label, point, y = label.reshape(y.shape), _packed(X.reshape(-1, 3)).reshape(y.shape), y - centre[:, None]
+    whole = np.stack([np.ones_like(y), y, label, label ** 2, point, point ** 2], axis=1)
+    on_left = (X[:, :, SPLIT_FEATURE] <= SPLIT_VALUE).transpose(0, 2, 1).astype(float)
+    sums = np.concatenate([on_left, on_left * y[:, None, :]], axis=1)
+    sides = np.stack([on_left, 1 - on_left], axis=1).reshape(-1, n).astype(np.uint8)
+    doubled = (2 * Q.transpose(0, 2, 1)).astype(np.uint8).reshape(-1, m)
+    predicted = np.full((users * n_trees, m), np.nan)
+    # Nodes stay sorted by user.
+    tree = np.flatnonzero(w.any(axis=2))
+    w, asked = w.reshape(-1, n)[tree], np.ones((len(tree), m), dtype=bool)
+
+    def products(matrices):
+        out, ends = np.empty((matrices.shape[1], len(w))), np.searchsorted(tree, np.arange(users + 1) * n_trees).tolist()
+        for user, (start, end) in enumerate(zip(ends, ends[1:])):
+            if start < end:
+                out[:, start:end] = matrices[user] @ w[start:end].astype(float).T
+        return out
+
+    while len(tree):
+        W, S, label, label2, point, point2 = products(whole)
+        mean, user = S / W, tree // n_trees
+        # Numbers are all equal just when the sum of their squares is as small as it can be; these sums are exact.
+        pure = W * label2 == label * label
+        leaf = pure | (W * point2 == point * point)
+        value = np.where(pure, labels[(label / W).astype(np.int64)], centre[user] + mean)
+        closed, opened = np.flatnonzero(leaf), np.flatnonzero(~leaf)
+        node, query = np.nonzero(asked.take(closed, axis=0))
+        predicted[tree[closed][node], query] = value[closed][node]
+        if not len(opened):
+            break
+        w, asked, tree, user, W, mean = w.take(opened, axis=0), asked.take(opened, axis=0), tree[opened], user[opened], W[opened], mean[opened]
+        left = products(sums)
+        lw, gain = left[:n_splits], left[n_splits:]
+        # What a split takes off the squared error, below 0; NaN or infinite where a side is empty.
+        gain -= lw * mean
+        gain *= gain
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain /= (lw - W) * lw
+        most = np.fmin.reduce(gain, axis=0)
+        # Gains within a relative 1e-9 of the node's best count as ties; the earlier feature and the lower threshold win.
+        ties = TIE_TOLERANCE * np.maximum(((centre[user] + mean) ** 2 - most) * W, 1.0) / W
+        best = (gain <= most + ties).argmax(axis=0)
+        # The threshold lies halfway to the next value in the node, where the weight on the left grows.
+        same = (lw <= lw[best, np.arange(len(best))]).view(np.uint8)
+        f = SPLIT_FEATURE[best]
+        following = np.add.reduceat(same, [0, 6, 17], axis=0, dtype=np.uint8)[f, np.arange(len(f))] + (f > 0)
+        goes_left = doubled.take(3 * user + f, axis=0) <= (SPLIT_VALUE[best] + following).astype(np.uint8)[:, None]
+        asked = np.stack([asked & goes_left, asked & ~goes_left], axis=1).reshape(-1, m)
+        # Nothing else of a tree is read than what a query reaches.
+        reached = np.flatnonzero(asked.any(axis=1))
+        parent, asked = reached >> 1, asked.take(reached, axis=0)
+        side = (2 * user[parent] + (reached & 1)) * n_splits + best[parent]
+        w, tree = w.take(parent, axis=0) * sides.take(side, axis=0), tree[parent]
+    return predicted.reshape(users, n_trees, m)
+
+
+def _padded(starts: np.ndarray, counts: np.ndarray):
+    """Per run of entries their places, the last one repeated up to the longest run, and which of them are no repeats."""
+    at = np.arange(counts.max())
+    return starts[:, None] + np.minimum(at, counts[:, None] - 1), at < counts[:, None]
+
+
 def predict_raw(rows: pd.DataFrame, queries: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
     """For a few small users: bootstrap, fit ``n_trees`` trees each and score their query feature vectors.
 
@@ -437,20 +525,43 @@ def predict_raw(rows: pd.DataFrame, queries: pd.DataFrame, n_trees: int = N_TREE
         queries = queries.assign(user_id=users[0])
     q = queries[["user_id", *FEATURES]].drop_duplicates()
     asker = pd.Index(users).get_indexer(q["user_id"])
-    q, asker = q[asker >= 0].reset_index(drop=True), asker[asker >= 0]
+    order = np.argsort(asker, kind="stable")[np.count_nonzero(asker < 0):]
+    q, asker = q.iloc[order].reset_index(drop=True), asker[order]
     if q.empty:
         return pd.DataFrame(columns=columns)
-    stats = stats_from_rows(rows, user, n_trees)
-    qtree = asker[None, :] * n_trees + np.arange(n_trees)[:, None]
-    _, predicted = grow_forest(*stats, qtree.ravel(), np.tile(q[FEATURES].to_numpy(dtype=np.int64), (n_trees, 1)))
+    Q, per_tree = q[FEATURES].to_numpy(dtype=np.int64), np.full((len(q), n_trees), np.nan)
+    counts, asks = np.bincount(user), np.bincount(asker, minlength=len(users))
+    matrix = counts <= MATRIX_ROWS
+    matrix[user[~(np.abs(rows["label"].to_numpy(dtype=float)) < LARGEST_LABEL)]] = False
+    # Users of about the same size go together, as all are filled up to the largest.
+    few = np.flatnonzero(matrix & (asks > 0))
+    few = few[np.argsort(counts[few], kind="stable")]
+    if len(few):
+        ordered = rows.iloc[np.lexsort((rows["h"].to_numpy(), user))]
+        X, y = ordered[FEATURES].to_numpy(dtype=np.int64), ordered["label"].to_numpy(dtype=float)
+        weights = poisson_weights(ordered["h"].to_numpy(), n_trees).astype(np.uint8).T
+        starts, first = np.cumsum(counts) - counts, np.cumsum(asks) - asks
+        for begin in range(0, len(few), USERS_TOGETHER):
+            group = few[begin:begin + USERS_TOGETHER]
+            at, real = _padded(starts[group], counts[group])
+            w = np.ascontiguousarray((weights[at] * real[:, :, None]).transpose(0, 2, 1))
+            asked, real = _padded(first[group], asks[group])
+            per_tree[asked[real]] = predict_together(X[at], y[at], w, Q[asked]).transpose(0, 2, 1)[real]
+    many = np.flatnonzero(~matrix[asker])
+    if len(many):
+        kept = ~matrix[user]
+        stats = stats_from_rows(rows[kept], user[kept], n_trees)
+        qtree = asker[many] * n_trees + np.arange(n_trees)[:, None]
+        _, predicted = grow_forest(*stats, qtree.ravel(), np.tile(Q[many], (n_trees, 1)))
+        grown = np.zeros(len(users) * n_trees, dtype=bool)
+        grown[stats[0]] = True
+        per_tree[many] = np.where(grown[qtree], predicted.reshape(qtree.shape), np.nan).T
     # A tree whose bootstrap sample is empty has no say.
-    grown = np.zeros(len(users) * n_trees, dtype=bool)
-    grown[stats[0]] = True
-    grown, per_tree = grown[qtree], predicted.reshape(qtree.shape)
-    q["pred_sum"] = np.where(grown, per_tree, 0.0).sum(axis=0)
-    q["n_trees"] = grown.sum(axis=0)
-    q["pred_min"] = np.where(grown, per_tree, np.inf).min(axis=0)
-    q["pred_max"] = np.where(grown, per_tree, -np.inf).max(axis=0)
+    grown = ~np.isnan(per_tree)
+    q["pred_sum"] = np.where(grown, per_tree, 0.0).sum(axis=1)
+    q["n_trees"] = grown.sum(axis=1)
+    q["pred_min"] = np.where(grown, per_tree, np.inf).min(axis=1)
+    q["pred_max"] = np.where(grown, per_tree, -np.inf).max(axis=1)
     return q.loc[q["n_trees"] > 0, columns]
 
 
@@ -534,7 +645,7 @@ def raw_predictions(split: DataFrame, n_trees: int = N_TREES, partitions: int |
 
     def predict(frames):
         reuse_memory()
-        for frame in whole_users(frames):
+        for frame in whole_users(frames, MATRIX_BATCH_ROWS):
             asked = [frame.loc[frame["is_test"], ["user_id", *FEATURES]]] if held_out else []
             if horizon:
                 last = frame.groupby("user_id", sort=False)["date"].max()

@@ -125,3 +125,30 @@ def test_users_fitted_together_get_the_forests_they_get_alone():
     trees = [{(r["user_id"], r["tree"]): (r["feature"], r["value"]) for f in parts for r in nodes_raw(f, 9).to_pylist()}
              for parts in (frames, alone)]
     assert trees[0] == trees[1] and len(trees[0]) == 36
+
+
+@pytest.mark.parametrize("n_trees", [3, 40])
+def test_matrix_products_grow_the_same_trees(monkeypatch, n_trees):
+    from spendlens.operators import forecast as fc
+    rng = np.random.default_rng(8)
+    users = np.repeat([f"u{i:02d}" for i in range(20)], rng.integers(1, 90, 20))
+    n = len(users)
+    rows = pd.DataFrame({"user_id": users, "h": rng.integers(-2**63, 2**63 - 1, n, dtype=np.int64), "weekday": rng.integers(0, 7, n),
+                         "month": rng.integers(1, 13, n), "day": rng.integers(1, 32, n), "label": np.round(rng.gamma(2.0, 15.0, n), 2)})
+    rows.loc[rows.user_id == "u03", "label"] = 0.1
+    rows.loc[rows.user_id == "u04", FEATURES] = [2, 5, 7]
+    rows.loc[rows.user_id == "u05", "label"] *= -1e9
+    rows.loc[rows.user_id == "u06", "label"] = rows["label"].round(-1)
+    queries = pd.concat([rows[["user_id", *FEATURES]].assign(day=rng.integers(1, 32, n)), rows[["user_id", *FEATURES]][::3]])
+    key, got = ["user_id", *FEATURES], []
+    grown = fc.predict_together
+    for limit in (fc.MATRIX_ROWS, 40, 0):
+        calls = []
+        monkeypatch.setattr(fc, "MATRIX_ROWS", limit)
+        monkeypatch.setattr(fc, "predict_together", lambda *a: calls.append(len(a[0])) or grown(*a))
+        got.append(fc.predict_raw(rows, queries, n_trees).sort_values(key).reset_index(drop=True))
+        assert sum(calls) == (rows.user_id.value_counts() <= limit).sum()
+    for other in got[:2]:
+        pd.testing.assert_frame_equal(other, got[2], rtol=1e-11)
+    constant = got[0][got[0].user_id == "u03"]
+    assert len(constant) and (constant.pred_min == 0.1).all() and (constant.pred_max == 0.1).all()
