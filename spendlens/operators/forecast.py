@@ -115,16 +115,22 @@ def expansion_partitions(df: DataFrame, factor: int, rows_per_task: int = ROWS_P
     return partitions_for(df.sparkSession, df.count(), factor, rows_per_task, min_per_core)
 
 
+def spread_by_features(rows: DataFrame, partitions: int) -> DataFrame:
+    """All rows of one user and feature vector follow each other in one partition."""
+    return rows.repartition(partitions, "user_id", *FEATURES).sortWithinPartitions("user_id", *FEATURES)
+
+
 def bootstrap_stats(train: DataFrame, n_trees: int = N_TREES, seed: int = SEED,
                     partitions: int | None = None) -> DataFrame:
     """Per (user, tree, feature vector): bootstrap-weighted count, label sum, min and max.
 
     Each training row gets the same Poisson(1) weight per tree as in ``stats_from_rows``, so an
     account's forest does not depend on which of the two its size calls for.  Weights are drawn and
-    summed batch by batch.  With ``partitions`` the rows are first spread by (user, id).
+    summed batch by batch.  With ``partitions`` the rows are first spread and sorted by user and feature vector, so that a
+    batch leaves one sum per tree of a vector's rows, however many accounts there are.
     """
     if partitions:
-        train = train.repartition(partitions, "user_id", "id")
+        train = spread_by_features(train, partitions)
     rows = train.select("user_id", *FEATURES, "label", F.xxhash64(F.lit(seed), F.col("id")).alias("h"))
     key = ["user_id", "tree", *FEATURES]
 
@@ -452,10 +458,10 @@ def predict_together(X, y, w, Q):
     centre = np.sort(np.where(rows, y, np.inf), axis=1)[np.arange(users), rows.sum(axis=1) // 2]
     centre = np.where(np.isfinite(centre), centre, 0.0)
     label, labels = pd.factorize(y.ravel())
-    label, point, y = label.reshape(y.shape), _packed(X.reshape(-1, 3)).reshape(y.shape), y - centre[:, None]
-    whole = np.stack([np.ones_like(y), y, label, label ** 2, point, point ** 2], axis=1)
+    label, point, centred = label.reshape(y.shape), _packed(X.reshape(-1, 3)).reshape(y.shape), y - centre[:, None]
+    whole = np.stack([np.ones_like(y), centred, label, label ** 2, point, point ** 2], axis=1)
     on_left = (X[:, :, SPLIT_FEATURE] <= SPLIT_VALUE).transpose(0, 2, 1).astype(float)
-    sums = np.concatenate([on_left, on_left * y[:, None, :]], axis=1)
+    sums = np.concatenate([on_left, on_left * centred[:, None, :]], axis=1)
     sides = np.stack([on_left, 1 - on_left], axis=1).reshape(-1, n).astype(np.uint8)
     doubled = (2 * Q.transpose(0, 2, 1)).astype(np.uint8).reshape(-1, m)
     predicted = np.full((users * n_trees, m), np.nan)
@@ -476,7 +482,9 @@ def predict_together(X, y, w, Q):
         # Numbers are all equal just when the sum of their squares is as small as it can be; these sums are exact.
         pure = W * label2 == label * label
         leaf = pure | (W * point2 == point * point)
-        value = np.where(pure, labels[(label / W).astype(np.int64)], centre[user] + mean)
+        value = labels[(label / W).astype(np.int64)]
+        blend = np.flatnonzero(leaf & ~pure)
+        value[blend] = (w[blend] * y[user[blend]]).cumsum(axis=1)[:, -1] / W[blend]
         closed, opened = np.flatnonzero(leaf), np.flatnonzero(~leaf)
         node, query = np.nonzero(asked.take(closed, axis=0))
         predicted[tree[closed][node], query] = value[closed][node]
@@ -529,7 +537,7 @@ def predict_raw(rows: pd.DataFrame, queries: pd.DataFrame, n_trees: int = N_TREE
     q, asker = q.iloc[order].reset_index(drop=True), asker[order]
     if q.empty:
         return pd.DataFrame(columns=columns)
-    Q, per_tree = q[FEATURES].to_numpy(dtype=np.int64), np.full((len(q), n_trees), np.nan)
+    Q, per_tree = q[FEATURES].to_numpy(dtype=np.int64), np.full((n_trees, len(q)), np.nan)
     counts, asks = np.bincount(user), np.bincount(asker, minlength=len(users))
     matrix = counts <= MATRIX_ROWS
     matrix[user[~(np.abs(rows["label"].to_numpy(dtype=float)) < LARGEST_LABEL)]] = False
@@ -546,7 +554,7 @@ def predict_raw(rows: pd.DataFrame, queries: pd.DataFrame, n_trees: int = N_TREE
             at, real = _padded(starts[group], counts[group])
             w = np.ascontiguousarray((weights[at] * real[:, :, None]).transpose(0, 2, 1))
             asked, real = _padded(first[group], asks[group])
-            per_tree[asked[real]] = predict_together(X[at], y[at], w, Q[asked]).transpose(0, 2, 1)[real]
+            per_tree[:, asked[real]] = predict_together(X[at], y[at], w, Q[asked]).transpose(1, 0, 2)[:, real]
     many = np.flatnonzero(~matrix[asker])
     if len(many):
         kept = ~matrix[user]
@@ -555,13 +563,13 @@ def predict_raw(rows: pd.DataFrame, queries: pd.DataFrame, n_trees: int = N_TREE
         _, predicted = grow_forest(*stats, qtree.ravel(), np.tile(Q[many], (n_trees, 1)))
         grown = np.zeros(len(users) * n_trees, dtype=bool)
         grown[stats[0]] = True
-        per_tree[many] = np.where(grown[qtree], predicted.reshape(qtree.shape), np.nan).T
+        per_tree[:, many] = np.where(grown[qtree], predicted.reshape(qtree.shape), np.nan)
     # A tree whose bootstrap sample is empty has no say.
     grown = ~np.isnan(per_tree)
-    q["pred_sum"] = np.where(grown, per_tree, 0.0).sum(axis=1)
-    q["n_trees"] = grown.sum(axis=1)
-    q["pred_min"] = np.where(grown, per_tree, np.inf).min(axis=1)
-    q["pred_max"] = np.where(grown, per_tree, -np.inf).max(axis=1)
+    q["pred_sum"] = np.where(grown, per_tree, 0.0).sum(axis=0)
+    q["n_trees"] = grown.sum(axis=0)
+    q["pred_min"] = np.where(grown, per_tree, np.inf).min(axis=0)
+    q["pred_max"] = np.where(grown, per_tree, -np.inf).max(axis=0)
     return q.loc[q["n_trees"] > 0, columns]
 
 

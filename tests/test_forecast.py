@@ -155,3 +155,16 @@ def test_calendar_of_following_days():
     got = fc.days_after(pd.Series([(d - dt.date(1970, 1, 1)).days for d in last]).to_numpy(), 3).tolist()
     days = [d + dt.timedelta(days=i) for d in last for i in (1, 2, 3)]
     assert got == [[d.weekday(), d.month, d.day] for d in days]
+
+
+def test_rows_of_many_large_accounts_are_summed_before_the_shuffle(spark):
+    rows = [r for user in "abcdef" for r in _rows(user, 400, amount=lambda i: float(i % 13), step=0)]
+    rows += [r for user in "gh" for r in _rows(user, 300, amount=lambda i: float(i % 7))]
+    train = fc.feature_rows(_expenses(spark, rows))
+    parts = [[(r.user_id, *(r[f] for f in fc.FEATURES)) for r in part]
+             for part in fc.spread_by_features(train, 5).rdd.glom().collect()]
+    runs = [key for part in parts for key, before in zip(part, [None, *part]) if key != before]
+    assert len(runs) == len(set(runs)) == 6 + 2 * 300
+    spread, whole = (fc.bootstrap_stats(train, 4, partitions=n).toPandas().sort_values(["user_id", "tree", *fc.FEATURES])
+                     .reset_index(drop=True) for n in (5, None))
+    pd.testing.assert_frame_equal(spread, whole, rtol=1e-12)
