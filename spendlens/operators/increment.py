@@ -44,6 +44,14 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> tuple[
     return tuple(marked.where(part).select(*rows.columns) for part in ("__found", "NOT __found"))
 
 
+def split_by_months(cells: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``cells`` in two parts: all of each user, month and category with a ``changed`` cell (and a few others), and the rest."""
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", F.trunc("day", "month"))
+
+    return tuple(part.drop("month") for part in split_by_keys(dated(cells), dated(changed), MONTH_KEYS))
+
+
 def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
     return reduce(and_, (a[k].eqNullSafe(b[k]) for k in keys))
 

@@ -28,14 +28,19 @@ def dashboard_increment(spark: SparkSession, folder: str, out: str | None = None
              else write_table(increment.spend_cells(expenses, led.users, led.rates), out, "spend_cells_before"))
     ids = led.expense_edits.select(F.col("expense_id").alias("id"))
     near, untouched = increment.split_by_keys(expenses, ids, ["id"])
-    touched = write_table(near.join(ids, "id", "left_semi"), out, "expenses_before")
-    edited = write_table(untouched.select(EXPENSE_COLUMNS).unionByName(merge_expense_edits(near, led.expense_edits)), out, "expenses")
-    after = merge_expense_edits(touched, led.expense_edits)
-    changed = write_table(increment.changed_cells(touched, after, led.users, led.rates), out, "changed_cells")
-    updated = write_table(increment.updated_cells(cells, changed, edited, led.users, led.rates), out, "spend_cells")
+    near = write_table(near, out, "expenses_near")
+    write_table(near.join(ids, "id", "left_semi"), out, "expenses_before")
+    merged = write_table(merge_expense_edits(near, led.expense_edits), out, "expenses_merged")
+    edited = write_table(untouched.select(EXPENSE_COLUMNS).unionByName(merged), out, "expenses")
+    changed = write_table(increment.changed_cells(near, merged, led.users, led.rates), out, "changed_cells")
+    # Only cells of changed months are compared and replaced; all others pass straight into the new table.
+    old, kept = increment.split_by_months(cells, changed)
+    old = write_table(old, out, "month_cells_before")
+    new = write_table(increment.updated_cells(old, changed, edited, led.users, led.rates), out, "month_cells")
+    updated = write_table(kept.unionByName(new), out, "spend_cells")
     for name, totals in increment.dashboard_totals(updated).items():
         write_table(totals, out, name)
-    return increment.changed_months(cells, updated, changed)
+    return increment.changed_months(old, new, changed)
 
 
 # ---------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from spendlens.operators import increment
 from spendlens.operators.currency import convert_expenses, spend_by
 from spendlens.plans.increment import DASHBOARD_INCREMENT_SQL, dashboard_increment
 from spendlens.sources.rates import RateBook
-from spendlens.sources.tables import Ledger
+from spendlens.sources.tables import Ledger, write_table
 from tests.compare import _close, assert_same, duck, rows_of
 
 
@@ -52,3 +52,35 @@ def test_split_by_keys_finds_every_match_and_little_else(spark):
     assert near.count() < 600 and near.count() + far.count() == 20000
     none, all_rows = increment.split_by_keys(rows, wanted.limit(0), ["id"])
     assert none.count() == 0 and all_rows.count() == 20000
+
+
+@pytest.mark.parametrize("slots", [16, 1 << 26])
+def test_odd_rows_and_full_reads(spark, tmp_path, monkeypatch, slots):
+    """With few slots, many expenses and months without edits are taken for edited ones at first."""
+    monkeypatch.setattr(increment, "SLOTS", slots)
+    monkeypatch.setattr(increment, "SLOTS_PER_ROW", min(slots, 1 << 15))
+    usd = "USD"
+    expenses = [("a", "u", "2024-01-01", 1.0, "Food", None, usd, None), ("b", "u", "2024-01-02", 2.0, "Food", None, usd, None),
+                ("b", "u", "2024-01-02", 2.0, "Food", None, usd, None), ("c", "u", None, 4.0, "Food", None, usd, None),
+                ("d", "u", "2024-02-30", 8.0, None, None, usd, None), ("e", "v", "2024-01-02", None, "Food", None, None, None),
+                ("f", "v", "2024-01-02", 16.0, None, None, usd, None), ("g", "nobody", "2024-01-02", 32.0, "Food", None, usd, None),
+                *[(f"x{i}", "v", f"2023-{1 + i % 12:02}-01", 1.0, "Bills", None, usd, None) for i in range(40)]]
+    edits = [("1", None, "update", "b", "2024-01-03", 3.0, "Food", None, usd, None), ("2", None, "delete", "d", *[None] * 6),
+             ("3", None, "update", "e", "2024-01-02", 5.0, None, None, usd, None), ("4", None, "update", "f", "2024-03-01", 16.0, "Fun", None, usd, None),
+             ("5", None, "delete", "unknown", *[None] * 6), ("6", None, "update", None, *[None] * 6), ("7", None, "delete", "g", *[None] * 6)]
+    now = dt.datetime(2024, 5, 1)
+    tables = {"users": [("u", "n", None, usd), ("v", "m", None, usd)], "expenses": expenses, "rate_snapshots": [(now, '{"rates": {"USD": 1}}')],
+              "expense_edits": [(e[0], now, *e[2:]) for e in edits]}
+    folder, out = str(tmp_path / "ledger"), str(tmp_path / "out")
+    for name, rows in tables.items():
+        write_table(spark.createDataFrame(rows, schemas.STORED[name]), folder, name)
+    changed = dashboard_increment(spark, folder, out=out)
+    jan, mar = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    assert {tuple(r) for r in changed.collect()} == {("u", jan, "Food", 3, 5.0, 3, 7.0), ("v", mar, "Fun", 0, 0.0, 1, 16.0)}
+    stored = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in ("expenses_before", "expenses", "spend_cells")}
+    assert sorted(r.id for r in stored["expenses_before"].collect()) == ["b", "b", "d", "e", "f", "g"]
+    assert stored["expenses"].count() == len(expenses) - 2
+    led = Ledger(spark, folder)
+    same(stored["spend_cells"], increment.spend_cells(stored["expenses"], led.users, led.rates))
+    # The figures come from the cells of changed months, not from the tables of all cells.
+    assert not [f for f in changed.inputFiles() if "/spend_cells" in f]
