duplicate_expenses: stop counting edits once descriptions differ too much

Symptom: Comparing descriptions takes much of the CPU time, above all for accounts with many expenses of one amount.
Evidence: The edit distance of every pair was worked out in full, although pairs count only if at most a fifth of the longer text differs.
Fix: Spark's levenshtein gets that fifth as its limit and stops there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 467 s, shuffle 7.03 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.77 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 113 -> 151 MB; at 6 GB of input CPU 3002 -> 1971 s, shuffle 42.21 -> 18.14 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 4.61 GB, longest task 29 -> 42 s, peak JVM execution memory of a task 453 -> 403 MB; with hot keys, at 1 GB of input CPU 747 -> 503 s, shuffle 6.72 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.76 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 113 -> 151 MB.

@@ -23,7 +23,9 @@ def duplicate_expenses(expenses: DataFrame) -> DataFrame:
     later = entries.withColumnsRenamed({"id": "other_id", "text": "other"})
     pairs = earlier.join(later, [*KEYS, "day"]).where((F.col("days_apart") == 1) | (F.col("id") < F.col("other_id")))
     a, b = F.length("text"), F.length("other")
+    most = F.floor(F.greatest(a, b) / 5).cast("int")
     begun = F.startswith("text", "other") | F.startswith("other", "text")  # then only the ending is edited
-    edits = F.when(5 * F.abs(a - b) <= F.greatest(a, b), F.when(begun, F.abs(a - b)).otherwise(F.levenshtein("text", "other")))
-    return pairs.withColumn("edits", edits).where(5 * F.col("edits") <= F.greatest(a, b)).select(
+    # Counting stops above `most`, with -1.
+    edits = F.when(F.abs(a - b) <= most, F.when(begun, F.abs(a - b)).otherwise(F.call_function("levenshtein", "text", "other", most)))
+    return pairs.withColumn("edits", edits).where("edits >= 0").select(
         F.least("id", "other_id").alias("first_id"), F.greatest("id", "other_id").alias("second_id"), "user_id", "days_apart", "edits")

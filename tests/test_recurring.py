@@ -6,7 +6,7 @@ import random
 import pytest
 
 from spendlens import schemas
-from spendlens.operators import recurring
+from spendlens.operators import duplicates, recurring
 from spendlens.plans import recurring as plans
 from tests.compare import assert_same, duck
 
@@ -69,6 +69,41 @@ def test_regular_payments(spark):
     assert {(r.description, r.frequency, r.n_dates) for r in got} == {("weekly", "Weekly", 4), ("monthly", "Monthly", 5)}
 
 
+def _edits(a, b):
+    """How many characters to insert, delete or replace, counted in full."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_double_entries_meet_once(spark):
+    """Made-up entries of one amount around 1970, some with a repeated id, without a description or without a real date."""
+    dice = random.Random(5)
+    texts = [None, "", "tea", "Tea", "green tea", "green tee", "gren tea to go", "green tea to go", "\u00fcber \U0001f375 taxi", "uber \U0001f375 taxi", "\u00fcber taxi home"]
+    rows = [(f"e{i % 140:03}", dice.choice("uv"), str(D(1969, 12, 22) + dt.timedelta(dice.randint(0, 20))), 5.0, None, dice.choice(texts), "USD", None) for i in range(150)]
+    odd = [("x1", "u", "1970-01-01", None, None, "tea", "USD", None), ("x2", "u", "1970-01-32", 5.0, None, "tea", "USD", None),
+           ("x3", "u", None, 5.0, None, "tea", "USD", None), ("x4", "u", "1970-01-01", 5.0, None, "tea", None, None)]
+    want = []
+    for a in rows:
+        for b in rows:
+            apart = (D.fromisoformat(b[2]) - D.fromisoformat(a[2])).days
+            s, t = ((r[5] or "").lower() for r in (a, b))
+            if a[1] == b[1] and (apart == 1 or apart == 0 and a[0] < b[0]) and 5 * _edits(s, t) <= max(len(s), len(t)):
+                want.append((*sorted((a[0], b[0])), a[1], apart, _edits(s, t)))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        found = duplicates.duplicate_expenses(spark.createDataFrame(rows + odd, schemas.STORED["expenses"]))
+        assert sorted(map(tuple, found.collect())) == sorted(want) and len(want) > 100
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "levenshtein(" in plan and ", None)" not in plan  # edits are counted up to a limit only
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
 def test_match_reference_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
