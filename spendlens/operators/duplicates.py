duplicate_expenses: shuffle each expense once instead of three times

Symptom: The search for double entries shuffled far more than it read, and read its expenses twice.
Evidence: Both sides of the join were shuffled separately, one of them with two copies of every row, for its day and the next: 456 and 232 MB over 0.04 GB.
Fix: Expenses meet by blocks of four days. Only those on a block's last day get a second copy. Both sides are now the same plan, so Spark shuffles it once and uses it for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 467 s, shuffle 7.03 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.77 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 113 -> 151 MB; at 6 GB of input CPU 3002 -> 1971 s, shuffle 42.21 -> 18.14 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 4.61 GB, longest task 29 -> 42 s, peak JVM execution memory of a task 453 -> 403 MB; with hot keys, at 1 GB of input CPU 747 -> 503 s, shuffle 6.72 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.76 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 113 -> 151 MB.

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import iso_date
 
 KEYS = ["user_id", "amount", "currency"]
+#: Longer blocks need fewer copies of expenses, but more pairs of them meet that are too many days apart.
+BLOCK_DAYS = 4
+
+
+def _block(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / BLOCK_DAYS)
 
 
 def duplicate_expenses(expenses: DataFrame) -> DataFrame:
@@ -15,13 +21,18 @@ def duplicate_expenses(expenses: DataFrame) -> DataFrame:
 
     User, amount and currency agree, dates are at most a day apart, and at most a fifth of the longer
     description has to be edited to get the other, whatever the case. Expenses meet by user, amount, currency
-    and day, so a large account is spread over tasks. Descriptions whose lengths differ too much aren't compared.
+    and block of days, so a large account is spread over tasks. One on the last day of a block stands in the next
+    block too. Both sides of the join are the same table, which Spark then shuffles once. Descriptions whose lengths
+    differ too much aren't compared.
     """
     entries = expenses.withColumn("day", iso_date("date")).dropna(subset=[*KEYS, "day"]).select(
         "id", *KEYS, "day", F.lower(F.coalesce("description", F.lit(""))).alias("text"))
-    earlier = entries.select("id", *KEYS, "text", F.posexplode(F.array("day", F.date_add("day", 1))).alias("days_apart", "day"))
-    later = entries.withColumnsRenamed({"id": "other_id", "text": "other"})
-    pairs = earlier.join(later, [*KEYS, "day"]).where((F.col("days_apart") == 1) | (F.col("id") < F.col("other_id")))
+    blocks = F.array_distinct(F.array(_block(F.col("day")), _block(F.date_add("day", 1))))
+    placed = entries.withColumn("block", F.explode(blocks))
+    apart = F.date_diff("b.day", "a.day")
+    same_day = (apart == 0) & (F.col("a.id") < F.col("b.id")) & (F.col("block") == _block(F.col("a.day")))
+    pairs = placed.alias("a").join(placed.alias("b"), [*KEYS, "block"]).where((apart == 1) | same_day).select(
+        "a.id", F.col("b.id").alias("other_id"), "user_id", "a.text", F.col("b.text").alias("other"), apart.alias("days_apart"))
     a, b = F.length("text"), F.length("other")
     most = F.floor(F.greatest(a, b) / 5).cast("int")
     begun = F.startswith("text", "other") | F.startswith("other", "text")  # then only the ending is edited

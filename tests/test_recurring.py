@@ -79,7 +79,7 @@ def _edits(a, b):
     return row[-1]
 
 
-def test_double_entries_meet_once(spark):
+def test_double_entries_meet_once_and_are_shuffled_once(spark):
     """Made-up entries of one amount around 1970, some with a repeated id, without a description or without a real date."""
     dice = random.Random(5)
     texts = [None, "", "tea", "Tea", "green tea", "green tee", "gren tea to go", "green tea to go", "\u00fcber \U0001f375 taxi", "uber \U0001f375 taxi", "\u00fcber taxi home"]
@@ -99,6 +99,7 @@ def test_double_entries_meet_once(spark):
         found = duplicates.duplicate_expenses(spark.createDataFrame(rows + odd, schemas.STORED["expenses"]))
         assert sorted(map(tuple, found.collect())) == sorted(want) and len(want) > 100
         plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "ReusedExchange" in plan
         assert "levenshtein(" in plan and ", None)" not in plan  # edits are counted up to a limit only
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
