@@ -93,8 +93,9 @@ def csv_export(spark: SparkSession, folder: str, out: str | None = None) -> Data
     """
     out = out or run_dir(spark, "csv_export")
     lines = write_table(csv_lines(Ledger(spark, folder).expenses), out, "lines")
-    write_csv_files(lines, f"{out}/files")
-    return write_table(expenses_csv(lines), out, "csv")
+    texts = write_table(expenses_csv(lines), out, "csv")
+    write_csv_files(lines, texts, f"{out}/files")
+    return texts
 
 
 # ---------------------------------------------------------------------------

@@ -79,14 +79,15 @@ def write_user_files(texts: DataFrame, path: str) -> None:
     texts.select("user_id", F.col("value").cast("binary").alias("value")).mapInArrow(write, "files long").agg(F.sum("files")).collect()
 
 
-def write_csv_files(lines: DataFrame, path: str) -> None:
+def write_csv_files(lines: DataFrame, users: DataFrame, path: str) -> None:
     """Write one CSV file per user of ``csv_lines`` under ``path/user_id=<id>/``, header first, lines by id.
 
+    ``users`` has the ``user_id`` of each of them once, so that the lines need not be read for their headers.
     Lines are sorted within one task per user and streamed to the file, so no
     single value ever holds a whole account's export.
     """
     lines = lines.select("user_id", F.lit(1).alias("k"), "id", F.col("line").alias("value"))
-    headers = lines.select("user_id").distinct().select(
+    headers = users.select(
         "user_id", F.lit(0).alias("k"), F.lit(None).cast("string").alias("id"), F.lit(CSV_HEADER).alias("value"))
     write_user_files(headers.unionByName(lines).repartition("user_id").sortWithinPartitions("user_id", "k", "id"), path)
 

@@ -188,6 +188,26 @@ def test_csv_files_equal_the_returned_text(spark, odd, tmp_path):
             assert fh.read() == result.loc[user, "csv"]
 
 
+def test_csv_files_take_one_read_of_the_lines(spark, tmp_path, monkeypatch):
+    """Also with a repeated id, empty values and a user whose name needs quotes."""
+    from spendlens.sources import exports
+    from spendlens.sources.tables import write_table
+
+    rows = [("b", "u", None, None, None, None, None, None), ("a", "u", "2024-01-01", 1.005, "Food", "x\ny", "USD", ""),
+            ("a", "u", "2024-01-01", 1.0, "Food", "", "USD", None), ("c", 'v,"w"', "no date", 2.0, "", "z", "EUR", "t")]
+    folder, out, written = str(tmp_path / "ledger"), str(tmp_path / "csv"), []
+    write_table(spark.createDataFrame(rows, schemas.STORED["expenses"]), folder, "expenses")
+    monkeypatch.setattr(exports, "write_user_files", lambda texts, path: (written.append(texts), write_user_files(texts, path)))
+    result = {r.user_id: r for r in backups.csv_export(spark, folder, out=out).collect()}
+    assert {user: r.n_rows for user, r in result.items()} == {"u": 3, 'v,"w"': 1}
+    files = spark.read.text(f"{out}/files", wholetext=True).collect()
+    assert len(files) == 2 and all(sorted(f.value.splitlines()) == sorted(result[f.user_id].csv.splitlines()) for f in files)
+    assert all(f.value.startswith(exports.CSV_HEADER + "\n") for f in files)
+    leaves = written[0]._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = [leaves.apply(i).relation().location().rootPaths().mkString() for i in range(leaves.size())]
+    assert len([path for path in read if path.endswith("/lines.parquet")]) == 1
+
+
 def test_user_files_read_back_with_their_users(spark, tmp_path):
     import glob
 
